@@ -155,7 +155,7 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, exact: boo
         [(c, i) for i, c in enumerate(cols)], "column_name string, column_position bigint")
     # Columns with no value at all still get a row (count 0, other statistics null).
     return (
-        F.broadcast(order).join(stats, "column_name", "left")
+        order.join(stats, "column_name", "left")
         .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                 *STAT_COLUMNS[1:], "column_position")
         .orderBy("column_position").drop("column_position")
@@ -181,7 +181,7 @@ def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
     order = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(columns)], "column_name string, column_position bigint")
     return (
-        F.broadcast(order).join(best, "column_name", "left")
+        order.join(best, "column_name", "left")
         .select("column_name",
                 F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                 F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique"),

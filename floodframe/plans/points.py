@@ -277,3 +277,146 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str,
 
 def valid_coordinates(lat, lon):
     return is_finite(lat) & is_finite(lon) & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the table registered as view ``feature_points``; the tests
+# compare each job with its statement.  They spell out the documented columns.
+
+POINT_COLUMNS = [
+    ("point_id", "bigint"), ("basin", "string"), ("lat", "double"), ("lon", "double"),
+    ("lulc", "bigint"), ("Density_River", "double"), ("Density_Road", "double"),
+    ("Distan2river_met", "double"), ("Distan2road_met", "double"), ("aspect", "double"),
+    ("curvature", "double"), ("dem", "double"), ("flowDir", "bigint"), ("slope", "double"),
+    ("twi", "double"), ("NDVI_2019", "double"), ("NDVI_2022", "double"), ("NDVI_2024", "double"),
+    ("flood_2019", "bigint"), ("flood_2022", "bigint"), ("survey_year", "bigint"),
+    ("rainfall", "double"), ("note", "string"),
+]
+_NUMERIC = [c for c, t in POINT_COLUMNS if t != "string"]
+
+
+def _q(name: str) -> str:
+    return '"' + name + '"'
+
+
+def _value_sql(name: str, kind: str) -> str:
+    """Column as DOUBLE with NaN as NULL."""
+    if kind == "double":
+        return f"CASE WHEN NOT isnan({_q(name)}) THEN {_q(name)} END"
+    return f"CAST({_q(name)} AS DOUBLE)"
+
+
+def _nan_null(expr: str) -> str:
+    return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+def _complete_sql() -> str:
+    parts = []
+    for c, t in POINT_COLUMNS:
+        parts.append(f"{_q(c)} IS NOT NULL")
+        if t == "double":
+            parts.append(f"NOT isnan({_q(c)})")
+    return " AND ".join(parts)
+
+
+def _scaled_select_sql(source: str, exclude: list[str]) -> str:
+    scaled = [(c, t) for c, t in POINT_COLUMNS if t != "string" and c not in exclude]
+    ranges = ", ".join(
+        f"min({_value_sql(c, t)}) AS lo_{i}, max({_value_sql(c, t)}) AS hi_{i}"
+        for i, (c, t) in enumerate(scaled))
+    index = {c: i for i, (c, _) in enumerate(scaled)}
+    cols = []
+    for c, t in POINT_COLUMNS:
+        if c in index:
+            i, v = index[c], _value_sql(c, t)
+            ratio = f"(({v}) - r.lo_{i}) / (r.hi_{i} - r.lo_{i})"
+            cols.append(f"CASE WHEN ({v}) IS NULL THEN NULL WHEN r.hi_{i} = r.lo_{i} THEN 0.0 "
+                        f"ELSE {_nan_null(ratio)} END AS {_q(c)}")
+        else:
+            cols.append(f"s.{_q(c)}")
+    return (f"WITH s AS ({source}), r AS (SELECT {ranges} FROM s) "
+            f"SELECT {', '.join(cols)} FROM s, r")
+
+
+def _describe_sql(columns: list[tuple[str, str]], source: str) -> str:
+    parts = []
+    for i, (c, t) in enumerate(columns):
+        v = _value_sql(c, t)
+        parts.append(
+            f"SELECT '{c}' AS column_name, {i} AS column_position, CAST(count(v) AS BIGINT) AS count, "
+            f"{_nan_null('avg(v)')} AS mean, {_nan_null('stddev_samp(v)')} AS std, min(v) AS min, "
+            f"{_nan_null('quantile_cont(v, 0.25)')} AS q25, {_nan_null('quantile_cont(v, 0.5)')} AS q50, "
+            f"{_nan_null('quantile_cont(v, 0.75)')} AS q75, max(v) AS max "
+            f"FROM (SELECT {v} AS v FROM {source}) t")
+    return " UNION ALL ".join(parts)
+
+
+EXTRACTED_FEATURES_SQL = (
+    "SELECT lat, lon, Density_River, Density_Road, survey_year, lulc, Distan2river_met, "
+    "Distan2road_met, aspect, curvature, dem, flowDir, slope, twi, NDVI_2024 AS NDVI "
+    "FROM feature_points")
+
+ROWS_WRITTEN_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows_written FROM feature_points"
+
+POINT_TABLE_SQL = "SELECT * FROM feature_points"
+
+ORDERED_PROJECTION_SQL = "SELECT lat, lon, NDVI_2024, dem, slope FROM feature_points"
+
+LOWERCASED_POINTS_SQL = "SELECT " + ", ".join(
+    f"{_q(c)} AS {_q(c.lower())}" for c, _ in POINT_COLUMNS) + " FROM feature_points"
+
+COMPLETE_POINTS_SQL = f"SELECT * FROM feature_points WHERE {_complete_sql()}"
+
+NUMERIC_POINTS_SQL = "SELECT " + ", ".join(_q(c) for c in _NUMERIC) + " FROM feature_points"
+
+COLUMN_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({_value_sql(c, t)}) AS min, max({_value_sql(c, t)}) AS max "
+    f"FROM feature_points" for c, t in POINT_COLUMNS if t != "string")
+
+SCALED_POINTS_SQL = _scaled_select_sql("SELECT * FROM feature_points", [])
+
+NORMALIZED_POINTS_SQL = _scaled_select_sql(COMPLETE_POINTS_SQL, [])
+
+NORMALIZED_POINTS_EXCLUDE_SQL = _scaled_select_sql(COMPLETE_POINTS_SQL, DEFAULT_EXCLUDE)
+
+NUMERIC_SUMMARY_SQL = (
+    "SELECT column_name, count, mean, std, min, q25, q50, q75, max FROM ("
+    + _describe_sql([(c, t) for c, t in POINT_COLUMNS if t != "string"], "feature_points")
+    + ") ORDER BY column_position")
+
+POINT_PROFILE_SQL = (
+    "WITH d AS (" + _describe_sql([(c, t) for c, t in POINT_COLUMNS if t != "string"], "feature_points")
+    + ") SELECT column_name, count, mean, std, min, q25, q50, q75, max, "
+    "CASE WHEN lower(column_name) LIKE '%lat%' OR lower(column_name) LIKE '%lon%' "
+    "OR lower(column_name) LIKE '%x%' OR lower(column_name) LIKE '%y%' THEN 'coordinate' "
+    "WHEN lower(column_name) LIKE '%flood%' THEN 'flood' "
+    "WHEN lower(column_name) LIKE '%ndvi%' THEN 'ndvi' ELSE 'other' END AS role, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM feature_points) AS n_rows, "
+    f"CAST({len(POINT_COLUMNS)} AS BIGINT) AS n_columns FROM d ORDER BY column_position")
+
+TEXT_SUMMARY_SQL = """
+WITH names AS (SELECT * FROM (VALUES ('basin', 0), ('note', 1)) t(column_name, column_position)),
+pairs AS (SELECT 'basin' AS column_name, basin AS value FROM feature_points WHERE basin IS NOT NULL
+          UNION ALL SELECT 'note', note FROM feature_points WHERE note IS NOT NULL),
+freq AS (SELECT column_name, value, count(*) AS n FROM pairs GROUP BY column_name, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) AS rk
+           FROM freq)
+SELECT names.column_name,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS count,
+       CAST(count(value) AS BIGINT) AS n_unique,
+       max(CASE WHEN rk = 1 THEN value END) AS top,
+       CAST(max(CASE WHEN rk = 1 THEN n END) AS BIGINT) AS freq
+FROM names LEFT JOIN ranked USING (column_name)
+GROUP BY names.column_name, names.column_position ORDER BY names.column_position
+"""
+
+QUARANTINED_POINTS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN lat IS NULL OR lon IS NULL THEN 'null'
+    WHEN isnan(lat) OR isnan(lon) THEN 'nan'
+    WHEN isinf(lat) OR isinf(lon) THEN 'infinite'
+    WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'out_of_range' END AS reason
+  FROM feature_points) t
+WHERE reason IS NOT NULL
+"""
