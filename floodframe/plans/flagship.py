@@ -39,3 +39,34 @@ def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = A
     path = output_dir or new_output_dir(spark, "flood_feature_table")
     csv_io.write_csv(scaled, path)
     return csv_io.read_csv(spark, path, scaled.schema)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statement over views ``feature_points``, ``raster_grids`` and ``raster_cells``.
+
+_FEATURES = ["lat", "lon", "Density_River", "Density_Road", "survey_year", "lulc",
+             "Distan2river_met", "Distan2road_met", "aspect", "curvature", "dem", "flowDir",
+             "slope", "twi", "NDVI", "rainfall"]
+
+
+def _flood_feature_sql() -> str:
+    from floodframe.plans.raster import _located_sql, _rainfall_sql
+
+    point_cols = ("p.lat, p.lon, p.Density_River, p.Density_Road, p.survey_year, p.lulc, "
+                  "p.Distan2river_met, p.Distan2road_met, p.aspect, p.curvature, p.dem, "
+                  "p.flowDir, p.slope, p.twi, p.NDVI_2024 AS NDVI")
+    located = _located_sql(ANNUAL_RASTER, "trunc", point_cols)
+    enriched = ("SELECT " + ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in _FEATURES[:-1])
+                + f", {_rainfall_sql()} AS rainfall FROM looked")
+    complete = " AND ".join(f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in _FEATURES)
+    ranges = ", ".join(f'min("{c}") AS lo_{i}, max("{c}") AS hi_{i}' for i, c in enumerate(_FEATURES))
+    cols = []
+    for i, c in enumerate(_FEATURES):
+        ratio = f'("{c}" - r.lo_{i}) / (r.hi_{i} - r.lo_{i})'
+        cols.append(f"CASE WHEN r.hi_{i} = r.lo_{i} THEN 0.0 WHEN isnan({ratio}) THEN NULL "
+                    f'ELSE {ratio} END AS "{c}"')
+    return (f"WITH {located}, en AS ({enriched}), s AS (SELECT * FROM en WHERE {complete}), "
+            f"r AS (SELECT {ranges} FROM s) SELECT {', '.join(cols)} FROM s, r")
+
+
+FLOOD_FEATURE_SQL = _flood_feature_sql()

@@ -172,3 +172,110 @@ def raster_cell_conflicts(spark: SparkSession, tables_dir: str,
     path = output_dir or new_output_dir(spark, "raster_cell_conflicts")
     flagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over views ``feature_points``, ``raster_grids`` and ``raster_cells``.
+
+def _located_sql(raster_id: str | None, rounding: str = "trunc", point_cols: str = "p.*") -> str:
+    """Points (x grids) with ``col_f, row_f, grid_row, grid_col, inside, valid``."""
+    where = f"WHERE raster_id = '{raster_id}'" if raster_id else "WHERE a * e - b * d <> 0"
+    idx = "trunc" if rounding == "trunc" else "floor"
+    return f"""
+    g0 AS (SELECT raster_id, height, width, nodata, a, b, c, d, e, f,
+                  1.0 / (a * e - b * d) AS k FROM raster_grids {where}),
+    g1 AS (SELECT *, e * k AS ra, -b * k AS rb, -d * k AS rd, a * k AS re FROM g0),
+    g AS (SELECT *, -c * ra - f * rb AS rc, -c * rd - f * re AS rf FROM g1),
+    pos AS (SELECT {point_cols}, g.raster_id AS raster_id, g.height, g.width, g.nodata,
+                   g.ra * p.lon + g.rb * p.lat + g.rc AS col_f,
+                   g.rd * p.lon + g.re * p.lat + g.rf AS row_f,
+                   (p.lat IS NOT NULL AND p.lon IS NOT NULL AND isfinite(p.lat) AND isfinite(p.lon))
+                       AS valid
+            FROM feature_points p, g),
+    idx AS (SELECT *,
+                   CASE WHEN valid AND isfinite(row_f) THEN CAST({idx}(row_f) AS BIGINT) END AS grid_row,
+                   CASE WHEN valid AND isfinite(col_f) THEN CAST({idx}(col_f) AS BIGINT) END AS grid_col
+            FROM pos),
+    loc AS (SELECT *, CASE WHEN valid THEN coalesce(grid_row >= 0 AND grid_row < height
+                                                   AND grid_col >= 0 AND grid_col < width, false)
+                      END AS inside FROM idx),
+    cells AS (SELECT raster_id, grid_row, grid_col,
+                     max(CASE WHEN NOT isnan(value) THEN value END) AS cell_value
+              FROM raster_cells GROUP BY raster_id, grid_row, grid_col),
+    looked AS (SELECT loc.*, cells.cell_value FROM loc LEFT JOIN cells
+               ON loc.inside AND cells.raster_id = loc.raster_id
+               AND cells.grid_row = loc.grid_row AND cells.grid_col = loc.grid_col)"""
+
+
+def _rainfall_sql(fill: str = "0.0") -> str:
+    return f"CASE WHEN NOT valid THEN NULL WHEN inside THEN cell_value ELSE {fill} END"
+
+
+def _enriched_points_sql(raster_id: str, rounding: str = "trunc") -> str:
+    return (f"WITH {_located_sql(raster_id, rounding, 'p.point_id, p.lat, p.lon')} "
+            f"SELECT point_id, lat, lon, grid_row, grid_col, inside, "
+            f"{_rainfall_sql()} AS rainfall FROM looked")
+
+
+RAINFALL_POINTS_SQL = _enriched_points_sql(ANNUAL_RASTER)
+RAINFALL_POINTS_ROTATED_SQL = _enriched_points_sql(WET_SEASON_RASTER)
+RAINFALL_POINTS_FLOOR_SQL = _enriched_points_sql(ANNUAL_RASTER, "floor")
+
+_POINT_COLUMN_NAMES = [
+    "point_id", "basin", "lat", "lon", "lulc", "Density_River", "Density_Road",
+    "Distan2river_met", "Distan2road_met", "aspect", "curvature", "dem", "flowDir", "slope",
+    "twi", "NDVI_2019", "NDVI_2022", "NDVI_2024", "flood_2019", "flood_2022", "survey_year",
+    "rainfall", "note",
+]
+
+RAINFALL_REPLACED_SQL = (
+    f"WITH {_located_sql(ANNUAL_RASTER, 'trunc', 'p.*')} SELECT "
+    + ", ".join(f"{_rainfall_sql()} AS rainfall" if c == "rainfall" else f'"{c}"'
+                for c in _POINT_COLUMN_NAMES)
+    + " FROM looked")
+
+PIXEL_POSITION_SQL = (
+    f"WITH {_located_sql(WET_SEASON_RASTER, 'trunc', 'p.point_id, p.lat, p.lon')} "
+    "SELECT point_id, CASE WHEN isfinite(col_f) THEN col_f END AS col_f, "
+    "CASE WHEN isfinite(row_f) THEN row_f END AS row_f FROM idx")
+
+PIXEL_INDEX_SQL = (
+    f"WITH {_located_sql(ANNUAL_RASTER, 'trunc', 'p.point_id, p.lat, p.lon')} "
+    "SELECT point_id, grid_row, grid_col FROM idx")
+
+POINTS_INSIDE_GRID_SQL = (
+    f"WITH {_located_sql(ANNUAL_RASTER, 'trunc', 'p.point_id, p.lat, p.lon')} "
+    "SELECT point_id, grid_row, grid_col FROM loc WHERE inside")
+
+CELL_UNDER_POINT_SQL = (
+    f"WITH {_located_sql(ANNUAL_RASTER, 'trunc', 'p.point_id, p.lat, p.lon')} "
+    "SELECT point_id, grid_row, grid_col, CASE WHEN inside THEN cell_value END AS cell_value "
+    "FROM looked")
+
+RASTER_COVERAGE_SQL = (
+    f"WITH {_located_sql(None, 'trunc', 'p.lat, p.lon')} "
+    """SELECT raster_id,
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS bad_coords,
+       CAST(count(*) FILTER (WHERE valid AND NOT inside) AS BIGINT) AS outside,
+       CAST(count(*) FILTER (WHERE valid AND inside AND cell_value IS NULL) AS BIGINT) AS missing_cell,
+       CAST(count(*) FILTER (WHERE valid AND inside AND cell_value IS NOT NULL
+                             AND nodata IS NOT NULL AND cell_value = nodata) AS BIGINT) AS nodata,
+       CAST(count(*) FILTER (WHERE valid AND inside AND cell_value IS NOT NULL
+                             AND NOT coalesce(cell_value = nodata, false)) AS BIGINT) AS with_value
+    FROM looked GROUP BY raster_id""")
+
+CELL_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT raster_id, grid_row, grid_col, count(*) AS n_rows,
+         count(DISTINCT CASE WHEN NOT isnan(value) THEN value END)
+         + max(CASE WHEN isnan(value) THEN 1 ELSE 0 END)
+         + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values
+  FROM raster_cells GROUP BY raster_id, grid_row, grid_col),
+j AS (
+  SELECT c.*, (g.raster_id IS NULL OR c.grid_row < 0 OR c.grid_row >= g.height
+               OR c.grid_col < 0 OR c.grid_col >= g.width) AS outside
+  FROM c LEFT JOIN raster_grids g ON g.raster_id = c.raster_id)
+SELECT raster_id, grid_row, grid_col, CAST(n_rows AS BIGINT) AS n_rows,
+       CAST(n_values AS BIGINT) AS n_values, n_values > 1 AS conflict, outside
+FROM j WHERE n_rows > 1 OR outside
+"""
