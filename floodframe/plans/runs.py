@@ -291,3 +291,162 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     csv_io.write_csv(fitness_side_by_side(runs), f"{out}/fitness_comparison")
     csv_io.write_csv(summary(runs).orderBy("report_order"), f"{out}/fitness_summary")
     return runs
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over views ``run_files`` and ``run_log_lines``.
+
+_SQL_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_SQL_NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|inf|Inf|INF|infinity|Infinity)"
+_SQL_MISSING = ", ".join("'" + t + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
+
+
+def _sql_fields(line: str) -> str:
+    return (f"list_transform(regexp_extract_all({line}, '{_SQL_FIELD_PATTERN}', 1), "
+            "lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+            "THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
+
+
+def _sql_metric(name: str) -> str:
+    raw = f"CASE WHEN list_position(names, '{name}') > 0 THEN f[list_position(names, '{name}')] END"
+    return (f"CASE WHEN ({raw}) IS NULL OR ({raw}) IN ({_SQL_MISSING}) THEN NULL "
+            f"WHEN regexp_full_match(trim({raw}), '{_SQL_NUMBER}') THEN TRY_CAST(trim({raw}) AS DOUBLE) END")
+
+
+RUN_AUDIT_CTE = f"""
+labels AS (
+  SELECT *, CASE WHEN algorithm0 IS NOT NULL AND model0 IS NOT NULL THEN algorithm0 END AS algorithm,
+            CASE WHEN algorithm0 IS NOT NULL AND model0 IS NOT NULL THEN model0 END AS model
+  FROM (SELECT *, CASE WHEN starts_with(ln, 'pso_') THEN 'PSO' WHEN starts_with(ln, 'puma_') THEN 'PUMA' END
+                      AS algorithm0,
+                  CASE WHEN contains(ln, '_rf_') THEN 'RF' WHEN contains(ln, '_svm_') THEN 'SVM'
+                       WHEN contains(ln, '_xgb_') THEN 'XGBoost' END AS model0
+        FROM (SELECT *, regexp_extract(file_path, '([^/\\\\]*)$', 1) AS file_name,
+                     lower(regexp_extract(file_path, '([^/\\\\]*)$', 1)) AS ln FROM run_files) t0) t1),
+facts AS (
+  SELECT file_path, count(*) AS n_lines,
+         count(*) FILTER (WHERE line_no > 0 AND length(line) > 0) AS n_records,
+         max(CASE WHEN line_no = 0 THEN line END) AS header
+  FROM run_log_lines GROUP BY file_path),
+facts2 AS (
+  SELECT *, CASE WHEN header IS NOT NULL THEN list_transform({_sql_fields('header')}, lambda n: lower(n)) END AS names
+  FROM facts),
+facts3 AS (
+  SELECT *, list_filter(['r2', 'mae', 'rmse', 'fitness'], lambda m: NOT list_contains(names, m)) AS missing0
+  FROM facts2),
+audit0 AS (
+  SELECT l.list_pos, l.file_path, l.algorithm, l.model, l.modified_at, f.n_records, f.missing0,
+    CASE WHEN NOT l.present THEN 'not_found'
+         WHEN l.algorithm IS NULL THEN 'unidentified'
+         WHEN l.size_bytes = 0 OR coalesce(f.n_lines, 0) = 0 OR f.names IS NULL THEN 'read_error'
+         WHEN len(f.missing0) > 0 THEN 'missing_metrics'
+         WHEN f.n_records = 0 THEN 'empty'
+         ELSE 'loaded' END AS status
+  FROM labels l LEFT JOIN facts3 f ON f.file_path = l.file_path),
+loaded AS (SELECT * FROM audit0 WHERE status = 'loaded'),
+winners AS (
+  SELECT model, algorithm, list_pos, file_path FROM (
+    SELECT *, row_number() OVER (PARTITION BY model, algorithm ORDER BY list_pos DESC) AS rk FROM loaded)
+  WHERE rk = 1)"""
+
+RUN_RECORDS_CTE = RUN_AUDIT_CTE + f""",
+recs AS (
+  SELECT r.file_path, r.line_no,
+         row_number() OVER (PARTITION BY r.file_path ORDER BY r.line_no) - 1 AS iteration,
+         {_sql_fields('r.line')} AS f, f3.names
+  FROM run_log_lines r JOIN facts3 f3 ON f3.file_path = r.file_path
+  WHERE r.line_no > 0 AND length(r.line) > 0 AND f3.names IS NOT NULL),
+parsed AS (
+  SELECT file_path, line_no, CAST(iteration AS BIGINT) AS iteration,
+         {_sql_metric('r2')} AS r2, {_sql_metric('mae')} AS mae,
+         {_sql_metric('rmse')} AS rmse, {_sql_metric('fitness')} AS fitness
+  FROM recs),
+runs AS (
+  SELECT w.model, w.algorithm, p.iteration, p.r2, p.mae, p.rmse, p.fitness
+  FROM parsed p JOIN winners w ON w.file_path = p.file_path),
+series AS (
+  SELECT model, algorithm, 'r2' AS metric, iteration, r2 AS value FROM runs
+  UNION ALL SELECT model, algorithm, 'mae', iteration, mae FROM runs
+  UNION ALL SELECT model, algorithm, 'rmse', iteration, rmse FROM runs
+  UNION ALL SELECT model, algorithm, 'fitness', iteration, fitness FROM runs),
+extents AS (
+  SELECT model, metric, min(iteration) AS x_min, max(iteration) AS x_max,
+         min(iteration) - 0.02 * CAST(max(iteration) - min(iteration) AS DOUBLE) AS x_lo,
+         max(iteration) + 0.02 * CAST(max(iteration) - min(iteration) AS DOUBLE) AS x_hi,
+         min(value) AS y_min, max(value) AS y_max
+  FROM series GROUP BY model, metric),
+summary AS (
+  SELECT model, algorithm,
+         max(fitness) FILTER (WHERE iteration = 0) AS initial_fitness,
+         max(fitness) FILTER (WHERE iteration = last_it) AS final_fitness,
+         max(fitness) AS best_fitness, count(*) AS n_records
+  FROM (SELECT *, max(iteration) OVER (PARTITION BY model, algorithm) AS last_it FROM runs)
+  GROUP BY model, algorithm)"""
+
+NAME_LABELS_SQL = ("WITH " + RUN_AUDIT_CTE +
+                   " SELECT list_pos, file_path, file_name, algorithm, model FROM labels")
+
+METRIC_CHECK_SQL = ("WITH " + RUN_AUDIT_CTE +
+                    " SELECT file_path, missing0 AS missing, len(missing0) = 0 AS accepted "
+                    "FROM facts3 WHERE names IS NOT NULL")
+
+LOAD_AUDIT_SQL = ("WITH " + RUN_AUDIT_CTE + """
+ SELECT list_pos, file_path, status, algorithm, model,
+        CASE WHEN status = 'missing_metrics' THEN missing0 ELSE CAST([] AS VARCHAR[]) END AS missing,
+        CASE WHEN status IN ('empty', 'loaded') THEN n_records END AS n_records
+ FROM audit0""")
+
+WINNERS_SQL = "WITH " + RUN_AUDIT_CTE + " SELECT model, algorithm, list_pos, file_path FROM winners"
+
+ITERATIONS_SQL = ("WITH " + RUN_RECORDS_CTE +
+                  " SELECT file_path, line_no, CAST(iteration AS BIGINT) AS iteration FROM recs")
+
+LOADABLE_RECORDS_SQL = ("WITH " + RUN_RECORDS_CTE + """
+ SELECT l.list_pos, l.file_path, l.model, l.algorithm, p.iteration, p.r2, p.mae, p.rmse, p.fitness
+ FROM parsed p JOIN loaded l ON l.file_path = p.file_path""")
+
+SAMPLE_COUNTS_SQL = ("WITH " + RUN_RECORDS_CTE +
+                     " SELECT model, algorithm, CAST(count(*) AS BIGINT) AS n_records FROM runs "
+                     "GROUP BY model, algorithm")
+
+FIRST_LAST_FITNESS_SQL = ("WITH " + RUN_RECORDS_CTE +
+                          " SELECT model, algorithm, initial_fitness, final_fitness FROM summary")
+
+BEST_FITNESS_SQL = "WITH " + RUN_RECORDS_CTE + " SELECT model, algorithm, best_fitness FROM summary"
+
+FITNESS_SUMMARY_SQL = ("WITH " + RUN_RECORDS_CTE + """
+ SELECT CAST(list_position(['RF', 'SVM', 'XGBoost'], model) * 2 + list_position(['PSO', 'PUMA'], algorithm) - 3
+             AS BIGINT) AS report_order,
+        model, algorithm, initial_fitness, final_fitness, best_fitness,
+        final_fitness - initial_fitness AS improvement
+ FROM summary""")
+
+SERIES_LONG_SQL = ("WITH " + RUN_RECORDS_CTE +
+                   " SELECT model, algorithm, metric, iteration, value FROM series")
+
+SERIES_EXTENTS_SQL = ("WITH " + RUN_RECORDS_CTE +
+                      " SELECT model, metric, x_min, x_max, x_lo, x_hi, y_min, y_max FROM extents")
+
+MODEL_COMPARISON_SQL = ("WITH " + RUN_RECORDS_CTE + """
+ SELECT s.metric, s.algorithm, s.iteration, s.value, e.x_lo, e.x_hi
+ FROM series s JOIN extents e ON e.model = s.model AND e.metric = s.metric
+ WHERE s.model = 'RF'""")
+
+METRICS_OVERVIEW_SQL = ("WITH " + RUN_RECORDS_CTE + """
+ SELECT model, metric, model || ' - ' || upper(metric) AS label, algorithm, iteration, value,
+        value >= 0 AND value <= 1 AS in_unit_range
+ FROM series""")
+
+FITNESS_COMPARISON_SQL = ("WITH " + RUN_RECORDS_CTE + """
+ SELECT model, iteration, max(fitness) FILTER (WHERE algorithm = 'PSO') AS pso_fitness,
+        max(fitness) FILTER (WHERE algorithm = 'PUMA') AS puma_fitness
+ FROM runs GROUP BY model, iteration""")
+
+RUN_TABLE_SQL = ("WITH " + RUN_RECORDS_CTE +
+                 " SELECT model, algorithm, iteration, r2, mae, rmse, fitness FROM runs")
+
+RUN_TIMELINE_SQL = ("WITH " + RUN_AUDIT_CTE + """
+ SELECT l.list_pos, l.file_path, l.model, l.algorithm, l.modified_at, l.list_pos = w.list_pos AS wins
+ FROM loaded l JOIN winners w ON w.model = l.model AND w.algorithm = l.algorithm""")
