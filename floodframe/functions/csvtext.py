@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed inside) or an unquoted run up to
-# the next comma.  Possessive quantifiers keep the regex engine from recursing on
-# very long fields.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after its leading comma: a quoted run (doubled quotes allowed inside) or
+# an unquoted run up to the next comma.  The line gets a comma in front, so every
+# match is non-empty and an empty first field cannot hide the ones after it.
+# Possessive quantifiers keep the regex engine from recursing on very long fields.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Text that pandas reads as a missing value: the empty field and these tokens.
 MISSING_TOKENS = [
@@ -41,7 +42,7 @@ def unquote(field: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The fields of a CSV line as written, quotes included (array<string>)."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def csv_fields(line: Column) -> Column:

@@ -296,7 +296,7 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over views ``run_files`` and ``run_log_lines``.
 
-_SQL_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_SQL_FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
 _SQL_NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|inf|Inf|INF|infinity|Infinity)"
 _SQL_MISSING = ", ".join("'" + t + "'" for t in [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -304,7 +304,7 @@ _SQL_MISSING = ", ".join("'" + t + "'" for t in [
 
 
 def _sql_fields(line: str) -> str:
-    return (f"list_transform(regexp_extract_all({line}, '{_SQL_FIELD_PATTERN}', 1), "
+    return (f"list_transform(regexp_extract_all(',' || {line}, '{_SQL_FIELD_PATTERN}', 1), "
             "lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
             "THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.functions import names as N
-from floodframe.functions.csvtext import (is_boolean_text, is_decimal_text, is_integer_text,
+from floodframe.functions.csvtext import (DECIMAL_PATTERN, INTEGER_PATTERN, MISSING_TOKENS,
+                                          is_boolean_text, is_decimal_text, is_integer_text,
                                           is_missing, parse_boolean_number, parse_double)
 from floodframe.operators.describe import describe_long
 from floodframe.session import new_output_dir
@@ -254,3 +255,158 @@ def normalize_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("file_path", "record_no", "column_name",
                     F.when(F.col("_scaled"), scaled).alias("number"),
                     F.when(~F.col("_scaled"), v).alias("text"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over view ``sheet_lines``; record numbering uses a plain window,
+# which is fine for test-sized inputs.
+
+_SQL_FIELDS = (
+    "list_transform(regexp_extract_all(',' || {line}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+    "THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
+_SQL_MISSING = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+_SQL_DECIMAL = DECIMAL_PATTERN.strip("^$")
+_SQL_INTEGER = INTEGER_PATTERN.strip("^$")
+_SQL_COORD = ("(contains(lower({n}), 'lat') OR contains(lower({n}), 'lon') "
+              "OR contains(lower({n}), 'x') OR contains(lower({n}), 'y'))")
+_SQL_ROLE = ("CASE WHEN " + _SQL_COORD + " THEN 'coordinate' WHEN contains(lower({n}), 'flood') "
+             "THEN 'flood' WHEN contains(lower({n}), 'ndvi') THEN 'ndvi' ELSE 'other' END")
+_SQL_REQUIRED = ", ".join(f"({i}, '{r}')" for i, r in enumerate(N.REQUIRED_FEATURES))
+_SQL_PICK = ("coalesce(list_filter(names, lambda n: contains(lower(n), 'ndvi') AND contains(n, '2024'))[1], "
+             "list_filter(names, lambda n: contains(lower(n), 'ndvi'))[-1])")
+_SQL_NUMBER = ("CASE WHEN regexp_full_match({v}, '" + _SQL_DECIMAL + "') THEN "
+               "CASE WHEN lower(ltrim({v}, '+')) IN ('inf', 'infinity') THEN 'inf'::DOUBLE "
+               "WHEN lower({v}) IN ('-inf', '-infinity') THEN '-inf'::DOUBLE "
+               "ELSE TRY_CAST({v} AS DOUBLE) END END")
+
+
+def _nan_null(e: str) -> str:
+    return f"CASE WHEN isnan({e}) THEN NULL ELSE {e} END"
+
+
+SHEET_BASE_CTE = f"""
+heads AS (SELECT file_path, {_SQL_FIELDS.format(line='line')} AS names FROM sheet_lines WHERE line_no = 0),
+cat AS (SELECT file_path, CAST(unnest(range(len(names))) AS BIGINT) AS position,
+               unnest(names) AS column_name, CAST(len(names) AS BIGINT) AS n_columns FROM heads),
+recs AS (SELECT file_path, line_no,
+                CAST(row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1 AS BIGINT) AS record_no,
+                {_SQL_FIELDS.format(line='line')} AS f
+         FROM sheet_lines WHERE line_no > 0 AND length(line) > 0),
+rh AS (SELECT r.*, h.names FROM recs r JOIN heads h ON h.file_path = r.file_path),
+cells AS (SELECT file_path, record_no, position, column_name, f[position + 1] AS value,
+                 (f[position + 1] IS NULL OR f[position + 1] IN ({_SQL_MISSING})) AS missing
+          FROM (SELECT file_path, record_no, f, CAST(unnest(range(len(names))) AS BIGINT) AS position,
+                       unnest(names) AS column_name FROM rh) t),
+picks AS (SELECT file_path, names, {_SQL_PICK} AS pick FROM heads)"""
+
+FEATURE_PLAN_CTE = SHEET_BASE_CTE + f""",
+coords AS (SELECT c.file_path, 0 AS grp, c.position AS ord, c.column_name AS out_name,
+                  c.column_name AS source_name, c.position AS source_position
+           FROM cat c JOIN picks p ON p.file_path = c.file_path
+           WHERE {_SQL_COORD.format(n='c.column_name')} AND (p.pick IS NULL OR c.column_name <> p.pick)
+             AND list_position(p.names, c.column_name) - 1 = c.position),
+req AS (SELECT p.file_path, 1 AS grp, r.ord, r.name AS out_name, r.name AS source_name,
+               CAST(list_position(p.names, r.name) - 1 AS BIGINT) AS source_position
+        FROM picks p, (VALUES {_SQL_REQUIRED}) r(ord, name)
+        WHERE list_contains(p.names, r.name) AND NOT {_SQL_COORD.format(n='r.name')}),
+nd AS (SELECT file_path, 2 AS grp, 0 AS ord, 'NDVI' AS out_name, pick AS source_name,
+              CAST(list_position(names, pick) - 1 AS BIGINT) AS source_position
+       FROM picks WHERE pick IS NOT NULL),
+plan AS (SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY grp, ord) - 1 AS BIGINT)
+                    AS out_position, out_name, source_name, source_position
+         FROM (SELECT * FROM coords UNION ALL SELECT * FROM req UNION ALL SELECT * FROM nd) u)"""
+
+HEADER_CATALOG_SQL = f"WITH {SHEET_BASE_CTE} SELECT file_path, position, column_name, n_columns FROM cat"
+
+COORDINATE_COLUMNS_SQL = (f"WITH {SHEET_BASE_CTE} SELECT file_path, position, column_name FROM cat "
+                          f"WHERE {_SQL_COORD.format(n='column_name')}")
+
+COLUMN_ROLES_SQL = (f"WITH {SHEET_BASE_CTE} SELECT file_path, position, column_name, "
+                    f"{_SQL_ROLE.format(n='column_name')} AS role FROM cat")
+
+NDVI_PICK_SQL = (f"WITH {SHEET_BASE_CTE} SELECT file_path, pick AS picked_column, "
+                 "CAST(CASE WHEN pick IS NOT NULL THEN list_position(names, pick) - 1 END AS BIGINT) "
+                 "AS picked_position FROM picks")
+
+REQUIRED_CHECK_SQL = (f"WITH {SHEET_BASE_CTE} SELECT h.file_path, CAST(r.ord AS BIGINT) AS req_order, "
+                      "r.name AS column_name, list_contains(h.names, r.name) AS present "
+                      f"FROM heads h, (VALUES {_SQL_REQUIRED}) r(ord, name)")
+
+FEATURE_PLAN_SQL = (f"WITH {FEATURE_PLAN_CTE} SELECT file_path, out_position, out_name, source_name, "
+                    "source_position FROM plan")
+
+EXTRACTED_SHEET_FIELDS_SQL = (
+    f"WITH {FEATURE_PLAN_CTE} SELECT rh.file_path, rh.record_no, p.out_position, p.out_name, "
+    "rh.f[p.source_position + 1] AS value FROM rh JOIN plan p ON p.file_path = rh.file_path")
+
+ROLE_SUMMARY_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT file_path, role, CAST(count(*) AS BIGINT) AS n_columns, "
+    "CASE WHEN role = 'coordinate' THEN list(column_name ORDER BY position) "
+    "ELSE list(column_name ORDER BY position)[1:10] END AS names, "
+    "role <> 'coordinate' AND count(*) > 10 AS more "
+    f"FROM (SELECT *, {_SQL_ROLE.format(n='column_name')} AS role FROM cat) t GROUP BY file_path, role")
+
+ROW_COUNT_SQL = ("SELECT file_path, CAST(count(*) FILTER (WHERE line_no > 0 AND length(line) > 0) "
+                 "AS BIGINT) AS n_records FROM sheet_lines GROUP BY file_path")
+
+DATASET_SIZE_SQL = (
+    "WITH s AS (SELECT file_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes "
+    "FROM sheet_lines GROUP BY file_path), "
+    "a AS (SELECT * FROM s UNION ALL SELECT NULL, CAST(sum(size_bytes) AS BIGINT) FROM s) "
+    "SELECT file_path, size_bytes, size_bytes / 1073741824.0 AS size_gib FROM a")
+
+SCHEMA_AUDIT_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT p.file_path, CAST(len(p.names) AS BIGINT) AS n_columns, "
+    f"list_filter(p.names, lambda n: {_SQL_COORD.format(n='n')}) AS coordinates, p.pick AS ndvi_column, "
+    "list_filter([" + ", ".join(f"'{r}'" for r in N.REQUIRED_FEATURES) + "], "
+    "lambda r: NOT list_contains(p.names, r)) AS missing_required, "
+    "CAST(coalesce(c.n, 0) AS BIGINT) AS n_records FROM picks p LEFT JOIN "
+    "(SELECT file_path, count(*) AS n FROM recs GROUP BY file_path) c ON c.file_path = p.file_path")
+
+CSV_SCAN_SQL = (f"WITH {SHEET_BASE_CTE} SELECT file_path, record_no, position, column_name, "
+                "CASE WHEN missing THEN NULL ELSE value END AS value FROM cells")
+
+COLUMN_TYPES_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT c.file_path, c.position, c.column_name, "
+    "CASE WHEN a.dec IS NULL THEN 'double' WHEN a.int THEN 'bigint' WHEN a.dec THEN 'double' "
+    "WHEN a.bool THEN 'boolean' ELSE 'string' END AS inferred_type, "
+    "CAST(coalesce(a.n_missing, 0) AS BIGINT) AS n_missing FROM cat c LEFT JOIN ("
+    "SELECT file_path, position, count(*) FILTER (WHERE missing) AS n_missing, "
+    f"bool_and(regexp_full_match(value, '{_SQL_INTEGER}') AND TRY_CAST(value AS BIGINT) IS NOT NULL) "
+    "FILTER (WHERE NOT missing) AS int, "
+    f"bool_and(regexp_full_match(value, '{_SQL_DECIMAL}')) FILTER (WHERE NOT missing) AS dec, "
+    "bool_and(value IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) FILTER (WHERE NOT missing) "
+    "AS bool FROM cells GROUP BY file_path, position) a "
+    "ON a.file_path = c.file_path AND a.position = c.position")
+
+PRUNED_SCAN_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT file_path, record_no, name AS column_name, "
+    f"CASE WHEN v IS NULL OR v IN ({_SQL_MISSING}) THEN NULL ELSE v END AS value FROM ("
+    "SELECT rh.file_path, rh.record_no, w.name, rh.f[list_position(rh.names, w.name)] AS v "
+    "FROM rh, (VALUES ('lat'), ('lon'), ('dem'), ('slope')) w(name) "
+    "WHERE list_position(rh.names, w.name) > 0) t")
+
+
+def _union_column_sql(name: str) -> str:
+    v = f"f[list_position(names, '{name}')]"
+    return (f"CASE WHEN list_position(names, '{name}') > 0 AND NOT coalesce({v} IN ({_SQL_MISSING}), true) "
+            f"THEN {_SQL_NUMBER.format(v=v)} END AS \"{name}\"")
+
+
+UNION_SHEETS_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT file_path, record_no, "
+    + ", ".join(_union_column_sql(c) for c in UNION_COLUMNS)
+    + " FROM rh WHERE list_bool_or(list_transform(names, "
+      "lambda n: contains(lower(n), 'lat') OR contains(lower(n), 'lon')))")
+
+SHEET_PROFILE_SQL = (
+    f"WITH {SHEET_BASE_CTE} SELECT file_path, column_name, CAST(count(v) AS BIGINT) AS count, "
+    f"{_nan_null('avg(v)')} AS mean, {_nan_null('stddev_samp(v)')} AS std, min(v) AS min, "
+    f"{_nan_null('quantile_cont(v, 0.25)')} AS q25, {_nan_null('quantile_cont(v, 0.5)')} AS q50, "
+    f"{_nan_null('quantile_cont(v, 0.75)')} AS q75, max(v) AS max "
+    f"FROM (SELECT c.file_path, c.position, c.column_name, {_SQL_NUMBER.format(v='c.value')} AS v "
+    "FROM cells c JOIN (SELECT file_path, position FROM cells WHERE NOT missing "
+    f"GROUP BY file_path, position HAVING bool_and(regexp_full_match(value, '{_SQL_DECIMAL}'))) n "
+    "ON n.file_path = c.file_path AND n.position = c.position WHERE NOT c.missing) t "
+    "GROUP BY file_path, position, column_name")
