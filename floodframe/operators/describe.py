@@ -15,6 +15,10 @@ selection instead:
 The sketch accuracy grows with the row count, so each bracket holds at most about
 two million values however large the table is.  A bracket that misses its target
 (never seen in practice) is widened and the passes repeat.
+
+When the caller can bound every group by :data:`EXACT_SORT_LIMIT` values (for a
+wide table, its row count bounds each column), one aggregate sorts each group's
+values instead and the order statistics are read from that array.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from floodframe.session import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_BRACKET_VALUES = 2_000_000
+EXACT_SORT_LIMIT = 1_000_000
 MIN_ACCURACY = 10_000
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
@@ -64,16 +69,40 @@ def _finish(stats: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _quartile(w, lo, hi, pos, below=None):
+    """Interpolated quantile from a sorted array ``w`` whose first element has rank ``below``."""
+    offset = F.lit(1) if below is None else (1 - below)
+    v_lo = F.element_at(w, (lo + offset).cast("int"))
+    v_hi = F.element_at(w, (hi + offset).cast("int"))
+    return F.when(lo == hi, v_lo).otherwise(v_lo + (v_hi - v_lo) * (pos - lo))
+
+
+def _describe_sorted(base: DataFrame, keys: list[str]) -> DataFrame:
+    """One aggregate: moments plus each group's sorted values (groups known to be small)."""
+    stats = base.groupBy(*keys).agg(*_moments(F.col("_v")),
+                                    F.sort_array(F.collect_list("_v")).alias("_w"))
+    n1 = F.col("count") - 1
+    qcols = []
+    for q in QUARTILES:
+        pos = F.lit(q) * n1
+        qcols.append(_quartile(F.col("_w"), F.floor(pos), F.ceil(pos), pos).alias(f"q{int(q * 100)}"))
+    return _finish(stats.select(*keys, "count", "mean", "std", "min", "max", *qcols), keys)
+
+
 def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
-                  exact: bool = True, accuracy: int | None = None) -> DataFrame:
+                  exact: bool = True, accuracy: int | None = None,
+                  max_group_rows: int | None = None) -> DataFrame:
     """Statistics of ``value`` per group of ``keys`` over non-null, non-NaN values.
 
     Groups without any value are left out.  With ``exact=False`` the quartiles come
     straight from ``percentile_approx`` (each one a value of the column).
+    ``max_group_rows`` is an upper bound on any group's size, when the caller knows one.
     """
     v = F.col(value).cast("double")
     base = long_df.select(*keys, F.when(~F.isnan(v), v).alias("_v")).filter(F.col("_v").isNotNull())
-    acc = accuracy or _accuracy_for(long_df.count() if exact else 0)
+    if exact and max_group_rows is not None and max_group_rows <= EXACT_SORT_LIMIT:
+        return _describe_sorted(base, keys)
+    acc = accuracy or _accuracy_for((max_group_rows or long_df.count()) if exact else 0)
 
     if not exact:
         stats = base.groupBy(*keys).agg(
@@ -124,14 +153,10 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
     wide = windows.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("w"))).alias(f"w{i}") for i in range(3)])
     out = checked.join(wide, keys, "left")
-    qcols = []
-    for i, q in enumerate(QUARTILES):
-        w = F.col(f"w{i}")
-        v_lo = F.element_at(w, (F.col(f"lo{i}") - F.col(f"below{i}") + 1).cast("int"))
-        v_hi = F.element_at(w, (F.col(f"hi{i}") - F.col(f"below{i}") + 1).cast("int"))
-        frac = F.col(f"pos{i}") - F.col(f"lo{i}")
-        qv = F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), v_lo).otherwise(v_lo + (v_hi - v_lo) * frac)
-        qcols.append(qv.alias(f"q{int(q * 100)}"))
+    qcols = [
+        _quartile(F.col(f"w{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"pos{i}"),
+                  F.col(f"below{i}")).alias(f"q{int(q * 100)}")
+        for i, q in enumerate(QUARTILES)]
     stats = out.select(*keys, "count", "mean", "std", "min", "max", *qcols)
     return _finish(stats, keys)
 
@@ -150,7 +175,8 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, exact: boo
     """One statistics row per numeric column, in table order, for a wide table."""
     cols = columns if columns is not None else numeric_columns(df)
     long_df = unpivot_numeric(df, cols)
-    stats = describe_long(long_df, ["column_name"], exact=exact, accuracy=accuracy)
+    stats = describe_long(long_df, ["column_name"], exact=exact, accuracy=accuracy,
+                          max_group_rows=df.count() if exact else None)
     order = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(cols)], "column_name string, column_position bigint")
     # Columns with no value at all still get a row (count 0, other statistics null).

@@ -214,14 +214,16 @@ def write_extracted_sheets(rec: DataFrame, output_dir: str) -> None:
 
 def profile_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every numeric column of every sheet (exact quartiles)."""
-    c = L.cells(sheet_lines(spark, tables_dir))
+    lines = sheet_lines(spark, tables_dir)
+    c = L.cells(lines)
     present = c.filter(~F.col("missing"))
     numeric = present.groupBy("file_path", "position").agg(
         F.bool_and(is_decimal_text(F.col("value"))).alias("numeric")).filter("numeric")
     values = present.join(numeric, ["file_path", "position"], "left_semi").select(
         "file_path", "position", parse_double(F.col("value")).alias("value"))
-    stats = describe_long(values, ["file_path", "position"])
-    cat = L.header_catalog(sheet_lines(spark, tables_dir)).select("file_path", "position", "column_name")
+    # A sheet has fewer records than the table has lines, which bounds every group.
+    stats = describe_long(values, ["file_path", "position"], max_group_rows=lines.count())
+    cat = L.header_catalog(lines).select("file_path", "position", "column_name")
     return stats.join(cat, ["file_path", "position"]).select(
         "file_path", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
