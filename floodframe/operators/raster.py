@@ -123,17 +123,25 @@ def _cell_side(cells: DataFrame, grids: list[Grid]) -> DataFrame:
     return u
 
 
-def _join_keys(inside: Column, grid_row: Column, grid_col: Column) -> tuple[Column, Column]:
-    spread = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(NO_MATCH_SPREAD))
+def _join_keys(inside: Column, grid_row: Column, grid_col: Column,
+               spread_no_match: bool = True) -> tuple[Column, Column]:
+    if spread_no_match:
+        spread = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(NO_MATCH_SPREAD))
+    else:
+        spread = F.lit(-1).cast("bigint")
     return (F.when(F.coalesce(inside, F.lit(False)), grid_row).otherwise(spread),
             F.when(F.coalesce(inside, F.lit(False)), grid_col).otherwise(F.lit(-1).cast("bigint")))
 
 
 def lookup(points: DataFrame, cells: DataFrame, g: Grid, rounding: str = "trunc",
-           lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Points plus ``grid_row, grid_col, inside, cell_value, _valid``; one row per point."""
+           lat: str = "lat", lon: str = "lon", spread_no_match: bool = True) -> DataFrame:
+    """Points plus ``grid_row, grid_col, inside, cell_value, _valid``; one row per point.
+
+    ``spread_no_match=False`` keeps one fixed key for points that cannot match; streaming
+    plans need it, since they do not allow ``monotonically_increasing_id``.
+    """
     located = locate(points, g, rounding, lat, lon)
-    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"))
+    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread_no_match)
     keyed = located.withColumn("_jr", jr).withColumn("_jc", jc)
     side = _cell_side(cells, [g]).drop("_cr")
     return keyed.join(side, ["_jr", "_jc"], "left").drop("_jr", "_jc")

@@ -30,7 +30,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def enrich_points(points: DataFrame, grids: DataFrame, cells: DataFrame, raster_id: str,
                   rounding: str = "trunc", fill: float = 0.0,
-                  column: str = RAINFALL) -> DataFrame:
+                  column: str = RAINFALL, spread_no_match: bool = True) -> DataFrame:
     """Points with ``grid_row, grid_col, inside`` and the raster value in ``column``.
 
     Inside the grid the value is the stored cell value (null for an absent, null or
@@ -38,7 +38,7 @@ def enrich_points(points: DataFrame, grids: DataFrame, cells: DataFrame, raster_
     infinite coordinate it is null.  A zero-determinant transform is an error.
     """
     g = R.load_grid(grids, raster_id)
-    looked = R.lookup(points, cells, g, rounding)
+    looked = R.lookup(points, cells, g, rounding, spread_no_match=spread_no_match)
     return looked.withColumn(
         column, R.filled_value(F.col("_valid"), F.col("inside"), F.col("cell_value"), fill)
     ).drop("cell_value", "_valid")
