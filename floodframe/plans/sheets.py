@@ -230,7 +230,12 @@ def profile_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sheet: drop records with any missing field, scale numeric and boolean columns."""
-    rec = L.records_with_header(sheet_lines(spark, tables_dir))
+    return normalize_sheet_lines(sheet_lines(spark, tables_dir))
+
+
+def normalize_sheet_lines(lines: DataFrame) -> DataFrame:
+    """:func:`normalize_sheets` over any line table ``(file_path, line_no, line)``."""
+    rec = L.records_with_header(lines)
     n = F.size("names")
     complete = rec.filter(
         (F.size("fields") >= n)
