@@ -68,29 +68,38 @@ def load_usable_grids(grids: DataFrame) -> list[Grid]:
     return [_grid_from_row(r) for r in rows]
 
 
-def located_struct(lat: Column, lon: Column, g: Grid, rounding: str = "trunc") -> Column:
-    """``struct(raster_id, grid_row, grid_col, inside, valid)`` of a point in one raster."""
-    valid = coordinates_valid(lat, lon)
-    col_f, row_f = pixel_position(lon, lat, g)
-    gr, gc = to_index(row_f, rounding), to_index(col_f, rounding)
-    inside = (gr >= 0) & (gr < g.height) & (gc >= 0) & (gc < g.width)
+def _grid_params(g: Grid) -> Column:
+    """The raster's constants as one literal struct."""
     return F.struct(
-        F.lit(g.raster_id).alias("raster_id"),
-        F.when(valid, gr).alias("grid_row"),
-        F.when(valid, gc).alias("grid_col"),
-        F.when(valid, F.coalesce(inside, F.lit(False))).alias("inside"),
-        valid.alias("valid"),
-    )
+        F.lit(g.raster_id).alias("raster_id"), F.lit(g.height).cast("bigint").alias("height"),
+        F.lit(g.width).cast("bigint").alias("width"), F.lit(g.nodata).cast("double").alias("nodata"),
+        *[F.lit(float(getattr(g, k))).alias(k) for k in ("ra", "rb", "rc", "rd", "re", "rf")])
+
+
+def _locate_with(df: DataFrame, p: str, rounding: str, lat: str, lon: str) -> DataFrame:
+    """Add ``_valid, grid_row, grid_col, inside`` from the grid struct column ``p``.
+
+    Each step is its own projection over plain column references, so the pixel
+    arithmetic is evaluated once per row and the generated code stays small.
+    """
+    la, lo = F.col(f"`{lat}`"), F.col(f"`{lon}`")
+    c = lambda k: F.col(f"{p}.{k}")
+    df = (df.withColumn("_valid", coordinates_valid(la, lo))
+          .withColumn("_col_f", c("ra") * lo + c("rb") * la + c("rc"))
+          .withColumn("_row_f", c("rd") * lo + c("re") * la + c("rf")))
+    df = (df.withColumn("grid_row", F.when(F.col("_valid"), to_index(F.col("_row_f"), rounding)))
+          .withColumn("grid_col", F.when(F.col("_valid"), to_index(F.col("_col_f"), rounding))))
+    gr, gc = F.col("grid_row"), F.col("grid_col")
+    inside = (gr >= 0) & (gr < c("height")) & (gc >= 0) & (gc < c("width"))
+    return df.withColumn("inside", F.when(F.col("_valid"), F.coalesce(inside, F.lit(False)))) \
+        .drop("_col_f", "_row_f")
 
 
 def locate(points: DataFrame, g: Grid, rounding: str = "trunc",
            lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``grid_row, grid_col, inside`` (null for unusable coordinates) and ``_valid``."""
-    s = located_struct(F.col(lat), F.col(lon), g, rounding)
-    return points.withColumn("_loc", s).select(
-        *[F.col(f"`{c}`") for c in points.columns],
-        F.col("_loc.grid_row").alias("grid_row"), F.col("_loc.grid_col").alias("grid_col"),
-        F.col("_loc.inside").alias("inside"), F.col("_loc.valid").alias("_valid"))
+    located = _locate_with(points.withColumn("_g", _grid_params(g)), "_g", rounding, lat, lon)
+    return located.drop("_g")
 
 
 def pixel_positions(points: DataFrame, g: Grid, lat: str = "lat", lon: str = "lon") -> tuple[Column, Column]:
@@ -151,20 +160,20 @@ def lookup_all(points: DataFrame, cells: DataFrame, grids: list[Grid],
                keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``raster_id, grid_row, grid_col, inside, valid, cell_value, nodata``:
     one row per point and raster."""
-    lat, lon = F.col("lat"), F.col("lon")
-    located = points.select(
-        *[F.col(f"`{c}`") for c in keep],
-        F.explode(F.array(*[located_struct(lat, lon, g) for g in grids])).alias("_loc"))
+    per_raster = points.select(
+        *[F.col(f"`{c}`") for c in keep], "lat", "lon",
+        F.explode(F.array(*[_grid_params(g) for g in grids])).alias("_g"))
+    located = _locate_with(per_raster, "_g", "trunc", "lat", "lon")
     jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"))
-    keyed = located.select(*[F.col(f"`{c}`") for c in keep], "_loc.*").withColumn(
-        "_jr", jr).withColumn("_jc", jc)
+    keyed = located.select(
+        *[F.col(f"`{c}`") for c in keep], F.col("_g.raster_id").alias("raster_id"),
+        F.col("_g.nodata").alias("nodata"), "grid_row", "grid_col", "inside",
+        F.col("_valid").alias("valid"), jr.alias("_jr"), jc.alias("_jc"))
     side = _cell_side(cells, grids)
     joined = keyed.join(side, (keyed["raster_id"] == side["_cr"]) & (keyed["_jr"] == side["_jr"])
                         & (keyed["_jc"] == side["_jc"]), "left")
-    nodata = F.create_map(*[x for g in grids for x in (F.lit(g.raster_id), F.lit(g.nodata).cast("double"))])
     return joined.select(*[keyed[c] for c in keep], keyed["raster_id"], "grid_row", "grid_col",
-                         "inside", "valid", "cell_value",
-                         nodata[keyed["raster_id"]].alias("nodata"))
+                         "inside", "valid", "cell_value", keyed["nodata"])
 
 
 def filled_value(valid: Column, inside: Column, cell_value: Column, fill: float) -> Column:

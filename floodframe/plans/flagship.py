@@ -4,9 +4,9 @@
 of the annual raster under each point -> rows with any gap dropped -> every column
 scaled to [0, 1] -> CSV.
 
-The enriched, complete rows are checkpointed once in the shared work folder: the
-scaling needs two passes (ranges, then the projection), and without the checkpoint
-both would repeat the scan and the raster join.
+The enriched, complete rows are written once as a Parquet table in the shared work
+folder: the scaling needs two passes (ranges, then the projection), and without
+that table both would repeat the scan and the raster join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodframe.operators import scaling as S
 from floodframe.plans.points import extracted_columns
 from floodframe.plans.raster import ANNUAL_RASTER, enrich_points
-from floodframe.session import checkpointed, new_output_dir
+from floodframe.session import materialized, new_output_dir
 from floodframe.sources import csv_io
 from floodframe.sources.tables import read_table
 
@@ -34,7 +34,8 @@ def enriched_features(spark: SparkSession, tables_dir: str,
 def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = ANNUAL_RASTER,
                         output_dir: str | None = None) -> DataFrame:
     """The scaled feature table (all columns double), written as CSV and read back."""
-    complete = checkpointed(S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id)))
+    complete = materialized(S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id)),
+                            "flood_features")
     scaled = S.minmax_scale(complete)
     path = output_dir or new_output_dir(spark, "flood_feature_table")
     csv_io.write_csv(scaled, path)

@@ -77,6 +77,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialized(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table below the work folder and read it back.
+
+    Used where a large intermediate is read more than once: the table is columnar
+    and compressed, survives the loss of any executor, and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"tables/{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
