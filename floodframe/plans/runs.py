@@ -88,13 +88,17 @@ def loaded_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return load_audit(manifest, lines).filter(F.col("status") == "loaded")
 
 
-def winners(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def winners_from_audit(audit: DataFrame) -> DataFrame:
     """``model, algorithm, list_pos, file_path`` of the last loaded log per pair."""
-    best = loaded_rows(manifest, lines).groupBy("model", "algorithm").agg(
+    best = audit.filter(F.col("status") == "loaded").groupBy("model", "algorithm").agg(
         F.max_by(F.struct("list_pos", "file_path"), F.col("list_pos")).alias("w"))
     return best.select("model", "algorithm", "w.list_pos", "w.file_path")
 
 
+def winners(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    return winners_from_audit(load_audit(manifest, lines))
+
+
 def log_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Records of the logs: ``file_path, line_no, iteration, r2, mae, rmse, fitness``.
 
@@ -118,9 +122,13 @@ def log_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return j.select("file_path", "line_no", "iteration", *metric_cols)
 
 
-def run_table(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Winning records: ``model, algorithm, iteration, r2, mae, rmse, fitness``."""
-    w = F.broadcast(winners(manifest, lines))
+def run_table(manifest: DataFrame, lines: DataFrame, audit: DataFrame | None = None) -> DataFrame:
+    """Winning records: ``model, algorithm, iteration, r2, mae, rmse, fitness``.
+
+    At most six winners exist (three models, two algorithms), so their table is broadcast.
+    """
+    a = audit if audit is not None else load_audit(manifest, lines)
+    w = F.broadcast(winners_from_audit(a))
     recs = log_records(lines, w.select("file_path"))
     return recs.join(w, "file_path").select("model", "algorithm", "iteration", *METRICS)
 
@@ -282,7 +290,7 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     csv_io.write_csv(audit.select("list_pos", "file_path", "status", "algorithm", "model",
                                   F.concat_ws(";", "missing").alias("missing"), "n_records"),
                      f"{out}/load_audit")
-    runs = checkpointed(run_table(manifest, lines))
+    runs = checkpointed(run_table(manifest, lines, audit))
     models_with_runs = [r["model"] for r in runs.select("model").distinct().collect()]
     for model in MODELS:
         if model in models_with_runs:
