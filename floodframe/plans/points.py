@@ -420,3 +420,31 @@ SELECT * FROM (
   FROM feature_points) t
 WHERE reason IS NOT NULL
 """
+
+# Storage-order statements need the row position inside the file, which a view does
+# not expose; ``{points}`` is the path of a single-file point table.
+_ORDERED_POINTS = ("(SELECT CAST(file_row_number AS BIGINT) AS row_index, * EXCLUDE (file_row_number) "
+                   "FROM read_parquet('{points}', file_row_number = true))")
+
+HEAD_ROWS_SQL_TEMPLATE = f"SELECT * FROM {_ORDERED_POINTS} WHERE row_index < 10"
+
+PREVIEW_SQL_TEMPLATE = (
+    "SELECT row_index, lat, lon, Density_River, Density_Road, survey_year, lulc, Distan2river_met, "
+    "Distan2road_met, aspect, curvature, dem, flowDir, slope, twi, NDVI_2024 AS NDVI "
+    f"FROM {_ORDERED_POINTS} WHERE row_index < 10")
+
+BRIEF_STATS_SQL_TEMPLATE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(v) AS min, max(v) AS max, avg(v) AS mean FROM "
+    f"(SELECT {_value_sql(c, t)} AS v FROM {_ORDERED_POINTS} WHERE row_index < 10) t"
+    for c, t in [("point_id", "bigint"), ("lat", "double"), ("lon", "double")])
+
+PROFILE_FIRST_ROWS_SQL_TEMPLATE = (
+    "WITH head AS (SELECT * FROM " + _ORDERED_POINTS + " WHERE row_index < 1000), d AS ("
+    + _describe_sql([(c, t) for c, t in POINT_COLUMNS if t != "string"], "head")
+    + ") SELECT column_name, count, mean, std, min, q25, q50, q75, max, "
+    "CASE WHEN lower(column_name) LIKE '%lat%' OR lower(column_name) LIKE '%lon%' "
+    "OR lower(column_name) LIKE '%x%' OR lower(column_name) LIKE '%y%' THEN 'coordinate' "
+    "WHEN lower(column_name) LIKE '%flood%' THEN 'flood' "
+    "WHEN lower(column_name) LIKE '%ndvi%' THEN 'ndvi' ELSE 'other' END AS role, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM head) AS n_rows, "
+    f"CAST({len(POINT_COLUMNS)} AS BIGINT) AS n_columns FROM d ORDER BY column_position")

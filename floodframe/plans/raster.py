@@ -279,3 +279,11 @@ SELECT raster_id, grid_row, grid_col, CAST(n_rows AS BIGINT) AS n_rows,
        CAST(n_values AS BIGINT) AS n_values, n_values > 1 AS conflict, outside
 FROM j WHERE n_rows > 1 OR outside
 """
+
+# ``{points}`` is the path of a single-file point table; its row positions give row_index.
+ALL_RASTERS_SQL_TEMPLATE = (
+    "WITH pts AS (SELECT CAST(file_row_number AS BIGINT) AS row_index, point_id, lat, lon "
+    "FROM read_parquet('{points}', file_row_number = true)), "
+    + _located_sql(None, "trunc", "p.row_index, p.point_id, p.lat, p.lon").replace(
+        "FROM feature_points p, g", "FROM pts p, g")
+    + f" SELECT row_index, raster_id, point_id, {_rainfall_sql()} AS rainfall FROM looked")
