@@ -123,6 +123,30 @@ def column_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.column_ranges(points(spark, tables_dir))
 
 
+def constant_column_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which numeric columns normalisation turns into 0: constant over the complete rows.
+
+    ``column_name, min, max, constant`` over the rows left after dropping incomplete
+    ones; a constant column (min equal to max) is scaled to 0.0 instead of divided by zero.
+    """
+    ranges = S.column_ranges(S.drop_incomplete_rows(points(spark, tables_dir)))
+    return ranges.withColumn("constant", F.col("min") == F.col("max"))
+
+
+def union_batches(spark: SparkSession, tables_dir: str, batch_rows: int = 1_000_000) -> DataFrame:
+    """The point table as the union of its storage-order batches, with ``batch`` numbers.
+
+    Batch ``k`` holds rows ``k * batch_rows`` to ``(k + 1) * batch_rows - 1`` in storage
+    order; every row belongs to exactly one batch, the last one may be partial, and no
+    batch is empty.
+    """
+    from floodframe.sources.tables import with_storage_index
+
+    indexed = with_storage_index(spark, table_path(tables_dir, POINTS), "_row_index")
+    batch = F.floor(F.col("_row_index") / F.lit(batch_rows)).cast("bigint")
+    return indexed.withColumn("batch", batch).drop("_row_index")
+
+
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.minmax_scale(points(spark, tables_dir))
 
@@ -237,10 +261,12 @@ def csv_append_sink(spark: SparkSession, tables_dir: str, batch_rows: int = 1_00
     from floodframe.sources.tables import with_storage_index
 
     path = output_dir or new_output_dir(spark, "csv_append_sink")
-    indexed = with_storage_index(spark, table_path(tables_dir, POINTS), "_row_index")
-    first = F.col("_row_index") < F.lit(batch_rows)
-    csv_io.write_csv(indexed.filter(first).drop("_row_index"), path, mode="overwrite")
-    csv_io.write_csv(indexed.filter(~first).drop("_row_index"), path, mode="append")
+    source = table_path(tables_dir, POINTS)
+    # The first batch reads only the files that hold its rows.
+    first = head_in_storage_order(spark, source, batch_rows, "_row_index")
+    csv_io.write_csv(first.drop("_row_index"), path, mode="overwrite")
+    rest = with_storage_index(spark, source, "_row_index").filter(F.col("_row_index") >= F.lit(batch_rows))
+    csv_io.write_csv(rest.drop("_row_index"), path, mode="append")
     return csv_io.read_csv(spark, path, points(spark, tables_dir).schema)
 
 
@@ -375,6 +401,10 @@ COLUMN_RANGES_SQL = " UNION ALL ".join(
 
 SCALED_POINTS_SQL = _scaled_select_sql("SELECT * FROM feature_points", [])
 
+CONSTANT_COLUMNS_SQL = "SELECT *, min = max AS constant FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({_value_sql(c, t)}) AS min, max({_value_sql(c, t)}) AS max "
+    f"FROM feature_points WHERE {_complete_sql()}" for c, t in POINT_COLUMNS if t != "string") + ") r"
+
 NORMALIZED_POINTS_SQL = _scaled_select_sql(COMPLETE_POINTS_SQL, [])
 
 NORMALIZED_POINTS_EXCLUDE_SQL = _scaled_select_sql(COMPLETE_POINTS_SQL, DEFAULT_EXCLUDE)
@@ -428,6 +458,9 @@ _ORDERED_POINTS = ("(SELECT CAST(file_row_number AS BIGINT) AS row_index, * EXCL
 
 HEAD_ROWS_SQL_TEMPLATE = f"SELECT * FROM {_ORDERED_POINTS} WHERE row_index < 10"
 
+UNION_BATCHES_SQL_TEMPLATE = (
+    f"SELECT * EXCLUDE (row_index), CAST(row_index // 1000000 AS BIGINT) AS batch FROM {_ORDERED_POINTS}")
+
 PREVIEW_SQL_TEMPLATE = (
     "SELECT row_index, lat, lon, Density_River, Density_Road, survey_year, lulc, Distan2river_met, "
     "Distan2road_met, aspect, curvature, dem, flowDir, slope, twi, NDVI_2024 AS NDVI "

@@ -251,6 +251,11 @@ def fitness_summary(spark: SparkSession, tables_dir: str, output_dir: str | None
     return csv_io.read_csv(spark, path, s.schema)
 
 
+def fitness_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final minus initial fitness of each winning run (negative when it got worse)."""
+    return summary(run_table_for(spark, tables_dir)).select("model", "algorithm", "improvement")
+
+
 def metric_series_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_series(run_table_for(spark, tables_dir))
 
@@ -431,6 +436,10 @@ FITNESS_SUMMARY_SQL = ("WITH " + RUN_RECORDS_CTE + """
         final_fitness - initial_fitness AS improvement
  FROM summary""")
 
+FITNESS_IMPROVEMENT_SQL = ("WITH " + RUN_RECORDS_CTE +
+                           " SELECT model, algorithm, final_fitness - initial_fitness AS improvement "
+                           "FROM summary")
+
 SERIES_LONG_SQL = ("WITH " + RUN_RECORDS_CTE +
                    " SELECT model, algorithm, metric, iteration, value FROM series")
 

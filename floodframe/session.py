@@ -38,17 +38,27 @@ def local_session(cores: int = 8, app_name: str = "floodframe",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
-    sc = spark.sparkContext
+    sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if sc is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -16,6 +16,7 @@ CASES = [
     (P.numeric_projection, P.NUMERIC_POINTS_SQL),
     (P.column_ranges, P.COLUMN_RANGES_SQL),
     (P.minmax_scale, P.SCALED_POINTS_SQL),
+    (P.constant_column_zero, P.CONSTANT_COLUMNS_SQL),
     (P.normalize_table, P.NORMALIZED_POINTS_SQL),
     (P.normalize_table_exclude, P.NORMALIZED_POINTS_EXCLUDE_SQL),
     (P.describe_numeric, P.NUMERIC_SUMMARY_SQL),

@@ -20,6 +20,7 @@ CASES = [
     (R.first_last_fitness, R.FIRST_LAST_FITNESS_SQL),
     (R.best_fitness, R.BEST_FITNESS_SQL),
     (R.fitness_summary, R.FITNESS_SUMMARY_SQL),
+    (R.fitness_improvement, R.FITNESS_IMPROVEMENT_SQL),
     (R.metric_series_long, R.SERIES_LONG_SQL),
     (R.series_extents, R.SERIES_EXTENTS_SQL),
     (R.model_comparison, R.MODEL_COMPARISON_SQL),

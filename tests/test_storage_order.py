@@ -12,6 +12,7 @@ from tests.compare import assert_same, duck_connection
 
 CASES = [
     (P.head_rows, P.HEAD_ROWS_SQL_TEMPLATE),
+    (P.union_batches, P.UNION_BATCHES_SQL_TEMPLATE),
     (P.preview_table, P.PREVIEW_SQL_TEMPLATE),
     (P.brief_stats, P.BRIEF_STATS_SQL_TEMPLATE),
     (P.profile_first_rows, P.PROFILE_FIRST_ROWS_SQL_TEMPLATE),
@@ -25,3 +26,10 @@ def test_matches_file_order(spark, request, which, job, template):
     tables = request.getfixturevalue(which)
     sql = template.format(points=os.path.join(tables, "feature_points.parquet"))
     assert_same(job(spark, tables), duck_connection(tables), sql)
+
+
+def test_small_batches_keep_every_row(spark, odd_dir, tmp_path):
+    back = P.csv_append_sink(spark, odd_dir, batch_rows=777, output_dir=str(tmp_path / "out"))
+    src = P.points(spark, odd_dir)
+    assert back.count() == src.count()
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
