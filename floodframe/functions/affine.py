@@ -22,10 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def determinant(grids: DataFrame | None = None) -> Column:
-    return F.col("a") * F.col("e") - F.col("b") * F.col("d")
-
-
 def with_inverse(grids: DataFrame) -> DataFrame:
     """Add ``det``, ``usable`` and the inverse coefficients ``ra`` .. ``rf`` to a grid table."""
     det = F.col("a") * F.col("e") - F.col("b") * F.col("d")

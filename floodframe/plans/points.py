@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodframe.functions import names as N
-from floodframe.functions.affine import is_finite
 from floodframe.operators import describe as D
 from floodframe.operators import scaling as S
 from floodframe.session import new_output_dir, table_path
@@ -301,9 +300,6 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-def valid_coordinates(lat, lon):
-    return is_finite(lat) & is_finite(lon) & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
-
 
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the table registered as view ``feature_points``; the tests

@@ -417,3 +417,27 @@ SHEET_PROFILE_SQL = (
     f"GROUP BY file_path, position HAVING bool_and(regexp_full_match(value, '{_SQL_DECIMAL}'))) n "
     "ON n.file_path = c.file_path AND n.position = c.position WHERE NOT c.missing) t "
     "GROUP BY file_path, position, column_name")
+
+_SQL_BOOLEAN = "CASE WHEN {v} IN ('True', 'TRUE', 'true') THEN 1.0 WHEN {v} IN ('False', 'FALSE', 'false') THEN 0.0 END"
+
+NORMALIZED_SHEETS_SQL = (
+    f"WITH {SHEET_BASE_CTE}, "
+    "complete AS (SELECT * FROM rh WHERE len(f) >= len(names) AND NOT coalesce(list_bool_or("
+    f"list_transform(f[1:len(names)], lambda x: x IN ({_SQL_MISSING}))), false)), "
+    "kept AS (SELECT file_path, record_no, position, column_name, f[position + 1] AS value FROM ("
+    "SELECT file_path, record_no, f, CAST(unnest(range(len(names))) AS BIGINT) AS position, "
+    "unnest(names) AS column_name FROM complete) t), "
+    "stats AS (SELECT file_path, position, "
+    f"bool_and(regexp_full_match(value, '{_SQL_DECIMAL}')) AS num, "
+    "bool_and(value IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) AS bool, "
+    f"min({_SQL_NUMBER.format(v='value')}) AS nlo, max({_SQL_NUMBER.format(v='value')}) AS nhi, "
+    f"min({_SQL_BOOLEAN.format(v='value')}) AS blo, max({_SQL_BOOLEAN.format(v='value')}) AS bhi "
+    "FROM kept GROUP BY file_path, position), "
+    "prepared AS (SELECT k.*, s.num OR s.bool AS scaled, "
+    f"CASE WHEN s.num THEN {_SQL_NUMBER.format(v='k.value')} ELSE {_SQL_BOOLEAN.format(v='k.value')} END AS x, "
+    "CASE WHEN s.num THEN s.nlo ELSE s.blo END AS lo, CASE WHEN s.num THEN s.nhi ELSE s.bhi END AS hi "
+    "FROM kept k JOIN stats s ON s.file_path = k.file_path AND s.position = k.position) "
+    "SELECT file_path, record_no, column_name, "
+    "CASE WHEN scaled THEN CASE WHEN hi = lo THEN 0.0 "
+    f"ELSE {_nan_null('(x - lo) / (hi - lo)')} END END AS number, "
+    "CASE WHEN NOT scaled THEN value END AS text FROM prepared")

@@ -78,8 +78,10 @@ def head_in_storage_order(spark: SparkSession, path: str, n: int,
     parts = []
     for f, offset in wanted:
         part = _with_file_position(spark.read.schema(df.schema).parquet(f))
+        # Exactly n - offset rows pass the filter; the limit lets a collect stop after the
+        # first split instead of reading the rest of a large file.
         parts.append(
-            part.filter(F.col("_row_in_file") < F.lit(n - offset))
+            part.filter(F.col("_row_in_file") < F.lit(n - offset)).limit(n - offset)
             .withColumn(out_col, F.col("_row_in_file") + F.lit(offset))
             .drop("_file_path", "_file_name", "_row_in_file"))
     if not parts:

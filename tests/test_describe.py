@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from floodframe.operators import describe as D
 
@@ -45,3 +44,22 @@ def test_text_summary_ties_break_on_smallest_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (" a",), (None,)], "t string")
     out = D.describe_text(df, ["t"]).first()
     assert (out["count"], out["n_unique"], out["top"], out["freq"]) == (5, 3, "a", 2)
+
+
+def test_approximate_quartiles_are_values_within_one_percent_of_rank(spark, small_dir):
+    import bisect
+
+    from floodframe.plans import points as P
+
+    df = P.points(spark, small_dir)
+    approx = {r["column_name"]: r for r in P.describe_numeric_approx(spark, small_dir).collect()}
+    for name in ("lat", "dem", "Distan2river_met", "survey_year"):
+        values = sorted(v for (v,) in df.select(name).collect()
+                        if v is not None and v == v)
+        n = len(values)
+        for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            got = approx[name][col]
+            assert got in values
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
+            target = q * (n - 1)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, q, got)

@@ -27,6 +27,7 @@ CASES = [
     (S.union_sheets_by_header, S.UNION_SHEETS_SQL),
     (S.profile_sheets, S.SHEET_PROFILE_SQL),
     (S.extract_features_csv, S.EXTRACTED_SHEET_FIELDS_SQL),
+    (S.normalize_sheets, S.NORMALIZED_SHEETS_SQL),
 ]
 
 
