@@ -4,9 +4,12 @@
 of the annual raster under each point -> rows with any gap dropped -> every column
 scaled to [0, 1] -> CSV.
 
-The enriched, complete rows are written once as a Parquet table in the shared work
-folder: the scaling needs two passes (ranges, then the projection), and without
-that table both would repeat the scan and the raster join.
+The scaling needs two passes over the enriched rows (ranges, then the projection).
+When the raster's cells are broadcast, the second pass simply repeats the scan and
+the map-side join, which costs less than writing and re-reading the intermediate.
+When the raster is too large to broadcast, the join shuffles, so the enriched,
+complete rows are written once as a Parquet table in the shared work folder and
+both passes read that table.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodframe.operators import scaling as S
+from floodframe.operators import raster as R
 from floodframe.plans.points import extracted_columns
 from floodframe.plans.raster import ANNUAL_RASTER, enrich_points
 from floodframe.session import materialized, new_output_dir
@@ -34,8 +38,10 @@ def enriched_features(spark: SparkSession, tables_dir: str,
 def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = ANNUAL_RASTER,
                         output_dir: str | None = None) -> DataFrame:
     """The scaled feature table (all columns double), written as CSV and read back."""
-    complete = materialized(S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id)),
-                            "flood_features")
+    grid = R.load_grid(read_table(spark, tables_dir, "raster_grids"), raster_id)
+    complete = S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id))
+    if grid.n_cells > R.BROADCAST_CELL_LIMIT:
+        complete = materialized(complete, "flood_features")
     scaled = S.minmax_scale(complete)
     path = output_dir or new_output_dir(spark, "flood_feature_table")
     csv_io.write_csv(scaled, path)

@@ -126,3 +126,10 @@ def test_large_raster_uses_a_shuffle_join(spark, small_dir, monkeypatch):
         assert_same(df, duck_connection(small_dir), RP.RAINFALL_POINTS_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_flagship_above_the_broadcast_bound(spark, odd_dir, monkeypatch):
+    """A raster too large to broadcast: shuffle join and a written intermediate, same rows."""
+    monkeypatch.setattr(R, "BROADCAST_CELL_LIMIT", 10)
+    assert_same(flagship.flood_feature_table(spark, odd_dir), duck_connection(odd_dir),
+                flagship.FLOOD_FEATURE_SQL)
