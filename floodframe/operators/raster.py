@@ -83,7 +83,10 @@ def _locate_with(df: DataFrame, p: str, rounding: str, lat: str, lon: str) -> Da
     arithmetic is evaluated once per row and the generated code stays small.
     """
     la, lo = F.col(f"`{lat}`"), F.col(f"`{lon}`")
-    c = lambda k: F.col(f"{p}.{k}")
+
+    def c(field: str):
+        return F.col(f"{p}.{field}")
+
     df = (df.withColumn("_valid", coordinates_valid(la, lo))
           .withColumn("_col_f", c("ra") * lo + c("rb") * la + c("rc"))
           .withColumn("_row_f", c("rd") * lo + c("re") * la + c("rf")))

@@ -48,7 +48,7 @@ def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = A
     return csv_io.read_csv(spark, path, scaled.schema)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL checks
 # DuckDB statement over views ``feature_points``, ``raster_grids`` and ``raster_cells``.
 
 _FEATURES = ["lat", "lon", "Density_River", "Density_Road", "survey_year", "lulc",

@@ -301,7 +301,7 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str,
 
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL checks
 # DuckDB statements over the table registered as view ``feature_points``; the tests
 # compare each job with its statement.  They spell out the documented columns.
 

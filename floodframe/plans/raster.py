@@ -174,7 +174,7 @@ def raster_cell_conflicts(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL checks
 # DuckDB statements over views ``feature_points``, ``raster_grids`` and ``raster_cells``.
 
 def _located_sql(raster_id: str | None, rounding: str = "trunc", point_cols: str = "p.*") -> str:

@@ -306,7 +306,7 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     return runs
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL checks
 # DuckDB statements over views ``run_files`` and ``run_log_lines``.
 
 _SQL_FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'

@@ -264,7 +264,7 @@ def normalize_sheet_lines(lines: DataFrame) -> DataFrame:
                     F.when(~F.col("_scaled"), v).alias("text"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL checks
 # DuckDB statements over view ``sheet_lines``; record numbering uses a plain window,
 # which is fine for test-sized inputs.
 

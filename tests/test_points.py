@@ -1,4 +1,4 @@
-"""Point-table jobs against their reference SQL, on the small and the odd tables."""
+"""Point-table jobs against their DuckDB statements, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck_connection(tables), sql)

@@ -1,4 +1,4 @@
-"""Raster enrichment jobs against their reference SQL, plus edge cases on a hand-made grid."""
+"""Raster enrichment jobs against their DuckDB statements, plus edge cases on a hand-made grid."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck_connection(tables), sql)
 

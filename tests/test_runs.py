@@ -1,4 +1,4 @@
-"""Run-log jobs against their reference SQL, and hand-worked cases on made-up logs."""
+"""Run-log jobs against their DuckDB statements, and hand-worked cases on made-up logs."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck_connection(tables), sql)
 
