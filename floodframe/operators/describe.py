@@ -19,6 +19,12 @@ two million values however large the table is.  A bracket that misses its target
 When the caller can bound every group by :data:`EXACT_SORT_LIMIT` values (for a
 wide table, its row count bounds each column), one aggregate sorts each group's
 values instead and the order statistics are read from that array.
+
+Means and deviations are reported to :data:`SIGNIFICANT_DIGITS` significant
+digits: their last bits depend on the order in which partial sums are merged,
+which changes with partitioning, and rounding makes the results repeatable.
+Quartiles need no rounding: they are two order statistics combined by one fixed
+expression, ``lo + (hi - lo) * d``.
 """
 
 from __future__ import annotations
@@ -36,12 +42,19 @@ MAX_BRACKET_VALUES = 2_000_000
 EXACT_SORT_LIMIT = 1_000_000
 MIN_ACCURACY = 10_000
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+SIGNIFICANT_DIGITS = 10
 
 
 def _finite_or_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def repeatable(c: Column) -> Column:
+    """``c`` to :data:`SIGNIFICANT_DIGITS` significant digits; NaN becomes null."""
+    text = F.format_string(f"%.{SIGNIFICANT_DIGITS - 1}e", c)
+    return F.when(c.isNotNull() & ~F.isnan(c), text.try_cast("double"))
+
+
 def _accuracy_for(n_rows: int) -> int:
     return int(max(MIN_ACCURACY, math.ceil(8 * n_rows / MAX_BRACKET_VALUES)))
 
@@ -57,10 +70,11 @@ def _moments(v: Column) -> list[Column]:
 
 
 def _finish(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Final columns: means and deviations rounded, quartiles as computed (NaN as null)."""
     return stats.select(
         *keys, "count",
-        _finite_or_null(F.col("mean")).alias("mean"),
-        _finite_or_null(F.col("std")).alias("std"),
+        repeatable(F.col("mean")).alias("mean"),
+        repeatable(F.col("std")).alias("std"),
         "min",
         _finite_or_null(F.col("q25")).alias("q25"),
         _finite_or_null(F.col("q50")).alias("q50"),

@@ -235,7 +235,7 @@ def brief_stats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
                         S.as_double(head, c).alias("v")) for i, c in enumerate(cols)]
     long_df = head.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     return (long_df.groupBy("i", "column_name")
-            .agg(F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"))
+            .agg(F.min("v").alias("min"), F.max("v").alias("max"), D.repeatable(F.avg("v")).alias("mean"))
             .orderBy("i").drop("i"))
 
 
@@ -332,6 +332,21 @@ def _nan_null(expr: str) -> str:
     return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
 
 
+def quartile_sql(values: str, n: str, q: float) -> str:
+    """Linear-interpolation quartile from a sorted DuckDB list, as ``lo + (hi - lo) * d``."""
+    p = f"({q} * CAST({n} - 1 AS DOUBLE))"
+    lo = f"{values}[CAST(floor({p}) AS BIGINT) + 1]"
+    hi = f"{values}[CAST(ceil({p}) AS BIGINT) + 1]"
+    mixed = f"{lo} + ({hi} - {lo}) * ({p} - floor({p}))"
+    return (f"CASE WHEN {n} = 0 THEN NULL WHEN floor({p}) = ceil({p}) THEN {lo} "
+            f"ELSE {_nan_null(mixed)} END")
+
+
+def _repeatable_sql(expr: str) -> str:
+    """Ten significant digits, as the jobs report means, deviations and quartiles."""
+    return f"CASE WHEN isnan({expr}) THEN NULL ELSE CAST(printf('%.9e', {expr}) AS DOUBLE) END"
+
+
 def _complete_sql() -> str:
     parts = []
     for c, t in POINT_COLUMNS:
@@ -365,11 +380,12 @@ def _describe_sql(columns: list[tuple[str, str]], source: str) -> str:
     for i, (c, t) in enumerate(columns):
         v = _value_sql(c, t)
         parts.append(
-            f"SELECT '{c}' AS column_name, {i} AS column_position, CAST(count(v) AS BIGINT) AS count, "
-            f"{_nan_null('avg(v)')} AS mean, {_nan_null('stddev_samp(v)')} AS std, min(v) AS min, "
-            f"{_nan_null('quantile_cont(v, 0.25)')} AS q25, {_nan_null('quantile_cont(v, 0.5)')} AS q50, "
-            f"{_nan_null('quantile_cont(v, 0.75)')} AS q75, max(v) AS max "
-            f"FROM (SELECT {v} AS v FROM {source}) t")
+            f"SELECT '{c}' AS column_name, {i} AS column_position, CAST(n AS BIGINT) AS count, "
+            f"{_repeatable_sql('mean')} AS mean, {_repeatable_sql('std')} AS std, mn AS min, "
+            + ", ".join(f"{quartile_sql('l', 'n', q)} AS q{int(q * 100)}" for q in (0.25, 0.5, 0.75))
+            + ", mx AS max FROM (SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, "
+            "min(v) AS mn, max(v) AS mx, list_sort(list(v) FILTER (WHERE v IS NOT NULL)) AS l "
+            f"FROM (SELECT {v} AS v FROM {source}) t) a")
     return " UNION ALL ".join(parts)
 
 
@@ -463,7 +479,7 @@ PREVIEW_SQL_TEMPLATE = (
     f"FROM {_ORDERED_POINTS} WHERE row_index < 10")
 
 BRIEF_STATS_SQL_TEMPLATE = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, min(v) AS min, max(v) AS max, avg(v) AS mean FROM "
+    f"SELECT '{c}' AS column_name, min(v) AS min, max(v) AS max, {_repeatable_sql('avg(v)')} AS mean FROM "
     f"(SELECT {_value_sql(c, t)} AS v FROM {_ORDERED_POINTS} WHERE row_index < 10) t"
     for c, t in [("point_id", "bigint"), ("lat", "double"), ("lon", "double")])
 

@@ -18,6 +18,7 @@ from floodframe.functions.csvtext import (DECIMAL_PATTERN, INTEGER_PATTERN, MISS
                                           is_boolean_text, is_decimal_text, is_integer_text,
                                           is_missing, parse_boolean_number, parse_double)
 from floodframe.operators.describe import describe_long
+from floodframe.plans.points import quartile_sql
 from floodframe.session import new_output_dir
 from floodframe.sources import lines as L
 from floodframe.sources.csv_io import WRITE_OPTIONS
@@ -292,6 +293,10 @@ def _nan_null(e: str) -> str:
     return f"CASE WHEN isnan({e}) THEN NULL ELSE {e} END"
 
 
+def _repeatable(e: str) -> str:
+    return f"CASE WHEN isnan({e}) THEN NULL ELSE CAST(printf('%.9e', {e}) AS DOUBLE) END"
+
+
 SHEET_BASE_CTE = f"""
 heads AS (SELECT file_path, {_SQL_FIELDS.format(line='line')} AS names FROM sheet_lines WHERE line_no = 0),
 cat AS (SELECT file_path, CAST(unnest(range(len(names))) AS BIGINT) AS position,
@@ -408,15 +413,16 @@ UNION_SHEETS_SQL = (
       "lambda n: contains(lower(n), 'lat') OR contains(lower(n), 'lon')))")
 
 SHEET_PROFILE_SQL = (
-    f"WITH {SHEET_BASE_CTE} SELECT file_path, column_name, CAST(count(v) AS BIGINT) AS count, "
-    f"{_nan_null('avg(v)')} AS mean, {_nan_null('stddev_samp(v)')} AS std, min(v) AS min, "
-    f"{_nan_null('quantile_cont(v, 0.25)')} AS q25, {_nan_null('quantile_cont(v, 0.5)')} AS q50, "
-    f"{_nan_null('quantile_cont(v, 0.75)')} AS q75, max(v) AS max "
+    f"WITH {SHEET_BASE_CTE} SELECT file_path, column_name, CAST(n AS BIGINT) AS count, "
+    f"{_repeatable('mean')} AS mean, {_repeatable('std')} AS std, mn AS min, "
+    + ", ".join(f"{quartile_sql('l', 'n', q)} AS q{int(q * 100)}" for q in (0.25, 0.5, 0.75))
+    + ", mx AS max FROM (SELECT file_path, position, column_name, count(v) AS n, avg(v) AS mean, "
+    "stddev_samp(v) AS std, min(v) AS mn, max(v) AS mx, list_sort(list(v)) AS l "
     f"FROM (SELECT c.file_path, c.position, c.column_name, {_SQL_NUMBER.format(v='c.value')} AS v "
     "FROM cells c JOIN (SELECT file_path, position FROM cells WHERE NOT missing "
     f"GROUP BY file_path, position HAVING bool_and(regexp_full_match(value, '{_SQL_DECIMAL}'))) n "
     "ON n.file_path = c.file_path AND n.position = c.position WHERE NOT c.missing) t "
-    "GROUP BY file_path, position, column_name")
+    "GROUP BY file_path, position, column_name) a")
 
 _SQL_BOOLEAN = "CASE WHEN {v} IN ('True', 'TRUE', 'true') THEN 1.0 WHEN {v} IN ('False', 'FALSE', 'false') THEN 0.0 END"
 
