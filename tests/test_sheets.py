@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from floodframe.functions import names as N
@@ -67,3 +69,22 @@ def test_feature_plan_rules_agree(spark, header, expected, source):
     df = spark.createDataFrame([(header,)], "names array<string>")
     col_plan = df.select(N.feature_plan_expr(F.col("names")).alias("p")).first()["p"]
     assert [(p["out_name"], p["source_name"], p["source_position"]) for p in col_plan] == py_plan
+
+
+NAME_PARTS = ["lat", "LON", "x", "Y", "ndvi", "NDVI", "2024", "2019", "flood", "dem", "DEM",
+              "Density_River", "Density_Road", "lulc", "twi", "slope", "index", "a.1", " note", "_"]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(NAME_PARTS), min_size=1, max_size=3).map("".join),
+                min_size=1, max_size=9))
+def test_python_and_column_rules_agree(spark, header):
+    df = spark.createDataFrame([(header,)], "names array<string>")
+    row = df.select(
+        N.feature_plan_expr(F.col("names")).alias("plan"),
+        N.ndvi_pick_expr(F.col("names")).alias("pick"),
+        F.transform("names", N.role_expr).alias("roles")).first()
+    assert [(p["out_name"], p["source_name"], p["source_position"]) for p in row["plan"]] == \
+        N.feature_read_plan(header)
+    assert row["pick"] == N.pick_ndvi_column(header)
+    assert list(row["roles"]) == [N.column_role(h) for h in header]
