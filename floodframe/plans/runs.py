@@ -225,6 +225,7 @@ def run_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_table_for(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run table of the logs below ``tables_dir``."""
     return run_table(_manifest(spark, tables_dir), _lines(spark, tables_dir))
 
 
@@ -277,9 +278,10 @@ def fitness_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    manifest, lines = _manifest(spark, tables_dir), _lines(spark, tables_dir)
-    loaded = loaded_rows(manifest, lines)
-    w = F.broadcast(winners(manifest, lines).select(
+    """Loaded logs per model and algorithm in list order, with dates and the winner flagged."""
+    audit = load_audit(_manifest(spark, tables_dir), _lines(spark, tables_dir))
+    loaded = audit.filter(F.col("status") == "loaded")
+    w = F.broadcast(winners_from_audit(audit).select(
         "model", "algorithm", F.col("list_pos").alias("_win_pos")))
     return loaded.join(w, ["model", "algorithm"]).select(
         "list_pos", "file_path", "model", "algorithm", "modified_at",
