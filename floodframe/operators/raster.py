@@ -12,13 +12,16 @@ table ``(raster_id, grid_row, grid_col, value)``.  Looking a point up is:
   broadcast only under :data:`BROADCAST_CELL_LIMIT`; larger rasters use a shuffle
   join, where AQE splits partitions of densely sampled cells.  Points that cannot
   match (off the grid, unusable coordinates) get spread negative keys instead of
-  null ones, so they do not pile into a single shuffle partition.
+  null ones, so they do not pile into a single shuffle partition.  The spread is a
+  hash of the point's own columns: deterministic, so a retried task rebuilds the
+  same keys and filters above the lookup still reach the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, pixel_position,
                                          to_index, with_inverse)
@@ -135,25 +138,26 @@ def _cell_side(cells: DataFrame, grids: list[Grid]) -> DataFrame:
     return u
 
 
+def _spread_source(df: DataFrame, names: list[str] | None = None) -> list[Column]:
+    """Columns whose hash spreads unmatched points (maps cannot be hashed)."""
+    fields = [f for f in df.schema.fields if names is None or f.name in names]
+    return [F.col(f"`{f.name}`") for f in fields if not isinstance(f.dataType, T.MapType)]
+
+
 def _join_keys(inside: Column, grid_row: Column, grid_col: Column,
-               spread_no_match: bool = True) -> tuple[Column, Column]:
-    if spread_no_match:
-        spread = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(NO_MATCH_SPREAD))
-    else:
-        spread = F.lit(-1).cast("bigint")
+               spread_source: list[Column]) -> tuple[Column, Column]:
+    spread = (-1 - F.pmod(F.xxhash64(*spread_source), F.lit(NO_MATCH_SPREAD))) if spread_source \
+        else F.lit(-1).cast("bigint")
     return (F.when(F.coalesce(inside, F.lit(False)), grid_row).otherwise(spread),
             F.when(F.coalesce(inside, F.lit(False)), grid_col).otherwise(F.lit(-1).cast("bigint")))
 
 
 def lookup(points: DataFrame, cells: DataFrame, g: Grid, rounding: str = "trunc",
-           lat: str = "lat", lon: str = "lon", spread_no_match: bool = True) -> DataFrame:
-    """Points plus ``grid_row, grid_col, inside, cell_value, _valid``; one row per point.
-
-    ``spread_no_match=False`` keeps one fixed key for points that cannot match; streaming
-    plans need it, since they do not allow ``monotonically_increasing_id``.
-    """
+           lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Points plus ``grid_row, grid_col, inside, cell_value, _valid``; one row per point."""
+    spread = _spread_source(points)
     located = locate(points, g, rounding, lat, lon)
-    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread_no_match)
+    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread)
     keyed = located.withColumn("_jr", jr).withColumn("_jc", jc)
     side = _cell_side(cells, [g]).drop("_cr")
     return keyed.join(side, ["_jr", "_jc"], "left").drop("_jr", "_jc")
@@ -167,7 +171,8 @@ def lookup_all(points: DataFrame, cells: DataFrame, grids: list[Grid],
         *[F.col(f"`{c}`") for c in keep], "lat", "lon",
         F.explode(F.array(*[_grid_params(g) for g in grids])).alias("_g"))
     located = _locate_with(per_raster, "_g", "trunc", "lat", "lon")
-    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"))
+    spread = _spread_source(points, [*keep, "lat", "lon"])
+    jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread)
     keyed = located.select(
         *[F.col(f"`{c}`") for c in keep], F.col("_g.raster_id").alias("raster_id"),
         F.col("_g.nodata").alias("nodata"), "grid_row", "grid_col", "inside",

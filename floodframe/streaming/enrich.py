@@ -26,7 +26,7 @@ def enriched_point_stream(spark: SparkSession, source_dir: str, point_schema: T.
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
-    return enrich_points(stream, grids, cells, raster_id, rounding, fill, spread_no_match=False)
+    return enrich_points(stream, grids, cells, raster_id, rounding, fill)
 
 
 def start_point_enrichment(spark: SparkSession, source_dir: str, point_schema: T.StructType,

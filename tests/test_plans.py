@@ -42,3 +42,23 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+def test_complete_row_filter_reaches_the_point_scan(spark, small_dir):
+    from floodframe.operators.scaling import drop_incomplete_rows
+
+    enriched = drop_incomplete_rows(flagship.enriched_features(spark, small_dir))
+    plan = enriched._jdf.queryExecution().sparkPlan().toString()
+    scan = next(line for line in plan.splitlines()
+                if "FileScan parquet" in line and "feature_points" in line)
+    assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)" in scan, scan
+
+
+def test_lookup_keys_are_deterministic(spark, small_dir):
+    from floodframe.operators.raster import lookup, load_grid
+    from floodframe.sources.tables import read_table
+
+    pts = read_table(spark, small_dir, "feature_points")
+    grid = load_grid(read_table(spark, small_dir, "raster_grids"), raster.ANNUAL_RASTER)
+    looked = lookup(pts, read_table(spark, small_dir, "raster_cells"), grid)
+    assert looked._jdf.queryExecution().analyzed().deterministic()
