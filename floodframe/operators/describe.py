@@ -12,9 +12,14 @@ selection instead:
 3. one pass keeps only values inside ``[L_q, U_q]`` - a few per ten thousand - and
    sorts them per (group, quartile); the exact order statistics are read there.
 
-The sketch accuracy grows with the row count, so each bracket holds at most about
-two million values however large the table is.  A bracket that misses its target
-(never seen in practice) is widened and the passes repeat.
+The sketch accuracy is fixed, so partial sketches stay small and merging them
+never gathers a column's values.  A bracket then holds about 6 values in 10,000.
+When that is still more than :data:`MAX_BRACKET_VALUES` (tables of billions of rows),
+refinement rounds narrow it: a sketch of the bracket's values gives 129 edges, one
+grouped count gives the exact size, minimum and maximum of every bucket between
+them, and the buckets holding the target ranks become the new bracket, about a
+hundred times smaller.  A bracket that misses its target (never seen in practice)
+is widened and the passes repeat.
 
 When the caller can bound every group by :data:`EXACT_SORT_LIMIT` values (for a
 wide table, its row count bounds each column), one aggregate sorts each group's
@@ -29,18 +34,23 @@ expression, ``lo + (hi - lo) * d``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from floodframe.operators.scaling import as_double, numeric_columns
 from floodframe.session import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Values sorted in one task per (group, quartile) at most.
 MAX_BRACKET_VALUES = 2_000_000
+# Groups provably this small are sorted whole in one aggregate.
 EXACT_SORT_LIMIT = 1_000_000
-MIN_ACCURACY = 10_000
+# Fixed sketch accuracy: partial sketches stay small whatever the table size.
+SKETCH_ACCURACY = 10_000
+# Edges per refinement round; each round shrinks a bracket about this many times.
+GRID_STEPS = 128
+MAX_NARROWING_ROUNDS = 32
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 SIGNIFICANT_DIGITS = 10
 
@@ -55,10 +65,6 @@ def repeatable(c: Column) -> Column:
     return F.when(c.isNotNull() & ~F.isnan(c), text.try_cast("double"))
 
 
-def _accuracy_for(n_rows: int) -> int:
-    return int(max(MIN_ACCURACY, math.ceil(8 * n_rows / MAX_BRACKET_VALUES)))
-
-
 def _moments(v: Column) -> list[Column]:
     return [
         F.count(v).cast("bigint").alias("count"),
@@ -103,6 +109,64 @@ def _describe_sorted(base: DataFrame, keys: list[str]) -> DataFrame:
     return _finish(stats.select(*keys, "count", "mean", "std", "min", "max", *qcols), keys)
 
 
+def _bracket_columns(checked: DataFrame, keys: list[str]) -> DataFrame:
+    return checked.select(*keys, *[f"L{i}" for i in range(3)], *[f"U{i}" for i in range(3)])
+
+
+def _too_wide(i: int) -> Column:
+    """The bracket of quartile ``i`` holds too many values and more than one distinct one."""
+    return ((F.col(f"upto{i}") - F.col(f"below{i}") > MAX_BRACKET_VALUES)
+            & (F.col(f"L{i}") < F.col(f"U{i}")))
+
+
+def _narrow(base: DataFrame, checked: DataFrame, keys: list[str], acc: int) -> DataFrame:
+    """One refinement round for brackets that are too wide.
+
+    A sketch of the values inside each wide bracket gives :data:`GRID_STEPS` + 1
+    edges; one grouped count (partial per task, at most ``GRID_STEPS + 2`` buckets
+    per group and quartile) gives the exact size, minimum and maximum of every
+    bucket.  The buckets holding the two target ranks become the new bracket, with
+    exact counts below and up to it, so no verification pass is needed.
+    """
+    flags = checked.select(*keys, *[f"L{i}" for i in range(3)], *[f"U{i}" for i in range(3)],
+                           *[_too_wide(i).alias(f"wide{i}") for i in range(3)])
+    inb = base.join(flags, keys).select(*keys, F.explode(F.filter(F.array(*[
+        F.when(F.col(f"wide{i}") & (F.col("_v") >= F.col(f"L{i}")) & (F.col("_v") <= F.col(f"U{i}")),
+               F.struct(F.lit(i).alias("qi"), F.col("_v").alias("v")))
+        for i in range(3)]), lambda e: e.isNotNull())).alias("_s")).select(*keys, "_s.qi", "_s.v")
+    probs = [k / GRID_STEPS for k in range(GRID_STEPS + 1)]
+    edges = inb.groupBy(*keys, "qi").agg(F.percentile_approx("v", probs, acc).alias("edges"))
+    buckets = (inb.join(edges, [*keys, "qi"])
+               .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("v"))))
+               .groupBy(*keys, "qi", "b")
+               .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax")))
+    w = Window.partitionBy(*keys, "qi").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    cum = buckets.withColumn("after", F.sum("cnt").over(w)).withColumn(
+        "before", F.col("after") - F.col("cnt"))
+    targets = checked.select(*keys, F.explode(F.array(*[F.struct(
+        F.lit(i).alias("qi"), (F.col(f"lo{i}") - F.col(f"below{i}")).alias("tlo"),
+        (F.col(f"hi{i}") - F.col(f"below{i}")).alias("thi"), F.col(f"below{i}").alias("bel"))
+        for i in range(3)])).alias("_t")).select(*keys, "_t.*")
+    has_lo = (F.col("before") <= F.col("tlo")) & (F.col("tlo") < F.col("after"))
+    has_hi = (F.col("before") <= F.col("thi")) & (F.col("thi") < F.col("after"))
+    picked = cum.join(targets, [*keys, "qi"]).groupBy(*keys, "qi").agg(
+        F.max(F.when(has_lo, F.col("bmin"))).alias("nL"),
+        F.max(F.when(has_lo, F.col("bel") + F.col("before"))).alias("nbelow"),
+        F.max(F.when(has_hi, F.col("bmax"))).alias("nU"),
+        F.max(F.when(has_hi, F.col("bel") + F.col("after"))).alias("nupto"))
+    wide = picked.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("qi") == i, F.col(c))).alias(f"{c}{i}")
+        for i in range(3) for c in ("nL", "nU", "nbelow", "nupto")])
+    merged = checked.join(wide, keys, "left")
+    replaced = {}
+    for i in range(3):
+        for old, fresh in ((f"L{i}", f"nL{i}"), (f"U{i}", f"nU{i}"),
+                           (f"below{i}", f"nbelow{i}"), (f"upto{i}", f"nupto{i}")):
+            replaced[old] = F.coalesce(F.col(fresh), F.col(old))
+    return checkpointed(merged.select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in checked.columns]))
+
+
 def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
                   exact: bool = True, accuracy: int | None = None,
                   max_group_rows: int | None = None) -> DataFrame:
@@ -116,7 +180,7 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
     base = long_df.select(*keys, F.when(~F.isnan(v), v).alias("_v")).filter(F.col("_v").isNotNull())
     if exact and max_group_rows is not None and max_group_rows <= EXACT_SORT_LIMIT:
         return _describe_sorted(base, keys)
-    acc = accuracy or _accuracy_for((max_group_rows or long_df.count()) if exact else 0)
+    acc = accuracy or SKETCH_ACCURACY
 
     if not exact:
         stats = base.groupBy(*keys).agg(
@@ -144,7 +208,7 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
             *[(F.col("min") if margin >= 1 else F.col("_b")[2 * i]).alias(f"L{i}") for i in range(3)],
             *[(F.col("max") if margin >= 1 else F.col("_b")[2 * i + 1]).alias(f"U{i}") for i in range(3)],
         )
-        joined = base.join(tgt.select(*keys, *[f"L{i}" for i in range(3)], *[f"U{i}" for i in range(3)]), keys)
+        joined = base.join(_bracket_columns(tgt, keys), keys)
         below = checkpointed(joined.groupBy(*keys).agg(
             *[F.count_if(F.col("_v") < F.col(f"L{i}")).alias(f"below{i}") for i in range(3)],
             *[F.count_if(F.col("_v") <= F.col(f"U{i}")).alias(f"upto{i}") for i in range(3)]))
@@ -156,9 +220,22 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
             break
         margin = min(1.0, margin * 8)
 
+    # Very large groups: narrow each bracket until it can be sorted in one task.
+    rounds = 0
+    while checked.filter(_too_wide(0) | _too_wide(1) | _too_wide(2)).limit(1).count() > 0:
+        if rounds == MAX_NARROWING_ROUNDS:
+            raise RuntimeError("quartile brackets did not narrow; the sketch accuracy is too low")
+        checked = _narrow(base, checked, keys, acc)
+        rounds += 1
+    if rounds:
+        joined = base.join(_bracket_columns(checked, keys), keys)
+
+    # Values inside each bracket, sorted per (group, quartile).  A bracket of one
+    # distinct value needs no values: both order statistics are that value.
     inside = F.filter(
         F.array(*[
-            F.when((F.col("_v") >= F.col(f"L{i}")) & (F.col("_v") <= F.col(f"U{i}")),
+            F.when((F.col(f"L{i}") < F.col(f"U{i}")) & (F.col("_v") >= F.col(f"L{i}"))
+                   & (F.col("_v") <= F.col(f"U{i}")),
                    F.struct(F.lit(i).alias("qi"), F.col("_v").alias("v")))
             for i in range(3)]),
         lambda s: s.isNotNull())
@@ -167,10 +244,12 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
     wide = windows.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("w"))).alias(f"w{i}") for i in range(3)])
     out = checked.join(wide, keys, "left")
-    qcols = [
-        _quartile(F.col(f"w{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"pos{i}"),
-                  F.col(f"below{i}")).alias(f"q{int(q * 100)}")
-        for i, q in enumerate(QUARTILES)]
+    qcols = []
+    for i, q in enumerate(QUARTILES):
+        lo, hi, pos, single = F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"pos{i}"), F.col(f"L{i}")
+        one_value = F.when(lo == hi, single).otherwise(single + (single - single) * (pos - lo))
+        qcols.append(F.when(F.col(f"L{i}") == F.col(f"U{i}"), one_value).otherwise(
+            _quartile(F.col(f"w{i}"), lo, hi, pos, F.col(f"below{i}"))).alias(f"q{int(q * 100)}"))
     stats = out.select(*keys, "count", "mean", "std", "min", "max", *qcols)
     return _finish(stats, keys)
 

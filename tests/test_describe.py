@@ -63,3 +63,26 @@ def test_approximate_quartiles_are_values_within_one_percent_of_rank(spark, smal
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
             target = q * (n - 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, q, got)
+
+
+def test_narrowing_rounds_give_the_sorted_answer(spark, monkeypatch):
+    # Made-up values: a long run of one value (a tie bigger than any bracket),
+    # negative and positive spreads, and an infinite value.
+    groups = {
+        "tied": [7.0] * 3000 + [1.0, 2.0, 3.0] * 10,
+        "spread": [((i * 104729) % 9973) / 3.0 - 1000.0 for i in range(6000)],
+        "inf": [float("inf")] * 2000 + [0.5] * 10,
+    }
+    df = _long(spark, groups)
+    sorted_way = {r["g"]: r for r in D.describe_long(df, ["g"], max_group_rows=100_000).collect()}
+    monkeypatch.setattr(D, "MAX_BRACKET_VALUES", 20)
+    monkeypatch.setattr(D, "GRID_STEPS", 4)
+    calls = []
+    narrow = D._narrow
+    monkeypatch.setattr(D, "_narrow", lambda *a: calls.append(1) or narrow(*a))
+    narrowed = {r["g"]: r for r in D.describe_long(df, ["g"], accuracy=50).collect()}
+    assert len(calls) >= 2
+    for g in groups:
+        for c in D.STAT_COLUMNS:
+            a, b = sorted_way[g][c], narrowed[g][c]
+            assert (a is None and b is None) or a == b, (g, c, a, b)
