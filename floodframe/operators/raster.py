@@ -138,10 +138,20 @@ def _cell_side(cells: DataFrame, grids: list[Grid]) -> DataFrame:
     return u
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def _spread_source(df: DataFrame, names: list[str] | None = None) -> list[Column]:
-    """Columns whose hash spreads unmatched points (maps cannot be hashed)."""
+    """Columns whose hash spreads unmatched points.
+
+    Fixed-width columns (ids, coordinates, measurements) are cheap to hash and tell
+    points apart; long text is left out unless nothing else is there.  Maps cannot
+    be hashed.
+    """
     fields = [f for f in df.schema.fields if names is None or f.name in names]
-    return [F.col(f"`{f.name}`") for f in fields if not isinstance(f.dataType, T.MapType)]
+    fixed = [f for f in fields if isinstance(f.dataType, _FIXED_WIDTH)]
+    chosen = fixed or [f for f in fields if not isinstance(f.dataType, T.MapType)]
+    return [F.col(f"`{f.name}`") for f in chosen]
 
 
 def _join_keys(inside: Column, grid_row: Column, grid_col: Column,
