@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m floodframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder of <table>.parquet inputs")
-    parser.add_argument("output", nargs="?", help="where to write the result")
+    parser.add_argument("output", nargs="?", help="a new folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--local", type=int, default=0, help="run a local session with N cores")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
 
         write_csv(result, args.output)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     return 0
 
 

@@ -242,10 +242,14 @@ def brief_stats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 # ------------------------------------------------------------------ sinks
 
 def csv_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite a folder with the point table as CSV and read it back in the input schema."""
+    """Write the point table as CSV into a new folder and read it back in the input schema.
+
+    The folder is the whole output: it holds exactly this write.  An existing folder
+    is never removed; naming one is an error.
+    """
     df = points(spark, tables_dir)
     path = output_dir or new_output_dir(spark, "csv_sink")
-    csv_io.write_csv(df, path, mode="overwrite")
+    csv_io.write_csv(df, path)
     return csv_io.read_csv(spark, path, df.schema)
 
 
@@ -253,9 +257,10 @@ def csv_append_sink(spark: SparkSession, tables_dir: str, batch_rows: int = 1_00
                     output_dir: str | None = None) -> DataFrame:
     """Write the point table in batches of ``batch_rows`` in storage order.
 
-    The first batch replaces earlier output; the remaining batches - including the
-    last, partial one - are appended in one parallel write.  Reading the folder back
-    gives every row exactly once.
+    The first batch starts the output folder, which must be new (an existing folder
+    is never removed); the remaining batches - including the last, partial one - are
+    appended in one parallel write.  Reading the folder back gives every row
+    exactly once.
     """
     from floodframe.sources.tables import with_storage_index
 
@@ -263,7 +268,7 @@ def csv_append_sink(spark: SparkSession, tables_dir: str, batch_rows: int = 1_00
     source = table_path(tables_dir, POINTS)
     # The first batch reads only the files that hold its rows.
     first = head_in_storage_order(spark, source, batch_rows, "_row_index")
-    csv_io.write_csv(first.drop("_row_index"), path, mode="overwrite")
+    csv_io.write_csv(first.drop("_row_index"), path)
     rest = with_storage_index(spark, source, "_row_index").filter(F.col("_row_index") >= F.lit(batch_rows))
     csv_io.write_csv(rest.drop("_row_index"), path, mode="append")
     return csv_io.read_csv(spark, path, points(spark, tables_dir).schema)
@@ -296,7 +301,7 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str,
     flagged = df.withColumn("reason", _reason(F.col("lat"), F.col("lon"))).filter(
         F.col("reason").isNotNull())
     path = output_dir or new_output_dir(spark, "invalid_coordinates")
-    flagged.write.mode("overwrite").parquet(path)
+    flagged.write.parquet(path)
     return spark.read.parquet(path)
 
 

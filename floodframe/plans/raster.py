@@ -170,7 +170,7 @@ def raster_cell_conflicts(spark: SparkSession, tables_dir: str,
                             (F.col("n_values") > 1).alias("conflict"), outside.alias("outside")
                             ).filter((F.col("n_rows") > 1) | F.col("outside"))
     path = output_dir or new_output_dir(spark, "raster_cell_conflicts")
-    flagged.write.mode("overwrite").parquet(path)
+    flagged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -33,3 +33,15 @@ def test_small_batches_keep_every_row(spark, odd_dir, tmp_path):
     src = P.points(spark, odd_dir)
     assert back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_sinks_never_remove_an_existing_folder(spark, odd_dir, tmp_path):
+    target = tmp_path / "taken"
+    target.mkdir()
+    keep = target / "keep.txt"
+    keep.write_text("earlier output")
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        P.csv_sink(spark, odd_dir, output_dir=str(target))
+    assert keep.read_text() == "earlier output"
