@@ -25,11 +25,11 @@ from floodframe.sources import csv_io
 from floodframe.sources.tables import read_table
 
 
-def enriched_features(spark: SparkSession, tables_dir: str,
-                      raster_id: str = ANNUAL_RASTER) -> DataFrame:
+def enriched_features(spark: SparkSession, tables_dir: str, raster_id: str = ANNUAL_RASTER,
+                      grid: R.Grid | None = None) -> DataFrame:
     """Model columns of every point row plus ``rainfall`` (not yet filtered or scaled)."""
     pts = read_table(spark, tables_dir, "feature_points")
-    grids = read_table(spark, tables_dir, "raster_grids")
+    grids = grid or read_table(spark, tables_dir, "raster_grids")
     cells = read_table(spark, tables_dir, "raster_cells")
     features = extracted_columns(pts)
     return enrich_points(features, grids, cells, raster_id).drop("grid_row", "grid_col", "inside")
@@ -39,7 +39,7 @@ def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = A
                         output_dir: str | None = None) -> DataFrame:
     """The scaled feature table (all columns double), written as CSV and read back."""
     grid = R.load_grid(read_table(spark, tables_dir, "raster_grids"), raster_id)
-    complete = S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id))
+    complete = S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id, grid))
     if grid.n_cells > R.BROADCAST_CELL_LIMIT:
         complete = materialized(complete, "flood_features")
     scaled = S.minmax_scale(complete)

@@ -28,7 +28,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "raster_cells"))
 
 
-def enrich_points(points: DataFrame, grids: DataFrame, cells: DataFrame, raster_id: str,
+def enrich_points(points: DataFrame, grids: DataFrame | R.Grid, cells: DataFrame, raster_id: str,
                   rounding: str = "trunc", fill: float = 0.0,
                   column: str = RAINFALL) -> DataFrame:
     """Points with ``grid_row, grid_col, inside`` and the raster value in ``column``.
@@ -36,8 +36,9 @@ def enrich_points(points: DataFrame, grids: DataFrame, cells: DataFrame, raster_
     Inside the grid the value is the stored cell value (null for an absent, null or
     NaN cell; the no-data value is kept); outside it is ``fill``; for a null, NaN or
     infinite coordinate it is null.  A zero-determinant transform is an error.
+    ``grids`` is the grid table, or the raster's grid when the caller has loaded it.
     """
-    g = R.load_grid(grids, raster_id)
+    g = grids if isinstance(grids, R.Grid) else R.load_grid(grids, raster_id)
     looked = R.lookup(points, cells, g, rounding)
     return looked.withColumn(
         column, R.filled_value(F.col("_valid"), F.col("inside"), F.col("cell_value"), fill)
