@@ -151,11 +151,16 @@ def extents(runs: DataFrame) -> DataFrame:
                     "y_min", "y_max")
 
 
+def comparisons(runs: DataFrame) -> DataFrame:
+    """Comparison chart data of every model with runs: ``model`` plus the columns of
+    :func:`comparison_for_model`."""
+    ext = extents(runs).select("model", "metric", "x_lo", "x_hi")
+    return long_series(runs).join(ext, ["model", "metric"]).select(
+        "model", "metric", "algorithm", "iteration", "value", "x_lo", "x_hi")
+
+
 def comparison_for_model(runs: DataFrame, model: str) -> DataFrame:
-    mine = runs.filter(F.col("model") == model)
-    ext = extents(mine).select("metric", "x_lo", "x_hi")
-    return long_series(mine).join(ext, "metric").select(
-        "metric", "algorithm", "iteration", "value", "x_lo", "x_hi")
+    return comparisons(runs.filter(F.col("model") == model)).drop("model")
 
 
 def overview(runs: DataFrame) -> DataFrame:
@@ -290,7 +295,12 @@ def run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load once, then write the audit, per-model comparisons, overview, fitness
-    comparison and summary below ``output_dir``; returns the run table."""
+    comparison and summary below ``output_dir``; returns the run table.
+
+    The comparisons are one write partitioned by model, so every model with runs
+    gets its own table (``model_comparison/model=<model>``) and models without
+    runs get none.
+    """
     manifest, lines = _manifest(spark, tables_dir), _lines(spark, tables_dir)
     out = output_dir or new_output_dir(spark, "run_report")
     audit = checkpointed(load_audit(manifest, lines))
@@ -298,10 +308,7 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
                                   F.concat_ws(";", "missing").alias("missing"), "n_records"),
                      f"{out}/load_audit")
     runs = checkpointed(run_table(manifest, lines, audit))
-    models_with_runs = [r["model"] for r in runs.select("model").distinct().collect()]
-    for model in MODELS:
-        if model in models_with_runs:
-            csv_io.write_csv(comparison_for_model(runs, model), f"{out}/model_comparison_{model}")
+    csv_io.write_csv(comparisons(runs), f"{out}/model_comparison", partition_by=["model"])
     csv_io.write_csv(overview(runs), f"{out}/metrics_overview")
     csv_io.write_csv(fitness_side_by_side(runs), f"{out}/fitness_comparison")
     csv_io.write_csv(summary(runs).orderBy("report_order"), f"{out}/fitness_summary")

@@ -93,3 +93,29 @@ def test_later_listed_file_wins_with_reordered_header(spark):
     assert w[("RF", "PSO")] == "/r/pso_rf_d.csv"
     run = R.run_table(m, lg).filter("model = 'RF' AND algorithm = 'PSO'").collect()
     assert [(r["r2"], r["mae"], r["rmse"], r["fitness"]) for r in run] == [(0.4, 3.0, 2.0, 0.9)]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_writes_one_comparison_table_per_model_with_runs(spark, request, tmp_path, which):
+    import os
+
+    from floodframe.functions.runlabels import MODELS
+    from floodframe.sources import csv_io
+    from tests.compare import canonical_rows
+
+    tables = request.getfixturevalue(which)
+    out = str(tmp_path / "report")
+    runs = R.run_report(spark, tables, out)
+    with_runs = {r["model"] for r in runs.select("model").distinct().collect()}
+    folders = {d.split("=", 1)[1] for d in os.listdir(os.path.join(out, "model_comparison"))
+               if d.startswith("model=")}
+    assert folders == with_runs
+    for model in MODELS:
+        expected = R.comparison_for_model(runs, model)
+        if model not in with_runs:
+            assert expected.count() == 0
+            continue
+        written = csv_io.read_csv(spark, os.path.join(out, "model_comparison", f"model={model}"),
+                                  expected.schema)
+        assert canonical_rows([tuple(r) for r in written.collect()]) == \
+            canonical_rows([tuple(r) for r in expected.collect()])
