@@ -87,6 +87,27 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
         assert (x is None and r["x"] is None) or (math.isnan(x) and math.isnan(r["x"])) or x == r["x"]
 
 
+def test_csv_text_with_line_breaks_round_trips_and_numbers_split(spark, tmp_path):
+    # Made-up notes with line breaks inside quoted fields.
+    rows = [(1, "line one\nline two", 0.5), (2, "a\r\nb", 1.5), (3, "plain", 2.5)]
+    df = spark.createDataFrame(rows, "k bigint, t string, x double")
+    path = str(tmp_path / "text")
+    csv_io.write_csv(df.coalesce(1), path)
+    back = sorted(tuple(r) for r in csv_io.read_csv(spark, path, df.schema).collect())
+    assert back == rows
+    numbers = spark.range(5000).selectExpr("id AS k", "id / 7 AS x").coalesce(1)
+    num_path = str(tmp_path / "numbers")
+    csv_io.write_csv(numbers, num_path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        splits = csv_io.read_csv(spark, num_path, numbers.schema).rdd.getNumPartitions()
+        whole = csv_io.read_csv(spark, path, df.schema).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 1 and whole == 1
+
+
 def test_extraction_plan_has_no_shuffle_and_prunes_columns(spark, small_dir):
     df = P.extracted_columns(P.points(spark, small_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
