@@ -8,9 +8,11 @@ a table-wide ``row_index``.  Only file names and counts reach the driver.
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodframe.session import table_path
 
@@ -36,6 +38,14 @@ def _sorted_files(df: DataFrame) -> list[str]:
     return sorted(df.inputFiles(), key=lambda p: (posixpath.basename(p), p))
 
 
+def _readable(uri: str) -> str:
+    """A listed file URI (escaped, as ``inputFiles`` gives it) as a path the reader opens."""
+    parts = urlsplit(uri)
+    if not parts.scheme:
+        return unquote(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 def with_storage_index(spark: SparkSession, path: str, out_col: str = "row_index") -> DataFrame:
     """All rows of a Parquet table plus their 0-based index in storage order."""
     df = spark.read.parquet(path)
@@ -61,23 +71,54 @@ def with_storage_index(spark: SparkSession, path: str, out_col: str = "row_index
     )
 
 
+def _row_counts(spark: SparkSession, schema, files: list[str]) -> dict[str, int]:
+    """Rows per file for a few files, from one grouped count."""
+    located = _with_file_position(spark.read.schema(schema).parquet(*[_readable(f) for f in files]))
+    return {r["_file_path"]: r["n"] for r in
+            located.groupBy("_file_path").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def _leading_files(spark: SparkSession, df: DataFrame, files: list[str],
+                   n: int) -> list[tuple[str, int]]:
+    """The first files (in storage order) that together hold ``n`` rows, with offsets.
+
+    Files are counted in batches of 1, 2, 4, ... files, one job per batch, so the
+    scan stops soon after the files that are needed and the number of jobs grows
+    with the logarithm of their number.
+    """
+    if len(files) == 1:
+        return [(files[0], 0)] if n > 0 else []
+    wanted: list[tuple[str, int]] = []
+    running, start, batch = 0, 0, 1
+    while running < n and start < len(files):
+        chunk = files[start:start + batch]
+        counts = _row_counts(spark, df.schema, chunk)
+        for f in chunk:
+            if running >= n:
+                break
+            wanted.append((f, running))
+            running += _count_for(counts, f)
+        start, batch = start + len(chunk), batch * 2
+    return wanted
+
+
+def _count_for(counts: dict[str, int], listed: str) -> int:
+    """Count of a listed file; metadata paths may differ from listed ones in their scheme."""
+    if listed in counts:
+        return counts[listed]
+    tail = listed.split(":", 1)[-1].lstrip("/")
+    return next((c for p, c in counts.items() if p.split(":", 1)[-1].lstrip("/") == tail), 0)
+
+
 def head_in_storage_order(spark: SparkSession, path: str, n: int,
                           out_col: str = "row_index") -> DataFrame:
     """The first ``n`` rows in storage order, reading only the files that hold them."""
     df = spark.read.parquet(path)
     files = _sorted_files(df)
-    wanted: list[tuple[str, int]] = []
-    running = 0
-    for f in files:
-        if running >= n:
-            break
-        wanted.append((f, running))
-        if len(files) == 1:
-            break
-        running += spark.read.parquet(f).count()
+    wanted = _leading_files(spark, df, files, n)
     parts = []
     for f, offset in wanted:
-        part = _with_file_position(spark.read.schema(df.schema).parquet(f))
+        part = _with_file_position(spark.read.schema(df.schema).parquet(_readable(f)))
         # Exactly n - offset rows pass the filter; the limit lets a collect stop after the
         # first split instead of reading the rest of a large file.
         parts.append(
@@ -85,7 +126,8 @@ def head_in_storage_order(spark: SparkSession, path: str, n: int,
             .withColumn(out_col, F.col("_row_in_file") + F.lit(offset))
             .drop("_file_path", "_file_name", "_row_in_file"))
     if not parts:
-        return spark.createDataFrame([], df.schema.add(out_col, "bigint"))
+        empty = T.StructType([*df.schema.fields, T.StructField(out_col, T.LongType())])
+        return spark.createDataFrame([], empty)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -64,6 +64,18 @@ def test_storage_order_across_files(spark, tmp_path):
     assert any(f.endswith(".parquet") for f in files)
 
 
+@pytest.mark.parametrize("n", [0, 1, 199, 200, 201, 1000, 5000])
+def test_head_over_many_files_in_a_path_with_a_space(spark, tmp_path, n):
+    # 25 files of 40 rows each (one empty file too), so the head spans several counting batches.
+    path = str(tmp_path / "with space" / "t")
+    spark.range(0, 1000).withColumnRenamed("id", "v").repartition(25).sortWithinPartitions("v") \
+        .write.parquet(path)
+    spark.range(0).withColumnRenamed("id", "v").coalesce(1).write.mode("append").parquet(path)
+    idx = sorted(with_storage_index(spark, path).collect(), key=lambda r: r["row_index"])
+    head = head_in_storage_order(spark, path, n).orderBy("row_index").collect()
+    assert [(r["row_index"], r["v"]) for r in head] == [(r["row_index"], r["v"]) for r in idx[:n]]
+
+
 @pytest.mark.parametrize("block_size", [1, 3, 64, 1 << 16])
 def test_numbering_does_not_depend_on_blocks(spark, block_size):
     rows = [(f"f{g}", ln) for g in range(4) for ln in range(0, 200 * (g + 1), g + 1)]
