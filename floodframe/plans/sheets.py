@@ -189,25 +189,41 @@ def extract_features_csv(spark: SparkSession, tables_dir: str,
         F.col("p.out_name").alias("out_name"),
         F.try_element_at(F.col("fields"), (F.col("p.source_position") + 1).cast("int")).alias("value"))
     out = output_dir or new_output_dir(spark, "extract_features_csv")
-    write_extracted_sheets(rec, out)
+    write_extracted_sheets(rec, out, lines)
     return long_df
 
 
-def write_extracted_sheets(rec: DataFrame, output_dir: str) -> None:
+def write_extracted_sheets(rec: DataFrame, output_dir: str, lines: DataFrame | None = None) -> None:
     """Write each sheet's kept columns as CSV (header in every part) under ``sheet=<path>``.
 
-    Sheets with the same kept header share one write; the loop runs once per
-    distinct header, not per sheet or record.
+    Each distinct kept header needs its own write, since a CSV write has one header.
+    The distinct plans come from the header lines (one row per sheet), and the kept
+    fields of all records are written once as a Parquet table partitioned by plan
+    number below the work folder.  Each CSV write then reads only its own partition,
+    so the records are scanned and parsed once, however many headers there are.
+    ``lines`` (the sheets' line table) lets the plans be found from headers alone.
     """
-    keyed = rec.withColumn("_plan_key", F.to_json("plan"))
-    for row in keyed.select("_plan_key", "plan").distinct().collect():
-        plan = row["plan"]
-        if not plan:
-            continue
-        cols = [F.try_element_at(F.col("fields"), F.lit(int(p["source_position"]) + 1))
-                .alias(p["out_name"]) for p in plan]
-        subset = keyed.filter(F.col("_plan_key") == F.lit(row["_plan_key"]))
-        subset.select(F.col("file_path").alias("sheet"), *cols).write.mode("append") \
+    spark = rec.sparkSession
+    heads = L.headers(lines).select(N.feature_plan_expr(F.col("names")).alias("plan")) \
+        if lines is not None else rec.select("plan")
+    found = heads.select(F.to_json("plan").alias("_plan_key"), "plan").distinct().collect()
+    plans = [(r["_plan_key"], r["plan"]) for r in sorted(found, key=lambda r: r["_plan_key"])
+             if r["plan"]]
+    if not plans:
+        return
+    # The plan list is already on the driver, which bounds the broadcast table.
+    ids = F.broadcast(spark.createDataFrame(
+        [(key, i) for i, (key, _) in enumerate(plans)], "_plan_key string, _plan_id int"))
+    kept = rec.withColumn("_plan_key", F.to_json("plan")).join(ids, "_plan_key").select(
+        "_plan_id", F.col("file_path").alias("sheet"),
+        F.transform("plan", lambda p: F.try_element_at(
+            F.col("fields"), (p["source_position"] + 1).cast("int"))).alias("_values"))
+    stage = new_output_dir(spark, "tables/kept_fields")
+    kept.write.partitionBy("_plan_id").parquet(stage)
+    for i, (_, plan) in enumerate(plans):
+        part = spark.read.parquet(stage).filter(F.col("_plan_id") == F.lit(i))
+        cols = [F.col("_values")[j].alias(p["out_name"]) for j, p in enumerate(plan)]
+        part.select("sheet", *cols).write.mode("append") \
             .partitionBy("sheet").options(**WRITE_OPTIONS).csv(output_dir)
 
 

@@ -88,3 +88,30 @@ def test_python_and_column_rules_agree(spark, header):
         N.feature_read_plan(header)
     assert row["pick"] == N.pick_ndvi_column(header)
     assert list(row["roles"]) == [N.column_role(h) for h in header]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_each_sheet_is_written_with_its_own_kept_header(spark, request, tmp_path, which):
+    import os
+    from collections import Counter
+    from urllib.parse import unquote
+
+    from floodframe.sources import csv_io
+
+    tables = request.getfixturevalue(which)
+    out = str(tmp_path / "kept")
+    expected: dict = {}
+    for r in S.extract_features_csv(spark, tables, out).collect():
+        expected.setdefault(r["file_path"], {}).setdefault(r["record_no"], {})[r["out_position"]] = (
+            r["out_name"], r["value"])
+    written = {}
+    for folder in os.listdir(out):
+        if folder.startswith("sheet="):
+            df = spark.read.options(**csv_io.READ_OPTIONS).csv(os.path.join(out, folder))
+            written[unquote(folder[len("sheet="):])] = (df.columns, Counter(tuple(r) for r in df.collect()))
+    assert set(written) == set(expected)
+    for sheet, records in expected.items():
+        first = records[min(records)]
+        names = [first[p][0] for p in sorted(first)]
+        rows = Counter(tuple(rec[p][1] for p in sorted(rec)) for rec in records.values())
+        assert written[sheet] == (names, rows), sheet
