@@ -130,7 +130,19 @@ def unique_cells(cells: DataFrame, grids: list[Grid]) -> DataFrame:
 
 
 def _cell_side(cells: DataFrame, grids: list[Grid]) -> DataFrame:
-    u = unique_cells(cells, grids).select(
+    """The join side: one row per stored in-grid cell.
+
+    A cell table that already carries ``cell_value`` (the output of :func:`unique_cells`,
+    for instance written once for a long-running stream) is used as it is.
+    """
+    if "cell_value" in cells.columns:
+        cond = F.lit(False)
+        for g in grids:
+            cond = cond | _bounds(g)
+        done = cells.filter(cond)
+    else:
+        done = unique_cells(cells, grids)
+    u = done.select(
         F.col("raster_id").alias("_cr"), F.col("grid_row").alias("_jr"),
         F.col("grid_col").alias("_jc"), "cell_value")
     if sum(g.n_cells for g in grids) <= BROADCAST_CELL_LIMIT:

@@ -2,7 +2,9 @@
 
 New Parquet files of points landing in a folder are located on the raster and
 joined to its deduplicated cells (a stream-static left join: the cell side is a
-static table, so no state is kept).  Each micro-batch is written as Parquet; the
+static table, so no state is kept).  The cells are deduplicated once, before the
+stream starts, into a table in the shared work folder, so micro-batches do not
+repeat that aggregation.  Each micro-batch is written as Parquet; the
 checkpoint folder records which files were processed, so a restarted query
 neither loses nor repeats files.
 """
@@ -13,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from floodframe.operators import raster as R
 from floodframe.plans.raster import ANNUAL_RASTER, enrich_points
-from floodframe.session import new_output_dir
+from floodframe.session import materialized, new_output_dir
 
 
 def enriched_point_stream(spark: SparkSession, source_dir: str, point_schema: T.StructType,
@@ -26,7 +29,9 @@ def enriched_point_stream(spark: SparkSession, source_dir: str, point_schema: T.
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
-    return enrich_points(stream, grids, cells, raster_id, rounding, fill)
+    grid = R.load_grid(grids, raster_id)
+    unique = materialized(R.unique_cells(cells, [grid]), "stream_cells")
+    return enrich_points(stream, grid, unique, raster_id, rounding, fill)
 
 
 def start_point_enrichment(spark: SparkSession, source_dir: str, point_schema: T.StructType,
