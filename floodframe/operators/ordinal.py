@@ -6,8 +6,10 @@ integral ordering key is cut into fixed-width blocks (``o div block_size``):
 
 1. a small table counts rows per ``(group, block)`` (partial aggregation, so a hot
    group costs nothing extra);
-2. a running sum over that table gives each block the number of rows of its group
-   in earlier blocks (one row per block, so even a huge group is a short series);
+2. running sums give each block the number of rows of its group in earlier blocks.
+   They are taken in two levels - over spans of :data:`DEFAULT_SPAN` blocks, then
+   over the blocks inside a span - so no window holds more than a few thousand rows,
+   even for a group of hundreds of billions of rows;
 3. ``row_number`` inside ``(group, block)`` - at most ``block_size`` rows per window
    partition - plus the block offset is the rank.
 
@@ -20,20 +22,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 16
+DEFAULT_SPAN = 1 << 12
 
 
 def number_within_groups(df: DataFrame, group_col: str, order_col: str, out_col: str,
-                         block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                         block_size: int = DEFAULT_BLOCK_SIZE,
+                         span: int = DEFAULT_SPAN) -> DataFrame:
     """Add ``out_col``: the 0-based rank of each row within ``group_col`` by ``order_col``.
 
     ``order_col`` must be integral and ``(group_col, order_col)`` unique.
     """
     blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
-    counts = blocked.groupBy(group_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group_col).orderBy("_blk").rowsBetween(
+    counts = blocked.groupBy(group_col, "_blk").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_span", F.floor(F.col("_blk") / F.lit(span)).cast("bigint"))
+    span_counts = counts.groupBy(group_col, "_span").agg(F.sum("_n").alias("_sn"))
+    earlier_spans = Window.partitionBy(group_col).orderBy("_span").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        group_col, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    span_offsets = span_counts.select(
+        group_col, "_span", F.coalesce(F.sum("_sn").over(earlier_spans), F.lit(0)).alias("_sb"))
+    earlier_blocks = Window.partitionBy(group_col, "_span").orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.join(span_offsets, [group_col, "_span"]).select(
+        group_col, "_blk",
+        (F.col("_sb") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))).alias("_before"))
     inside = Window.partitionBy(group_col, "_blk").orderBy(order_col)
     return (
         blocked.withColumn("_in_blk", F.row_number().over(inside) - 1)

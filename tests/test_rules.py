@@ -76,11 +76,11 @@ def test_head_over_many_files_in_a_path_with_a_space(spark, tmp_path, n):
     assert [(r["row_index"], r["v"]) for r in head] == [(r["row_index"], r["v"]) for r in idx[:n]]
 
 
-@pytest.mark.parametrize("block_size", [1, 3, 64, 1 << 16])
-def test_numbering_does_not_depend_on_blocks(spark, block_size):
+@pytest.mark.parametrize("block_size,span", [(1, 1), (1, 7), (3, 2), (64, 4096), (1 << 16, 4096)])
+def test_numbering_does_not_depend_on_blocks(spark, block_size, span):
     rows = [(f"f{g}", ln) for g in range(4) for ln in range(0, 200 * (g + 1), g + 1)]
     df = spark.createDataFrame(rows, "g string, ln bigint").repartition(7)
-    got = number_within_groups(df, "g", "ln", "k", block_size=block_size)
+    got = number_within_groups(df, "g", "ln", "k", block_size=block_size, span=span)
     want = df.withColumn("k2", F.row_number().over(Window.partitionBy("g").orderBy("ln")) - 1)
     j = got.join(want, ["g", "ln"])
     assert j.count() == len(rows) and j.filter("k != k2").count() == 0
