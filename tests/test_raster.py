@@ -133,3 +133,21 @@ def test_flagship_above_the_broadcast_bound(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(R, "BROADCAST_CELL_LIMIT", 10)
     assert_same(flagship.flood_feature_table(spark, odd_dir), duck_connection(odd_dir),
                 flagship.FLOOD_FEATURE_SQL)
+
+
+def test_unmatched_spread_hashes_fixed_width_columns_only(spark, small_dir):
+    import re
+
+    from floodframe.operators import raster as R
+    from floodframe.sources.tables import read_table
+
+    # Made-up points: one inside the grid's corner and one with no coordinates.
+    pts = spark.createDataFrame(
+        [(1, 0.0, 0.0, "a long free-text note"), (2, None, None, "x" * 5000)],
+        "point_id bigint, lat double, lon double, note string")
+    grid = R.load_grid(read_table(spark, small_dir, "raster_grids"), "rain_annual_2024")
+    looked = R.lookup(pts, read_table(spark, small_dir, "raster_cells"), grid)
+    plan = looked._jdf.queryExecution().analyzed().toString()
+    hashed = re.search(r"xxhash64\(([^)]*)\)", plan).group(1)
+    assert "point_id" in hashed and "lat" in hashed and "note" not in hashed
+    assert looked.count() == 2
