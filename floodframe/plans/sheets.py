@@ -221,7 +221,7 @@ def write_extracted_sheets(rec: DataFrame, output_dir: str, lines: DataFrame | N
     stage = new_output_dir(spark, "tables/kept_fields")
     kept.write.partitionBy("_plan_id").parquet(stage)
     for i, (_, plan) in enumerate(plans):
-        part = spark.read.parquet(stage).filter(F.col("_plan_id") == F.lit(i))
+        part = spark.read.schema(kept.schema).parquet(stage).filter(F.col("_plan_id") == F.lit(i))
         cols = [F.col("_values")[j].alias(p["out_name"]) for j, p in enumerate(plan)]
         part.select("sheet", *cols).write.mode("append") \
             .partitionBy("sheet").options(**WRITE_OPTIONS).csv(output_dir)

@@ -115,3 +115,18 @@ def test_each_sheet_is_written_with_its_own_kept_header(spark, request, tmp_path
         names = [first[p][0] for p in sorted(first)]
         rows = Counter(tuple(rec[p][1] for p in sorted(rec)) for rec in records.values())
         assert written[sheet] == (names, rows), sheet
+
+
+def test_header_only_sheets_write_no_files(spark, tmp_path):
+    import os
+
+    from floodframe.sources import lines as L
+
+    # Made-up sheets with headers (and a blank line) but no records.
+    lines = spark.createDataFrame(
+        [("a.csv", 0, "lat,lon,dem"), ("a.csv", 1, ""), ("b.csv", 0, "x,y,twi,NDVI_2024")],
+        "file_path string, line_no bigint, line string")
+    rec = L.records_with_header(lines).withColumn("plan", N.feature_plan_expr(F.col("names")))
+    out = str(tmp_path / "kept")
+    S.write_extracted_sheets(rec, out, lines)
+    assert not any(d.startswith("sheet=") for d in os.listdir(out))
