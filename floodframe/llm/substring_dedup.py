@@ -4,6 +4,8 @@ Each window of ``length`` bytes belongs to the smallest hashed ``ANCHOR``-byte s
 Equal windows have equal anchors at equal places, so only the surroundings of anchors
 that repeat need a closer look.  Surroundings with the same anchor meet in one shard,
 equal ones as a single row; a suffix array of the shard finds the windows that repeat.
+The windows around an anchor with too many different surroundings for one shard are
+compared one by one instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from floodframe.session import materialized
 
 LENGTH = 200
 ANCHOR = 32
-#: Bytes that one suffix array covers, and window starts that one anchor search covers.
-SHARD_BYTES = 1 << 20
-_STRETCH = 1 << 20
+#: Bytes that one suffix array covers.
+SHARD_BYTES = 1 << 19
+#: Window starts that one anchor search covers.
+_STRETCH = 1 << 19
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -104,7 +107,7 @@ def _merged_starts(repeated: np.ndarray, length: int) -> list[int]:
     return np.stack([starts, stops], axis=1).ravel().tolist()
 
 
-def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0
 
@@ -127,15 +130,42 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 yield pa.RecordBatch.from_arrays(
                     [group.column("anchor"), group.column("digest"), spans], names=["anchor", "digest", "spans"])
             continue
-        held.append(group)
-        size += group.column("bytes").nbytes
-        if size >= SHARD_BYTES:
+        more = sum(len(part.as_buffer()) for part in group.column("bytes"))
+        if held and size + more > shard_bytes:
             yield judged()
             held, size = [], 0
+        held.append(group)
+        size += more
     if held:
         yield judged()
 
 
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the surroundings, as a hash and its place there."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            part = batch.slice(first, 1000)
+            data, edges = binary_buffer(part.column("bytes"))
+            counts = np.diff(edges) - length + 1
+            row = np.repeat(np.arange(part.num_rows), counts)
+            at = np.arange(row.size) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes = window_hashes(data, length)[edges[row] + at]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(name).take(pa.array(row)) for name in ("anchor", "digest", "n")),
+                 pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64))],
+                names=["anchor", "digest", "n", "at", "window"])
+
+
+def _covered_one_by_one(different: DataFrame, length: int) -> DataFrame:
+    """As the suffix arrays give it, but each window is counted by itself."""
+    windows = different.mapInArrow(lambda batches: _windows(batches, length),
+                                   "anchor long, digest long, n long, at int, window long")
+    repeated = materialized(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where(
+        "n > 1").select("anchor", "window"), "repeated-windows")
+    return windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "digest").agg(
+        F.flatten(F.collect_list(F.array("at", F.col("at") + length))).alias("spans"))
+
+
 def binary_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of a binary array without nulls, and its row offsets."""
     _, offsets, data = values.cast(pa.large_binary()).buffers()
@@ -167,7 +197,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "kept": pa.array(kept, pa.binary())})
 
 
-def cut_repeated_strings(documents: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """(outline, cut): all documents, and what is left of those with repeated strings.
 
     Texts count as UTF-8 bytes, null ones as empty.  A byte goes if a string of ``length``
@@ -200,10 +230,15 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH) -> tuple[Da
         lambda batches: _surroundings(batches, length),
         f"doc_id {id_type}, key long, first int, anchor long, bytes binary").withColumn(
         "digest", F.xxhash64("bytes")), "surroundings")
-    different = places.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.any_value("bytes").alias("bytes"))
-    covered = materialized(different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: _covered(batches, length), "anchor long, digest long, spans array<int>")
-        .where(F.size("spans") > 0), "covered")
+    different = materialized(places.groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.any_value("bytes").alias("bytes")), "different-surroundings")
+    crowded = materialized(different.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(
+        F.col("size") > shard_bytes).select("anchor"), "crowded-anchors")
+    covered = different.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(lambda batches: _covered(batches, length, shard_bytes),
+                             "anchor long, digest long, spans array<int>").where(F.size("spans") > 0)
+    covered = materialized(covered.unionByName(
+        _covered_one_by_one(different.join(crowded, "anchor", "left_semi"), length)), "covered")
     spans = places.select("doc_id", "key", "first", "anchor", "digest").join(covered, ["anchor", "digest"]).groupBy(
         F.col("doc_id").alias("span_id"), F.col("key").alias("span_key")).agg(F.flatten(F.collect_set(
             F.transform("spans", lambda at: at + F.col("first")))).alias("spans"))

@@ -25,10 +25,10 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the end mark (0) is."""
-    place = np.arange(text.size)
+    place = np.arange(text.size, dtype=np.int32)
     differs = np.append(text[:-1] != text[1:], True)
     # Equal neighbours share the type of the place where their run ends.
-    end = np.minimum.accumulate(np.where(differs, place, text.size)[::-1])[::-1]
+    end = np.minimum.accumulate(np.where(differs, place, np.int32(text.size))[::-1])[::-1]
     return np.append(text[:-1] < text[1:], True)[end]
 
 
@@ -45,7 +45,7 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nda
     counts = np.bincount(text, minlength=257)
     ends = np.cumsum(counts)
     heads, tails = ends - counts, ends.copy()
-    found = np.full(text.size, -1, np.int64)
+    found = np.full(text.size, -1, np.int32)
     by_char = np.argsort(text[seeds], kind="stable")
     seeds = seeds[by_char]
     edges = np.searchsorted(text[seeds], np.arange(258))
@@ -106,7 +106,7 @@ def _ranked(names: np.ndarray, depth: int) -> np.ndarray:
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Places of all suffixes of ``data``, ordered by their first ``depth`` bytes at least."""
-    text = np.append(data.astype(np.int64) + 1, 0)  # an end mark below all bytes
+    text = np.append(data.astype(np.int16) + np.int16(1), np.int16(0))  # an end mark below all bytes
     smaller = _smaller(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if leftmost.size > 1:
@@ -115,11 +115,12 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         mark[leftmost] = True
         rough = rough[mark[rough]]
         # Name the stretches between leftmost smaller suffixes by their order.
-        number = np.empty(text.size, np.int64)
+        number = np.empty(text.size, np.int32)
         number[leftmost] = np.arange(leftmost.size)
         size = np.append(np.diff(leftmost) + 1, 1)
         forward, back = powers(1 << max(int(text.size).bit_length(), 20))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * forward[: text.size])])
+        sums = np.zeros(text.size + 1, np.uint64)
+        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * forward[: text.size], out=sums[1:])
         content = (sums[leftmost + size] - sums[leftmost]) * back[leftmost]
         own = number[rough]
         new = (content[own][1:] != content[own][:-1]) | (size[own][1:] != size[own][:-1])
@@ -139,7 +140,7 @@ def repeated_windows(data: np.ndarray, edges: np.ndarray, size: int) -> np.ndarr
     repeated = np.zeros(data.size, bool)
     if data.size < size:
         return repeated
-    whole = np.repeat(edges[1:], np.diff(edges)) - np.arange(data.size) >= size
+    whole = np.repeat(edges[1:].astype(np.int32), np.diff(edges)) - np.arange(data.size, dtype=np.int32) >= size
     order = suffix_array(data, size)
     order = order[whole[order]]
     hashes = window_hashes(data, size)[order]
