@@ -7,7 +7,8 @@ and get the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,17 @@ from pyspark.sql import functions as F
 STEP_BYTES = 1 << 20
 
 
+_STATE: dict[Hashable, Any] = {}
+
+
+def worker_state(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The one large object that a Python worker keeps between tasks; another key replaces it."""
+    if key not in _STATE:
+        _STATE.clear()
+        _STATE[key] = make()
+    return _STATE[key]
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {column.lower() for column in df.columns}
@@ -55,6 +67,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def binary_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes of a binary array without nulls, and its row offsets."""
+    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
+
+
 def steps(batch: pa.RecordBatch, text: str = "text",
           limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``limit`` bytes of text, at least a row each."""

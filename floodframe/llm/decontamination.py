@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import steps, text_buffer, text_key
+from floodframe.llm.common import steps, text_buffer, text_key, worker_state
 from floodframe.llm.words import words
 from floodframe.session import materialized
 
@@ -123,11 +122,6 @@ class BenchmarkIndex:
                     end = self.nearest[end]
 
 
-@lru_cache(maxsize=1)
-def _index(items: tuple[tuple[str, str], ...], window: int) -> BenchmarkIndex:
-    return BenchmarkIndex(items, window)
-
-
 def _merged(spans: list[tuple[int, int]]) -> list[int]:
     out: list[int] = []
     for first, last in sorted(spans):
@@ -140,7 +134,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
 
 def _found(batches: Iterator[pa.RecordBatch], items: tuple[tuple[str, str], ...], window: int,
            carry: bool) -> Iterator[pa.RecordBatch]:
-    index = _index(items, window)
+    index = worker_state(("benchmark", items, window), lambda: BenchmarkIndex(items, window))
     for batch in batches:
         for part in steps(batch):
             _, _, hashes, first = words(*text_buffer(part.column("text")))

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import fresh_name, steps, text_buffer
+from floodframe.llm.common import fresh_name, steps, text_buffer, worker_state
 from floodframe.llm.words import FOLDED
 
 #: The prediction for texts that are null or have no letter.
@@ -84,10 +83,9 @@ class LanguageProfiles:
         self.texts = tuple(texts[name] for name in self.languages)
 
     def parsers(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        return _parsers(self.texts)
+        return worker_state(("languages", self.texts), lambda: _parsers(self.texts))
 
 
-@lru_cache(maxsize=2)
 def _parsers(texts: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Symbol of each byte, a parser per text, and the bits that a phrase costs in each."""
     seen = [_SEEN[np.frombuffer(text.encode(), np.uint8)] for text in texts]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import runs, steps, text_buffer, text_key
+from floodframe.llm.common import binary_buffer, runs, steps, text_buffer, text_key
 from floodframe.llm.suffix_array import repeated_windows, window_hashes
 from floodframe.session import materialized
 
@@ -166,13 +166,6 @@ def _covered_one_by_one(different: DataFrame, length: int) -> DataFrame:
         F.flatten(F.collect_list(F.array("at", F.col("at") + length))).alias("spans"))
 
 
-def binary_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The joined bytes of a binary array without nulls, and its row offsets."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[: len(values) + 1]
-    return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in steps(batch):

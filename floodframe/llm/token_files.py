@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import steps, text_key
+from floodframe.llm.common import binary_buffer, steps, text_key
 from floodframe.llm.tokens import tokenizer
 
 #: Ids per word and bits per id of each selector; the last holds the top bits of the id before.
@@ -36,14 +36,17 @@ def encode(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Words of consecutive runs of ids that begin at ``starts``, and each run's first word."""
     ids = ids.astype(np.uint64)
     ends = np.append(starts[1:], ids.size)
-    limit = np.repeat(ends, ends - starts)
-    place = np.arange(ids.size)
+    place = np.arange(ids.size, dtype=np.int32)
+    limit = np.repeat(ends.astype(np.int32), ends - starts)
+    widths = np.minimum(np.frexp(ids.astype(np.float64))[1], 64).astype(np.int8)
     choice = np.full(ids.size, _REST - 1, np.int8)
     for selector in range(_REST - 2, -1, -1):  # later, denser choices replace wider ones
         count, bits = SELECTORS[selector]
-        wide = np.where(ids >> np.uint64(bits), place, ids.size)
-        until = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], limit)
-        choice[until - place >= count] = selector
+        wide = np.where(widths > bits, place, np.int32(ids.size))
+        fits = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], limit) - place >= count
+        if not fits.any():
+            break  # then no denser one fits either
+        choice[fits] = selector
     counts = np.array([max(count, 1) for count, _ in SELECTORS])
     at, found = starts[starts < ends], []
     stop = ends[starts < ends]
@@ -69,6 +72,11 @@ def encode(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def decode(coded: np.ndarray) -> np.ndarray:
     """The ids of whole words."""
+    return _decoded(coded)[0]
+
+
+def _decoded(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole words, and the number of ids up to each word's end."""
     selectors = (coded >> _PAYLOAD).astype(np.int64)
     counts = np.array([count for count, _ in SELECTORS])[selectors]
     after = np.cumsum(counts)
@@ -80,7 +88,14 @@ def decode(coded: np.ndarray) -> np.ndarray:
             ids[after[rows] - count + nth] = (coded[rows] >> np.uint64(nth * bits)) & mask
     rest = np.flatnonzero(selectors == _REST)
     ids[after[rest] - 1] |= coded[rest] << _PAYLOAD
-    return ids
+    return ids, after
+
+
+def _decoded_rows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows of coded words in turn, and each row's first place."""
+    data, edges = binary_buffer(words)
+    ids, after = _decoded(np.frombuffer(data.tobytes(), "<u8"))
+    return ids, np.append(0, after)[edges // 8]
 
 
 def _coded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -126,22 +141,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sums = [], []
-        for coded in batch.column("words"):
-            ids = decode(np.frombuffer(coded.as_buffer(), "<u8"))
-            sizes.append(ids.size)
-            sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "part": batch.column("part"),
-            "start_in_part": batch.column("start_in_part"),
-            "n_tokens": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            ids, edges = _decoded_rows(part.column("words"))
+            raw = memoryview(ids.astype("<u4").tobytes())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"), "part": part.column("part"),
+                "start_in_part": part.column("start_in_part"), "n_tokens": pa.array(np.diff(edges)),
+                "ids_crc32": pa.array([zlib.crc32(raw[4 * a: 4 * b]) for a, b in
+                                       zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)], pa.int64())})
 
 
 def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [decode(np.frombuffer(coded.as_buffer(), "<u8")).astype(np.int64) for coded in batch.column("words")]
+        ids, edges = _decoded_rows(batch.column("words"))
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int64()))})
+            "doc_id": batch.column("doc_id"),
+            "ids": pa.LargeListArray.from_arrays(pa.array(edges), pa.array(ids.astype(np.int64))).cast(
+                pa.list_(pa.int64()))})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,17 +8,27 @@ ids of the pieces it has met and sends only new ones to the tokenizer.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
+from floodframe.llm.common import worker_state
+
 #: Pieces that a worker keeps before it starts afresh.
-MOST_PIECES = 800_000
+MOST_PIECES = 700_000
 #: New pieces that go to the tokenizer as one text, with this mark after each.
 _TOGETHER, _MARK = 1000, "\x00"
 
 
+class _Numbers(dict[str, int]):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        return number
+
+
 class PieceTokenizer:
     """Encodes texts with a tokenizer file whose tokens never span a space."""
 
@@ -33,56 +43,102 @@ class PieceTokenizer:
         if len(mark) != 1 or self._ids(f"a {_MARK} b") != [*self._ids("a"), *mark, *self._ids("b")]:
             raise ValueError(f"{path} has no single token for the zero character")
         self._mark = mark[0]
+        self._folds = self._ids("Ab") == self._ids("ab")
+        #: Points that get a token of their own after a word.
+        self._points = {point: own[0] for point in ".," if len(own := self._ids(point)) == 1
+                        and self._ids(f"a{point}") == [*self._ids("a"), *own]}
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._number: dict[str, int] = {}
-        self._starts = np.zeros(1, np.int64)
-        self._flat = np.zeros(0, np.uint32)
-
-    def _learn(self, pieces: list[str]) -> None:
-        marked = [piece for piece in pieces if _MARK in piece]  # these go alone
-        plain = [piece for piece in pieces if _MARK not in piece]
+        self._numbers = _Numbers()
+        self._learned = 0
+        self._starts = np.zeros(MOST_PIECES // 4, np.int32)  # grow by doubling
+        self._sizes = np.zeros(MOST_PIECES // 4, np.int32)
+        self._flat = np.zeros(MOST_PIECES, np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self._used = 0
+
+    def _word(self, piece: str) -> str:
+        """The word whose ids, and perhaps a point's, are those of the piece; else the piece."""
+        word = piece[:-1] if piece[-1:] in self._points else piece
+        if not word.isalpha():
+            return piece
+        return word.lower() if self._folds and word.isascii() else word
+
+    def _store(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        at = np.array([self._numbers[piece] for piece in pieces], np.int64)
+        while len(self._numbers) > self._starts.size:
+            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
+            self._sizes = np.concatenate([self._sizes, np.zeros_like(self._sizes)])
+        while self._used + ids.size > self._flat.size:
+            self._flat = np.concatenate([self._flat, np.zeros_like(self._flat)])
+        self._starts[at] = self._used + np.cumsum(sizes) - sizes
+        self._sizes[at] = sizes
+        self._flat[self._used: self._used + ids.size] = ids
+        self._used += ids.size
+
+    def _learn(self) -> None:
+        """Find the ids of all pieces numbered since the last time."""
+        plain, marked, derived, words = [], [], [], []
+        for piece in list(islice(self._numbers, self._learned, None)):
+            word = self._word(piece)
+            if word != piece:
+                derived.append(piece)
+                words.append(word)
+            elif _MARK in piece:
+                marked.append(piece)  # these go alone
+            else:
+                plain.append(piece)
+        known = len(self._numbers)
+        of_word = np.array([self._numbers[word] for word in words], np.int64)
+        plain += islice(self._numbers, known, None)
         texts = [f" {_MARK} ".join([*plain[at: at + _TOGETHER], ""]) for at in range(0, len(plain), _TOGETHER)]
         found = [np.array(one.ids, np.uint32)
                  for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         marks = np.flatnonzero(ids == self._mark)
+        self._store(plain, np.diff(marks, prepend=-1) - 1, np.delete(ids, marks))
         alone = [self._ids(piece) for piece in marked]
-        sizes = np.concatenate([np.diff(marks, prepend=-1) - 1, [len(own) for own in alone]]).astype(np.int64)
-        self._number.update(zip([*plain, *marked], range(len(self._number), len(self._number) + len(pieces)),
-                                strict=True))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-        self._flat = np.concatenate([
-            self._flat, np.delete(ids, marks), np.array([i for own in alone for i in own], np.uint32)])
+        self._store(marked, np.array([len(own) for own in alone], np.int64),
+                    np.array([i for own in alone for i in own], np.uint32))
+        if derived:
+            ids, edges = self._gathered(of_word)
+            points = np.array([self._points.get(piece[-1], -1) for piece in derived])
+            ends = edges[1:][points >= 0]
+            self._store(derived, np.diff(edges) + (points >= 0), np.insert(ids, ends, points[points >= 0]))
+        self._learned = len(self._numbers)
+
+    def _gathered(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces in turn, and each piece's first place."""
+        sizes = self._sizes[at]
+        edges = np.zeros(at.size + 1, np.int64)
+        np.cumsum(sizes, out=edges[1:])
+        return self._flat[np.repeat(self._starts[at] - edges[:-1], sizes) + np.arange(edges[-1])], edges
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, ``end_id`` after each text, and each text's first place.
 
         A null text counts as empty.
         """
-        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts.to_pylist()]
-        pieces = [piece for own in split for piece in own]
-        new = set(pieces).difference(self._number)
-        if len(self._number) + len(new) > MOST_PIECES:
+        if self._learned > MOST_PIECES:
             self._forget()
-            new = set(pieces)
-        if new:
-            self._learn(sorted(new))
-        at = np.fromiter(map(self._number.__getitem__, pieces), np.int64, len(pieces))
-        sizes = self._starts[at + 1] - self._starts[at]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._flat[np.repeat(self._starts[at] - before[:-1], sizes) + np.arange(before[-1])]
-        counts = np.array([len(own) for own in split], np.int64)
-        ends = before[np.cumsum(counts)] if len(split) else np.zeros(0, np.int64)
-        offsets = np.concatenate([[0], ends + np.arange(1, len(split) + 1)])
-        return np.insert(ids, ends, end_id).astype(np.uint32), offsets
-
-
-@lru_cache(maxsize=1)
+        pieces: list[str] = []
+        counts = np.zeros(len(texts) + 1, np.int64)
+        for row, text in enumerate(texts.to_pylist(), 1):
+            if text:
+                pieces += text.replace("\n", " ").split(" ")
+            counts[row] = len(pieces)
+        at = np.fromiter(map(self._numbers.__getitem__, pieces), np.int32, len(pieces))
+        if len(self._numbers) > self._learned:
+            self._learn()
+        ids, before = self._gathered(at)
+        ends = before[counts[1:]]
+        offsets = np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
+        return np.insert(ids.astype(np.uint32), ends, end_id), offsets
+
+
 def tokenizer(path: str) -> PieceTokenizer:
     """The worker's tokenizer for a file."""
-    return PieceTokenizer(path)
+    return worker_state(("tokenizer", path), lambda: PieceTokenizer(path))
