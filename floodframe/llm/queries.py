@@ -8,8 +8,9 @@ that the environment variable TOKENIZER_DIR names, unless a path is given.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.llm import (decontamination, language_id, line_dedup, near_duplicates, packing, secret_scan,
@@ -56,12 +57,16 @@ def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None =
     found = book.findings(documents(spark, tables_dir).select("doc_id", "text"))
     kinds = (secret_scan.ASSIGNMENT.kind, secret_scan.ACCESS_KEY.kind, secret_scan.HEX_KEY.kind)
     base = F.filter("spans", lambda span: span["kind"].isin(*kinds))
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.array_compact(F.transform("spans", _is_kind(kind)))).cast("long").alias(f"n_{kind}")
               for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(secret_scan.joined_spans(base), 256).alias("base_sha256"),
                         secret_scan.joined_spans(F.col("spans")).alias("spans"))
 
 
+def _is_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: F.when(span["kind"] == kind, F.lit(1))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near-duplicates and its number of links."""
     return near_duplicates.near_duplicates(documents(spark, tables_dir)).select(

@@ -32,18 +32,28 @@ _PAYLOAD = np.uint64(60)
 _LOW = np.uint64((1 << 60) - 1)
 
 
+def _greater(widths: np.ndarray, shift: int) -> np.ndarray:
+    """Each width or the one ``shift`` places on, whichever is greater."""
+    out = widths.copy()
+    np.maximum(out[: out.size - shift], widths[shift:], out=out[: out.size - shift])
+    return out
+
+
 def encode(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of consecutive runs of ids that begin at ``starts``, and each run's first word."""
     ids = ids.astype(np.uint64)
     ends = np.append(starts[1:], ids.size)
-    place = np.arange(ids.size, dtype=np.int32)
-    limit = np.repeat(ends.astype(np.int32), ends - starts)
+    left = np.minimum(np.repeat(ends, ends - starts) - np.arange(ids.size), 60).astype(np.int8)
     widths = np.minimum(np.frexp(ids.astype(np.float64))[1], 64).astype(np.int8)
     choice = np.full(ids.size, _REST - 1, np.int8)
+    most = {1: widths}  # the greatest width among so many ids from each place on
     for selector in range(_REST - 2, -1, -1):  # later, denser choices replace wider ones
         count, bits = SELECTORS[selector]
-        wide = np.where(widths > bits, place, np.int32(ids.size))
-        fits = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], limit) - place >= count
+        half = 1 << (count.bit_length() - 1)
+        for reach in (2, 4, 8, 16, 32):
+            if reach <= half and reach not in most:
+                most[reach] = _greater(most[reach // 2], reach // 2)
+        fits = (_greater(most[half], count - half) <= bits) & (left >= count)
         if not fits.any():
             break  # then no denser one fits either
         choice[fits] = selector
