@@ -115,29 +115,26 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
 
 def _placed(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     held = [batch for batch in batches if batch.num_rows]
-    if not held:
-        return
-    lengths = np.concatenate([batch.column("length").to_numpy() for batch in held])
-    bins, offsets = best_fit(lengths, capacity)
-    bins += TaskContext.get().partitionId() << 40
-    first = 0
-    for batch in held:
-        own = slice(first, first := first + batch.num_rows)
+    if held:
+        rows = pa.concat_batches(held)
+        bins, offsets = best_fit(rows.column("length").to_numpy(), capacity)
+        bins += TaskContext.get().partitionId() << 40
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(bins[own]), pa.array(offsets[own])],
-            names=[*batch.schema.names, "sequence_id", "offset"])
+            [rows.column("piece_row"), pa.array(bins), pa.array(offsets)], names=["piece_row", "sequence_id", "offset"])
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``pieces`` with the sequence each goes to and its ``offset`` there.
 
-    ``length`` must lie between 1 and ``capacity``.  Every row is placed, equal ones too.
+    ``length`` must lie between 1 and ``capacity``.  Every row is placed, equal ones too.  Only
+    lengths are packed; the other columns join their places afterwards.
     """
-    pieces = materialized(pieces, "token-pieces")
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    return pieces.repartition(shards).mapInArrow(
-        lambda batches: _placed(batches, capacity), f"{schema}, sequence_id long, offset long")
+    # Row numbers are written with the pieces, so they stay the same in every later read.
+    numbered = materialized(pieces.withColumn("piece_row", F.monotonically_increasing_id()), "token-pieces")
+    shards = max(1, math.ceil(numbered.count() / shard_pieces))
+    places = numbered.select("piece_row", "length").repartition(shards).mapInArrow(
+        lambda batches: _placed(batches, capacity), "piece_row long, sequence_id long, offset long")
+    return numbered.join(places, "piece_row").drop("piece_row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

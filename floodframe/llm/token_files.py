@@ -29,6 +29,8 @@ SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8
 _REST = len(SELECTORS) - 1
 BLOCK = 1024
 _PAYLOAD = np.uint64(60)
+#: Bits of every id below 65,536.
+_WIDTHS = np.frexp(np.arange(1 << 16))[1].astype(np.int8)
 _LOW = np.uint64((1 << 60) - 1)
 
 
@@ -44,7 +46,10 @@ def encode(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     ids = ids.astype(np.uint64)
     ends = np.append(starts[1:], ids.size)
     left = np.minimum(np.repeat(ends, ends - starts) - np.arange(ids.size), 60).astype(np.int8)
-    widths = np.minimum(np.frexp(ids.astype(np.float64))[1], 64).astype(np.int8)
+    if ids.size and ids.max() < _WIDTHS.size:
+        widths = _WIDTHS[ids]
+    else:
+        widths = np.minimum(np.frexp(ids.astype(np.float64))[1], 64).astype(np.int8)
     choice = np.full(ids.size, _REST - 1, np.int8)
     most = {1: widths}  # the greatest width among so many ids from each place on
     for selector in range(_REST - 2, -1, -1):  # later, denser choices replace wider ones

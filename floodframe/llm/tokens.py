@@ -16,7 +16,7 @@ import pyarrow as pa
 from floodframe.llm.common import worker_state
 
 #: Pieces that a worker keeps before it starts afresh.
-MOST_PIECES = 700_000
+MOST_PIECES = 900_000
 #: New pieces that go to the tokenizer as one text, with this mark after each.
 _TOGETHER, _MARK = 1000, "\x00"
 
@@ -60,13 +60,6 @@ class PieceTokenizer:
         self._flat = np.zeros(MOST_PIECES, np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._used = 0
 
-    def _word(self, piece: str) -> str:
-        """The word whose ids, and perhaps a point's, are those of the piece; else the piece."""
-        word = piece[:-1] if piece[-1:] in self._points else piece
-        if not word.isalpha():
-            return piece
-        return word.lower() if self._folds and word.isascii() else word
-
     def _store(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
         at = np.array([self._numbers[piece] for piece in pieces], np.int64)
         while len(self._numbers) > self._starts.size:
@@ -82,15 +75,18 @@ class PieceTokenizer:
     def _learn(self) -> None:
         """Find the ids of all pieces numbered since the last time."""
         plain, marked, derived, words = [], [], [], []
+        points, folds = self._points, self._folds
         for piece in list(islice(self._numbers, self._learned, None)):
-            word = self._word(piece)
-            if word != piece:
-                derived.append(piece)
-                words.append(word)
-            elif _MARK in piece:
-                marked.append(piece)  # these go alone
-            else:
-                plain.append(piece)
+            # A piece that is a word, perhaps with a point, has the ids of both.
+            word = piece[:-1] if piece[-1:] in points else piece
+            if word.isalpha():
+                if folds and word.isascii():
+                    word = word.lower()
+                if word != piece:
+                    derived.append(piece)
+                    words.append(word)
+                    continue
+            (marked if _MARK in piece else plain).append(piece)  # marked ones go alone
         known = len(self._numbers)
         of_word = np.array([self._numbers[word] for word in words], np.int64)
         plain += islice(self._numbers, known, None)
@@ -105,9 +101,9 @@ class PieceTokenizer:
                     np.array([i for own in alone for i in own], np.uint32))
         if derived:
             ids, edges = self._gathered(of_word)
-            points = np.array([self._points.get(piece[-1], -1) for piece in derived])
-            ends = edges[1:][points >= 0]
-            self._store(derived, np.diff(edges) + (points >= 0), np.insert(ids, ends, points[points >= 0]))
+            last = np.array([points.get(piece[-1], -1) for piece in derived])
+            pointed = last >= 0
+            self._store(derived, np.diff(edges) + pointed, np.insert(ids, edges[1:][pointed], last[pointed]))
         self._learned = len(self._numbers)
 
     def _gathered(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
