@@ -105,6 +105,8 @@ class BenchmarkIndex:
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
         """First word, end and items of every window that occurs in the given words."""
+        if not self.vocabulary.size:
+            return
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), self.vocabulary.size - 1)
         known = self.vocabulary[at] == hashes
         edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
