@@ -16,7 +16,7 @@ import pyarrow as pa
 from floodframe.llm.common import worker_state
 
 #: Pieces that a worker keeps before it starts afresh.
-MOST_PIECES = 900_000
+MOST_PIECES = 600_000
 #: New pieces that go to the tokenizer as one text, with this mark after each.
 _TOGETHER, _MARK = 1000, "\x00"
 
@@ -34,7 +34,7 @@ class PieceTokenizer:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         if self._ids("a b") != self._ids("a") + self._ids("b"):
@@ -47,6 +47,11 @@ class PieceTokenizer:
         #: Points that get a token of their own after a word.
         self._points = {point: own[0] for point in ".," if len(own := self._ids(point)) == 1
                         and self._ids(f"a{point}") == [*self._ids("a"), *own]}
+        # Words of small letters need no normalising or splitting: the model alone is faster.
+        self._words = Tokenizer(self._tokenizer.model)
+        self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        probe = "the quick brown foxes jumped overzealously"
+        self._bare = self._words.encode(probe, add_special_tokens=False).ids == self._ids(probe)
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -72,9 +77,16 @@ class PieceTokenizer:
         self._flat[self._used: self._used + ids.size] = ids
         self._used += ids.size
 
+    def _store_words(self, words: list[str]) -> None:
+        """Learn words of small letters."""
+        texts = [words[at: at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
+        for own, one in zip(texts, self._words.encode_batch_fast(
+                [" ".join(own) for own in texts], add_special_tokens=False), strict=True):
+            self._store(own, np.bincount(np.array(one.word_ids), minlength=len(own)), np.array(one.ids, np.uint32))
+
     def _learn(self) -> None:
         """Find the ids of all pieces numbered since the last time."""
-        plain, marked, derived, words = [], [], [], []
+        plain, marked, bare, derived, words = [], [], [], [], []
         points, folds = self._points, self._folds
         for piece in list(islice(self._numbers, self._learned, None)):
             # A piece that is a word, perhaps with a point, has the ids of both.
@@ -87,15 +99,18 @@ class PieceTokenizer:
                     words.append(word)
                     continue
             (marked if _MARK in piece else plain).append(piece)  # marked ones go alone
-        known = len(self._numbers)
+        known, other = len(self._numbers), []
         of_word = np.array([self._numbers[word] for word in words], np.int64)
-        plain += islice(self._numbers, known, None)
-        texts = [f" {_MARK} ".join([*plain[at: at + _TOGETHER], ""]) for at in range(0, len(plain), _TOGETHER)]
+        for piece in [*plain, *islice(self._numbers, known, None)]:
+            small = self._bare and piece.isascii() and piece.isalpha() and piece.islower()
+            (bare if small else other).append(piece)
+        self._store_words(bare)
+        texts = [f" {_MARK} ".join([*other[at: at + _TOGETHER], ""]) for at in range(0, len(other), _TOGETHER)]
         found = [np.array(one.ids, np.uint32)
                  for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         marks = np.flatnonzero(ids == self._mark)
-        self._store(plain, np.diff(marks, prepend=-1) - 1, np.delete(ids, marks))
+        self._store(other, np.diff(marks, prepend=-1) - 1, np.delete(ids, marks))
         alone = [self._ids(piece) for piece in marked]
         self._store(marked, np.array([len(own) for own in alone], np.int64),
                     np.array([i for own in alone for i in own], np.uint32))
