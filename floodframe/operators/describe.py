@@ -1,35 +1,10 @@
 """Summary statistics per column: count, mean, sample deviation, min, quartiles, max.
 
-Quartiles are linearly interpolated (rank ``q * (n - 1)``).  Spark's exact
-``percentile`` keeps every value of a group in one aggregation buffer, which does
-not survive a whole-table profile, so exact quartiles are found by bounded
-selection instead:
-
-1. one aggregate per group gives count, mean, deviation, min, max and, from a
-   ``percentile_approx`` sketch, values ``L_q <= target <= U_q`` that bracket each
-   target rank;
-2. one pass counts the values below ``L_q``;
-3. one pass keeps only values inside ``[L_q, U_q]`` - a few per ten thousand - and
-   sorts them per (group, quartile); the exact order statistics are read there.
-
-The sketch accuracy is fixed, so partial sketches stay small and merging them
-never gathers a column's values.  A bracket then holds about 6 values in 10,000.
-When that is still more than :data:`MAX_BRACKET_VALUES` (tables of billions of rows),
-refinement rounds narrow it: a sketch of the bracket's values gives 129 edges, one
-grouped count gives the exact size, minimum and maximum of every bucket between
-them, and the buckets holding the target ranks become the new bracket, about a
-hundred times smaller.  A bracket that misses its target (never seen in practice)
-is widened and the passes repeat.
-
-When the caller can bound every group by :data:`EXACT_SORT_LIMIT` values (for a
-wide table, its row count bounds each column), one aggregate sorts each group's
-values instead and the order statistics are read from that array.
-
-Means and deviations are reported to :data:`SIGNIFICANT_DIGITS` significant
-digits: their last bits depend on the order in which partial sums are merged,
-which changes with partitioning, and rounding makes the results repeatable.
-Quartiles need no rounding: they are two order statistics combined by one fixed
-expression, ``lo + (hi - lo) * d``.
+Quartiles are linearly interpolated (rank ``q * (n - 1)``) and exact.  The values at the
+ranks needed are found by counting: each round splits the interval that holds a rank
+into :data:`BUCKETS` parts, counts the values in each, and goes on with the part that
+holds the rank, until that part has one distinct value.  A round is one partial
+aggregate, so no column's values are ever gathered or sorted, however large the table.
 """
 
 from __future__ import annotations
@@ -39,219 +14,100 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from floodframe.operators.scaling import as_double, numeric_columns
-from floodframe.session import checkpointed
+from floodframe.session import materialized
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Values sorted in one task per (group, quartile) at most.
-MAX_BRACKET_VALUES = 2_000_000
-# Groups provably this small are sorted whole in one aggregate.
-EXACT_SORT_LIMIT = 1_000_000
-# Fixed sketch accuracy: partial sketches stay small whatever the table size.
+#: Parts into which a round splits an interval.
+BUCKETS = 4096
+#: Accuracy of approximate quartiles unless the caller names another.
 SKETCH_ACCURACY = 10_000
-# Edges per refinement round; each round shrinks a bracket about this many times.
-GRID_STEPS = 128
-MAX_NARROWING_ROUNDS = 32
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-SIGNIFICANT_DIGITS = 10
 
 
-def _finite_or_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+def finite_mean(mean: Column, low: Column, high: Column) -> Column:
+    """The mean, kept between the extremes that rounding of the sum may pass; NaN is null."""
+    return F.when(~F.isnan(mean), F.greatest(F.least(mean, high), low))
 
 
-def repeatable(c: Column) -> Column:
-    """``c`` to :data:`SIGNIFICANT_DIGITS` significant digits; NaN becomes null."""
-    text = F.format_string(f"%.{SIGNIFICANT_DIGITS - 1}e", c)
-    return F.when(c.isNotNull() & ~F.isnan(c), text.try_cast("double"))
+def _finite_or_null(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
 
 
 def _moments(v: Column) -> list[Column]:
     return [
         F.count(v).cast("bigint").alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+        finite_mean(F.avg(v), F.min(v), F.max(v)).alias("mean"),
+        _finite_or_null(F.stddev_samp(v)).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     ]
 
 
-def _finish(stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Final columns: means and deviations rounded, quartiles as computed (NaN as null)."""
-    return stats.select(
-        *keys, "count",
-        repeatable(F.col("mean")).alias("mean"),
-        repeatable(F.col("std")).alias("std"),
-        "min",
-        _finite_or_null(F.col("q25")).alias("q25"),
-        _finite_or_null(F.col("q50")).alias("q50"),
-        _finite_or_null(F.col("q75")).alias("q75"),
-        "max",
-    )
-
-
-def _quartile(w, lo, hi, pos, below=None):
-    """Interpolated quantile from a sorted array ``w`` whose first element has rank ``below``."""
-    offset = F.lit(1) if below is None else (1 - below)
-    v_lo = F.element_at(w, (lo + offset).cast("int"))
-    v_hi = F.element_at(w, (hi + offset).cast("int"))
-    return F.when(lo == hi, v_lo).otherwise(v_lo + (v_hi - v_lo) * (pos - lo))
+def _bucket(v: Column, low: Column, high: Column, wide: bool) -> Column:
+    """The part of ``[low, high]`` that ``v`` falls in; each end has a part of its own."""
+    def scaled(x: Column) -> Column:  # the first round copes with values of very different size
+        return F.signum(x) * F.log1p(F.abs(x)) if wide else x / 2
 
+    share = (scaled(v) - scaled(low)) / (scaled(high) - scaled(low))
+    inner = F.least(F.greatest(F.floor(F.nanvl(share, F.lit(0.0)) * BUCKETS), F.lit(1)), F.lit(BUCKETS - 2))
+    return F.when(v <= low, 0).when(v >= high, BUCKETS - 1).otherwise(inner).cast("int")
 
-def _describe_sorted(base: DataFrame, keys: list[str]) -> DataFrame:
-    """One aggregate: moments plus each group's sorted values (groups known to be small)."""
-    stats = base.groupBy(*keys).agg(*_moments(F.col("_v")),
-                                    F.sort_array(F.collect_list("_v")).alias("_w"))
-    n1 = F.col("count") - 1
-    qcols = []
-    for q in QUARTILES:
-        pos = F.lit(q) * n1
-        qcols.append(_quartile(F.col("_w"), F.floor(pos), F.ceil(pos), pos).alias(f"q{int(q * 100)}"))
-    return _finish(stats.select(*keys, "count", "mean", "std", "min", "max", *qcols), keys)
 
+def _values_at_ranks(base: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, rank, value`` for ranks (from 0) given with the ends of their interval.
 
-def _bracket_columns(checked: DataFrame, keys: list[str]) -> DataFrame:
-    return checked.select(*keys, *[f"L{i}" for i in range(3)], *[f"U{i}" for i in range(3)])
-
-
-def _too_wide(i: int) -> Column:
-    """The bracket of quartile ``i`` holds too many values and more than one distinct one."""
-    return ((F.col(f"upto{i}") - F.col(f"below{i}") > MAX_BRACKET_VALUES)
-            & (F.col(f"L{i}") < F.col(f"U{i}")))
-
-
-def _narrow(base: DataFrame, checked: DataFrame, keys: list[str], acc: int) -> DataFrame:
-    """One refinement round for brackets that are too wide.
-
-    A sketch of the values inside each wide bracket gives :data:`GRID_STEPS` + 1
-    edges; one grouped count (partial per task, at most ``GRID_STEPS + 2`` buckets
-    per group and quartile) gives the exact size, minimum and maximum of every
-    bucket.  The buckets holding the two target ranks become the new bracket, with
-    exact counts below and up to it, so no verification pass is needed.
+    ``ranks`` has ``keys``, ``rank``, ``left`` (the rank within the interval), ``low`` and ``high``.
+    It is small next to the values, and written before each round, so Spark knows its
+    size when it chooses the join.
     """
-    flags = checked.select(*keys, *[f"L{i}" for i in range(3)], *[f"U{i}" for i in range(3)],
-                           *[_too_wide(i).alias(f"wide{i}") for i in range(3)])
-    inb = base.join(flags, keys).select(*keys, F.explode(F.filter(F.array(*[
-        F.when(F.col(f"wide{i}") & (F.col("_v") >= F.col(f"L{i}")) & (F.col("_v") <= F.col(f"U{i}")),
-               F.struct(F.lit(i).alias("qi"), F.col("_v").alias("v")))
-        for i in range(3)]), lambda e: e.isNotNull())).alias("_s")).select(*keys, "_s.qi", "_s.v")
-    probs = [k / GRID_STEPS for k in range(GRID_STEPS + 1)]
-    edges = inb.groupBy(*keys, "qi").agg(F.percentile_approx("v", probs, acc).alias("edges"))
-    buckets = (inb.join(edges, [*keys, "qi"])
-               .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("v"))))
-               .groupBy(*keys, "qi", "b")
-               .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax")))
-    w = Window.partitionBy(*keys, "qi").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = buckets.withColumn("after", F.sum("cnt").over(w)).withColumn(
-        "before", F.col("after") - F.col("cnt"))
-    targets = checked.select(*keys, F.explode(F.array(*[F.struct(
-        F.lit(i).alias("qi"), (F.col(f"lo{i}") - F.col(f"below{i}")).alias("tlo"),
-        (F.col(f"hi{i}") - F.col(f"below{i}")).alias("thi"), F.col(f"below{i}").alias("bel"))
-        for i in range(3)])).alias("_t")).select(*keys, "_t.*")
-    has_lo = (F.col("before") <= F.col("tlo")) & (F.col("tlo") < F.col("after"))
-    has_hi = (F.col("before") <= F.col("thi")) & (F.col("thi") < F.col("after"))
-    picked = cum.join(targets, [*keys, "qi"]).groupBy(*keys, "qi").agg(
-        F.max(F.when(has_lo, F.col("bmin"))).alias("nL"),
-        F.max(F.when(has_lo, F.col("bel") + F.col("before"))).alias("nbelow"),
-        F.max(F.when(has_hi, F.col("bmax"))).alias("nU"),
-        F.max(F.when(has_hi, F.col("bel") + F.col("after"))).alias("nupto"))
-    wide = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("qi") == i, F.col(c))).alias(f"{c}{i}")
-        for i in range(3) for c in ("nL", "nU", "nbelow", "nupto")])
-    merged = checked.join(wide, keys, "left")
-    replaced = {}
-    for i in range(3):
-        for old, fresh in ((f"L{i}", f"nL{i}"), (f"U{i}", f"nU{i}"),
-                           (f"below{i}", f"nbelow{i}"), (f"upto{i}", f"nupto{i}")):
-            replaced[old] = F.coalesce(F.col(fresh), F.col(old))
-    return checkpointed(merged.select(
-        *[replaced.get(c, F.col(c)).alias(c) for c in checked.columns]))
+    first = True
+    while True:
+        ranks = materialized(ranks, "quartile-ranks")
+        open_ranks = ranks.filter("low < high")
+        if open_ranks.isEmpty():
+            return ranks.select(*keys, "rank", F.col("low").alias("value"))
+        intervals = open_ranks.select(*keys, "low", "high").distinct()
+        counts = base.join(intervals, keys).filter("_v >= low and _v <= high").groupBy(
+            *keys, "low", _bucket(F.col("_v"), F.col("low"), F.col("high"), first).alias("bucket")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_v").alias("least"), F.max("_v").alias("most"))
+        up_to = Window.partitionBy(*keys, "low").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+        counts = counts.withColumn("after", F.sum("n").over(up_to)).withColumn("before", F.col("after") - F.col("n"))
+        found = open_ranks.join(counts, [*keys, "low"]).filter("left >= before and left < after").select(
+            *keys, "rank", (F.col("left") - F.col("before")).alias("left"),
+            F.col("least").alias("low"), F.col("most").alias("high"))
+        ranks, first = ranks.filter("low = high").unionByName(found), False
 
 
 def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
-                  exact: bool = True, accuracy: int | None = None,
-                  max_group_rows: int | None = None) -> DataFrame:
+                  exact: bool = True, accuracy: int | None = None) -> DataFrame:
     """Statistics of ``value`` per group of ``keys`` over non-null, non-NaN values.
 
     Groups without any value are left out.  With ``exact=False`` the quartiles come
     straight from ``percentile_approx`` (each one a value of the column).
-    ``max_group_rows`` is an upper bound on any group's size, when the caller knows one.
     """
     v = F.col(value).cast("double")
-    base = long_df.select(*keys, F.when(~F.isnan(v), v).alias("_v")).filter(F.col("_v").isNotNull())
-    if exact and max_group_rows is not None and max_group_rows <= EXACT_SORT_LIMIT:
-        return _describe_sorted(base, keys)
-    acc = accuracy or SKETCH_ACCURACY
-
+    base = long_df.select(*keys, F.when(~F.isnan(v), v + F.lit(0.0)).alias("_v")).filter(F.col("_v").isNotNull())
+    names = [f"q{int(q * 100)}" for q in QUARTILES]
     if not exact:
-        stats = base.groupBy(*keys).agg(
-            *_moments(F.col("_v")),
-            F.percentile_approx("_v", list(QUARTILES), acc).alias("_qs"))
-        stats = stats.select(*keys, "count", "mean", "std", "min", "max",
-                             *[F.col("_qs")[i].alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)])
-        return _finish(stats, keys)
-
-    margin = 3.0 / acc
-    while True:
-        probs = []
-        for q in QUARTILES:
-            probs += [max(0.0, q - margin), min(1.0, q + margin)]
-        stats = checkpointed(base.groupBy(*keys).agg(
-            *_moments(F.col("_v")),
-            F.percentile_approx("_v", probs, acc).alias("_b")))
-        # Target ranks and brackets per quartile.
-        n1 = F.col("count") - 1
-        tgt = stats.select(
-            *keys, "count", "mean", "std", "min", "max",
-            *[F.floor(F.lit(q) * n1).cast("bigint").alias(f"lo{i}") for i, q in enumerate(QUARTILES)],
-            *[F.ceil(F.lit(q) * n1).cast("bigint").alias(f"hi{i}") for i, q in enumerate(QUARTILES)],
-            *[(F.lit(q) * n1).alias(f"pos{i}") for i, q in enumerate(QUARTILES)],
-            *[(F.col("min") if margin >= 1 else F.col("_b")[2 * i]).alias(f"L{i}") for i in range(3)],
-            *[(F.col("max") if margin >= 1 else F.col("_b")[2 * i + 1]).alias(f"U{i}") for i in range(3)],
-        )
-        joined = base.join(_bracket_columns(tgt, keys), keys)
-        below = checkpointed(joined.groupBy(*keys).agg(
-            *[F.count_if(F.col("_v") < F.col(f"L{i}")).alias(f"below{i}") for i in range(3)],
-            *[F.count_if(F.col("_v") <= F.col(f"U{i}")).alias(f"upto{i}") for i in range(3)]))
-        checked = tgt.join(below, keys)
-        bad = F.lit(False)
-        for i in range(3):
-            bad = bad | (F.col(f"below{i}") > F.col(f"lo{i}")) | (F.col(f"upto{i}") <= F.col(f"hi{i}"))
-        if margin >= 1 or checked.filter(bad).limit(1).count() == 0:
-            break
-        margin = min(1.0, margin * 8)
-
-    # Very large groups: narrow each bracket until it can be sorted in one task.
-    rounds = 0
-    while checked.filter(_too_wide(0) | _too_wide(1) | _too_wide(2)).limit(1).count() > 0:
-        if rounds == MAX_NARROWING_ROUNDS:
-            raise RuntimeError("quartile brackets did not narrow; the sketch accuracy is too low")
-        checked = _narrow(base, checked, keys, acc)
-        rounds += 1
-    if rounds:
-        joined = base.join(_bracket_columns(checked, keys), keys)
-
-    # Values inside each bracket, sorted per (group, quartile).  A bracket of one
-    # distinct value needs no values: both order statistics are that value.
-    inside = F.filter(
-        F.array(*[
-            F.when((F.col(f"L{i}") < F.col(f"U{i}")) & (F.col("_v") >= F.col(f"L{i}"))
-                   & (F.col("_v") <= F.col(f"U{i}")),
-                   F.struct(F.lit(i).alias("qi"), F.col("_v").alias("v")))
-            for i in range(3)]),
-        lambda s: s.isNotNull())
-    windows = joined.select(*keys, F.explode(inside).alias("_s")).groupBy(
-        *keys, F.col("_s.qi").alias("qi")).agg(F.sort_array(F.collect_list("_s.v")).alias("w"))
-    wide = windows.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("w"))).alias(f"w{i}") for i in range(3)])
-    out = checked.join(wide, keys, "left")
-    qcols = []
-    for i, q in enumerate(QUARTILES):
-        lo, hi, pos, single = F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"pos{i}"), F.col(f"L{i}")
-        one_value = F.when(lo == hi, single).otherwise(single + (single - single) * (pos - lo))
-        qcols.append(F.when(F.col(f"L{i}") == F.col(f"U{i}"), one_value).otherwise(
-            _quartile(F.col(f"w{i}"), lo, hi, pos, F.col(f"below{i}"))).alias(f"q{int(q * 100)}"))
-    stats = out.select(*keys, "count", "mean", "std", "min", "max", *qcols)
-    return _finish(stats, keys)
+        stats = base.groupBy(*keys).agg(*_moments(F.col("_v")), F.percentile_approx(
+            "_v", list(QUARTILES), accuracy or SKETCH_ACCURACY).alias("_q"))
+        return stats.select(*keys, "count", "mean", "std", "min",
+                            *[F.col("_q")[i].alias(name) for i, name in enumerate(names)], "max")
+
+    stats = materialized(base.groupBy(*keys).agg(*_moments(F.col("_v"))), "moments")
+    places = [F.lit(q) * (F.col("count") - 1) for q in QUARTILES]
+    wanted = F.array_distinct(F.array(*[end(place).cast("bigint") for place in places for end in (F.floor, F.ceil)]))
+    ranks = stats.select(*keys, F.explode(wanted).alias("rank"), "min", "max").select(
+        *keys, "rank", F.col("rank").alias("left"), F.col("min").alias("low"), F.col("max").alias("high"))
+    values = _values_at_ranks(base, ranks, keys).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+    quartiles = []
+    for place, name in zip(places, names, strict=True):
+        low = F.element_at("at", F.floor(place).cast("bigint"))
+        high = F.element_at("at", F.ceil(place).cast("bigint"))
+        between = F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place)))
+        quartiles.append(_finite_or_null(between).alias(name))
+    return stats.join(values, keys).select(*keys, "count", "mean", "std", "min", *quartiles, "max")
 
 
 def unpivot_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -268,8 +124,7 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, exact: boo
     """One statistics row per numeric column, in table order, for a wide table."""
     cols = columns if columns is not None else numeric_columns(df)
     long_df = unpivot_numeric(df, cols)
-    stats = describe_long(long_df, ["column_name"], exact=exact, accuracy=accuracy,
-                          max_group_rows=df.count() if exact else None)
+    stats = describe_long(long_df, ["column_name"], exact=exact, accuracy=accuracy)
     order = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(cols)], "column_name string, column_position bigint")
     # Columns with no value at all still get a row (count 0, other statistics null).

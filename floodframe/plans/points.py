@@ -235,7 +235,7 @@ def brief_stats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
                         S.as_double(head, c).alias("v")) for i, c in enumerate(cols)]
     long_df = head.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     return (long_df.groupBy("i", "column_name")
-            .agg(F.min("v").alias("min"), F.max("v").alias("max"), D.repeatable(F.avg("v")).alias("mean"))
+            .agg(F.min("v").alias("min"), F.max("v").alias("max"), D.finite_mean(F.avg("v"), F.min("v"), F.max("v")).alias("mean"))
             .orderBy("i").drop("i"))
 
 

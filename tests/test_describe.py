@@ -13,30 +13,42 @@ def _long(spark, groups):
 
 
 def test_one_two_three_ten(spark):
-    out = D.describe_long(_long(spark, {"a": [1, 2, 3, 10]}), ["g"], max_group_rows=4).first()
+    out = D.describe_long(_long(spark, {"a": [1, 2, 3, 10]}), ["g"]).first()
     assert (out["count"], out["mean"], round(out["std"], 6), out["min"], out["q25"], out["q50"],
             out["q75"], out["max"]) == (4, 4.0, 4.082483, 1.0, 1.75, 2.5, 4.75, 10.0)
 
 
-@pytest.mark.parametrize("max_rows", [None, 10_000])
-def test_bracket_and_sorted_methods_agree(spark, max_rows):
-    # Made-up values with ties, a single-value group and NaN/null gaps.
+def test_quartiles_equal_those_of_sorted_values(spark, monkeypatch):
+    # Made-up values with ties, a single value, gaps, infinities and very different sizes.
     groups = {
         "ties": [1, 1, 1, 2, 2, 3, 3, 3, 3, 9] * 37,
         "one": [5],
         "gaps": [None, float("nan"), 4, 8, 15, 16, 23, 42],
-        "wide": [((i * 7919) % 1000) / 7 for i in range(5000)],
+        "spread": [((i * 7919) % 1000) / 7 for i in range(5000)],
+        "sizes": [(-1) ** i * 10.0 ** (i % 300) for i in range(900)],
+        "infinite": [float("inf")] * 200 + [0.5] * 10 + [-1e308, 1e308, 5e-324, 0.0],
+        "close": [1.0, 1.0 + 2 ** -52, 1.0 + 2 ** -51] * 5,
     }
-    df = _long(spark, groups)
-    sorted_way = {r["g"]: r for r in D.describe_long(df, ["g"], max_group_rows=10_000).collect()}
-    bracket = {r["g"]: r for r in D.describe_long(df, ["g"], accuracy=100).collect()}
-    assert set(sorted_way) == set(bracket) == set(groups)
-    for g in groups:
-        for c in D.STAT_COLUMNS:
-            a, b = sorted_way[g][c], bracket[g][c]
-            assert (a is None and b is None) or a == pytest.approx(b), (g, c, a, b)
-    assert sorted_way["one"]["std"] is None
-    assert sorted_way["gaps"]["count"] == 6
+    for buckets in (D.BUCKETS, 16):
+        monkeypatch.setattr(D, "BUCKETS", buckets)
+        own = groups if buckets > 16 else {k: groups[k] for k in ("ties", "one", "spread", "close")}
+        found = {r["g"]: r for r in D.describe_long(_long(spark, own), ["g"]).collect()}
+        assert set(found) == set(own)
+        for name, values in own.items():
+            kept = sorted(float(v) for v in values if v is not None and v == v)
+            for q, column in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+                place = q * (len(kept) - 1)
+                low, high = kept[int(place)], kept[-int(-place // 1)]
+                want = low if low == high else low + (high - low) * (place - int(place))
+                assert found[name][column] == want, (name, column)
+            assert found[name]["count"] == len(kept)
+
+
+def test_means_of_large_ids_keep_all_digits(spark):
+    out = D.describe_long(_long(spark, {"ids": [123456789012, 123456789013], "same": [0.1] * 3}), ["g"]).collect()
+    for row in out:
+        assert row["min"] <= row["mean"] <= row["max"]
+    assert {row["mean"] for row in out} == {123456789012.5, 0.1}
 
 
 def test_text_summary_ties_break_on_smallest_value(spark):
@@ -63,26 +75,3 @@ def test_approximate_quartiles_are_values_within_one_percent_of_rank(spark, smal
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
             target = q * (n - 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, q, got)
-
-
-def test_narrowing_rounds_give_the_sorted_answer(spark, monkeypatch):
-    # Made-up values: a long run of one value (a tie bigger than any bracket),
-    # negative and positive spreads, and an infinite value.
-    groups = {
-        "tied": [7.0] * 3000 + [1.0, 2.0, 3.0] * 10,
-        "spread": [((i * 104729) % 9973) / 3.0 - 1000.0 for i in range(6000)],
-        "inf": [float("inf")] * 2000 + [0.5] * 10,
-    }
-    df = _long(spark, groups)
-    sorted_way = {r["g"]: r for r in D.describe_long(df, ["g"], max_group_rows=100_000).collect()}
-    monkeypatch.setattr(D, "MAX_BRACKET_VALUES", 20)
-    monkeypatch.setattr(D, "GRID_STEPS", 4)
-    calls = []
-    narrow = D._narrow
-    monkeypatch.setattr(D, "_narrow", lambda *a: calls.append(1) or narrow(*a))
-    narrowed = {r["g"]: r for r in D.describe_long(df, ["g"], accuracy=50).collect()}
-    assert len(calls) >= 2
-    for g in groups:
-        for c in D.STAT_COLUMNS:
-            a, b = sorted_way[g][c], narrowed[g][c]
-            assert (a is None and b is None) or a == b, (g, c, a, b)
