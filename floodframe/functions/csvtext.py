@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after its leading comma: a quoted run (doubled quotes allowed inside) or
-# an unquoted run up to the next comma.  The line gets a comma in front, so every
-# match is non-empty and an empty first field cannot hide the ones after it.
-# Possessive quantifiers keep the regex engine from recursing on very long fields.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after its leading comma: unquoted runs and quoted ones (doubled quotes
+# allowed inside) in any order; a quote without a partner is ordinary text.  The line
+# gets a comma in front, so every match is non-empty and an empty first field cannot
+# hide the ones after it.  Possessive quantifiers keep the regex engine from recursing
+# on very long fields.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
 
 # Text that pandas reads as a missing value: the empty field and these tokens.
 MISSING_TOKENS = [
@@ -26,8 +27,8 @@ MISSING_TOKENS = [
 
 # Optionally signed digit strings (bigint candidates).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Decimal numbers with an optional exponent, or signed infinity.
-DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|inf|Inf|INF|infinity|Infinity)$"
+# Decimal numbers with an optional exponent, or ``inf`` and ``-inf``.
+DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$|^-?inf$"
 # Spellings read as booleans.
 TRUE_TOKENS = ["True", "TRUE", "true"]
 FALSE_TOKENS = ["False", "FALSE", "false"]
@@ -74,11 +75,10 @@ def is_boolean_text(value: Column) -> Column:
 
 def parse_double(value: Column) -> Column:
     """A decimal or infinite number as double; null for anything else."""
-    lowered = F.lower(F.regexp_replace(value, "^[+]", ""))
     return (
         F.when(~is_decimal_text(value), F.lit(None).cast("double"))
-        .when(lowered.isin("inf", "infinity"), F.lit(float("inf")))
-        .when(lowered.isin("-inf", "-infinity"), F.lit(float("-inf")))
+        .when(value == "inf", F.lit(float("inf")))
+        .when(value == "-inf", F.lit(float("-inf")))
         .otherwise(value.try_cast("double"))
     )
 

@@ -44,13 +44,16 @@ def column_role(name: str) -> str:
     return "other"
 
 
+def pick_ndvi_position(names: list[str]) -> int | None:
+    """Position of the first name with ``ndvi`` (any case) and ``2024``; else of the last with ``ndvi``."""
+    family = [i for i, name in enumerate(names) if "ndvi" in name.lower()]
+    return next((i for i in family if NDVI_YEAR in names[i]), family[-1] if family else None)
+
+
 def pick_ndvi_column(names: list[str]) -> str | None:
-    """First name with ``ndvi`` (any case) and ``2024``; else the last with ``ndvi``."""
-    for name in names:
-        if "ndvi" in name.lower() and NDVI_YEAR in name:
-            return name
-    family = [n for n in names if "ndvi" in n.lower()]
-    return family[-1] if family else None
+    """The name at :func:`pick_ndvi_position`."""
+    position = pick_ndvi_position(names)
+    return None if position is None else names[position]
 
 
 def feature_read_plan(names: list[str]) -> list[tuple[str, str, int]]:
@@ -75,7 +78,7 @@ def feature_read_plan(names: list[str]) -> list[tuple[str, str, int]]:
             placed.append((n, n, first_pos[n]))
             seen.add(n)
     if pick is not None:
-        placed.append((NDVI_OUTPUT, pick, first_pos[pick]))
+        placed.append((NDVI_OUTPUT, pick, pick_ndvi_position(names)))
     return placed
 
 
@@ -99,11 +102,17 @@ def role_expr(name: Column) -> Column:
     )
 
 
+def ndvi_position_expr(names: Column) -> Column:
+    """0-based position of the NDVI pick in a header array, or null."""
+    family = F.filter(F.transform(names, lambda n, i: F.struct(n.alias("n"), i.alias("i"))),
+                      lambda s: F.lower(s["n"]).contains("ndvi"))
+    preferred = F.filter(family, lambda s: s["n"].contains(NDVI_YEAR))
+    return F.coalesce(F.get(preferred, F.lit(0)), F.try_element_at(family, F.lit(-1)))["i"].cast("bigint")
+
+
 def ndvi_pick_expr(names: Column) -> Column:
     """The NDVI pick of a header array, or null."""
-    preferred = F.filter(names, lambda n: F.lower(n).contains("ndvi") & n.contains(NDVI_YEAR))
-    family = F.filter(names, lambda n: F.lower(n).contains("ndvi"))
-    return F.coalesce(F.try_element_at(preferred, F.lit(1)), F.try_element_at(family, F.lit(-1)))
+    return F.get(names, ndvi_position_expr(names).cast("int"))
 
 
 def _first_position(names: Column, name: Column) -> Column:
@@ -135,6 +144,6 @@ def feature_plan_expr(names: Column) -> Column:
     ndvi = F.when(
         pick.isNotNull(),
         F.array(F.struct(F.lit(NDVI_OUTPUT).alias("out_name"), pick.alias("source_name"),
-                         _first_position(names, pick).cast("bigint").alias("source_position"))),
+                         ndvi_position_expr(names).alias("source_position"))),
     ).otherwise(F.array().cast("array<struct<out_name:string,source_name:string,source_position:bigint>>"))
     return F.concat(coords, req, ndvi)

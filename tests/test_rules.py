@@ -144,3 +144,29 @@ def test_scaled_values_lie_in_unit_range_and_are_stable(spark, values):
     twice = [r["x"] for r in S.minmax_scale(once).collect()]
     for a, b in zip(got, twice):
         assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_quotes_inside_fields_and_repeated_ndvi_names(spark):
+    # Made-up lines: text after a closing quote, a blank before an opening one, a lone quote.
+    from floodframe.functions import csvtext, names
+
+    lines = {'"abc"def,x': ['"abc"def', "x"], ' "a,b",c': [' "a,b"', "c"], 'a",b': ['a"', "b"],
+             '"a,""b""",': ['a,"b"', ""], ",": ["", ""], '"",x': ["", "x"]}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = {row["line"]: row["fields"] for row in rows.select("line", csvtext.csv_fields(rows["line"]).alias("fields")).collect()}
+    assert found == lines
+
+    headers = [["ndvi", "lat", "ndvi"], ["NDVI_2024", "b", "NDVI_2024"], ["a"], []]
+    table = spark.createDataFrame([(i, header) for i, header in enumerate(headers)], "i int, names array<string>")
+    picks = {row["i"]: row["p"] for row in table.select("i", names.ndvi_position_expr(table["names"]).alias("p")).collect()}
+    assert picks == {0: 2, 1: 0, 2: None, 3: None}
+    assert [names.pick_ndvi_position(header) for header in headers] == [2, 0, None, None]
+
+
+def test_only_plain_infinities_are_numbers(spark):
+    from floodframe.functions import csvtext
+
+    values = ["inf", "-inf", "Inf", "INF", "infinity", "-Infinity", "1e3", "x"]
+    rows = spark.createDataFrame([(value,) for value in values], "v string")
+    found = [row[0] for row in rows.select(csvtext.parse_double(rows["v"])).collect()]
+    assert found == [float("inf"), float("-inf"), None, None, None, None, 1000.0, None]
