@@ -28,10 +28,10 @@ from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null
 
 # Deduplicated cells broadcast to every task at most (about 100 MB as hash relation).
 BROADCAST_CELL_LIMIT = 4_000_000
-# Rasters handled in one multi-raster pass (their grid rows are held on the driver).
-MAX_RASTERS = 10_000
 # Spread of keys given to points that cannot match any cell.
 NO_MATCH_SPREAD = 4096
+# Gives the lookup its columns where there is no usable raster.
+_NO_GRID = Grid("", 0, 0, None, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
 
 
 class DegenerateTransform(ValueError):
@@ -65,10 +65,7 @@ def load_grid(grids: DataFrame, raster_id: str) -> Grid:
 
 def load_usable_grids(grids: DataFrame) -> list[Grid]:
     """Grids with a non-zero determinant (others are skipped), by raster id."""
-    rows = _grid_rows(grids).filter("usable").orderBy("raster_id").limit(MAX_RASTERS + 1).collect()
-    if len(rows) > MAX_RASTERS:
-        raise ValueError(f"more than {MAX_RASTERS} rasters; look them up in groups")
-    return [_grid_from_row(r) for r in rows]
+    return [_grid_from_row(r) for r in _grid_rows(grids).filter("usable").orderBy("raster_id").collect()]
 
 
 def _grid_params(g: Grid) -> Column:
@@ -188,10 +185,10 @@ def lookup(points: DataFrame, cells: DataFrame, g: Grid, rounding: str = "trunc"
 def lookup_all(points: DataFrame, cells: DataFrame, grids: list[Grid],
                keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``raster_id, grid_row, grid_col, inside, valid, cell_value, nodata``:
-    one row per point and raster."""
-    per_raster = points.select(
-        *[F.col(f"`{c}`") for c in keep], "lat", "lon",
-        F.explode(F.array(*[_grid_params(g) for g in grids])).alias("_g"))
+    one row per point and raster; no rows without rasters."""
+    params = F.array(*[_grid_params(g) for g in grids]) if grids else F.array(_grid_params(_NO_GRID))
+    per_raster = points.filter(F.lit(bool(grids))).select(
+        *[F.col(f"`{c}`") for c in keep], "lat", "lon", F.explode(params).alias("_g"))
     located = _locate_with(per_raster, "_g", "trunc", "lat", "lon")
     spread = _spread_source(points, [*keep, "lat", "lon"])
     jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread)

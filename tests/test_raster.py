@@ -151,3 +151,14 @@ def test_unmatched_spread_hashes_fixed_width_columns_only(spark, small_dir):
     hashed = re.search(r"xxhash64\(([^)]*)\)", plan).group(1)
     assert "point_id" in hashed and "lat" in hashed and "note" not in hashed
     assert looked.count() == 2
+
+
+def test_no_usable_raster_gives_no_rows(spark):
+    # A made-up point without any raster to look it up in.
+    from floodframe.operators import raster as R
+
+    points = spark.createDataFrame([(1, 10.0, 20.0)], "point_id bigint, lat double, lon double")
+    cells = spark.createDataFrame([], "raster_id string, grid_row bigint, grid_col bigint, value double")
+    found = R.lookup_all(points, cells, [], ["point_id"])
+    assert found.columns[:2] == ["point_id", "raster_id"]
+    assert found.count() == 0
