@@ -90,9 +90,19 @@ def preview_extracted(spark: SparkSession, tables_dir: str, n: int = 10,
     return Preview(rows, rows.count(), len(rows.columns) - 1, int(size))
 
 
-def preview_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of the extracted table in input order, with ``row_index``."""
-    return preview_extracted(spark, tables_dir, n).rows
+def preview_table(spark: SparkSession, tables_dir: str, n: int = 10,
+                  report_dir: str | None = None) -> DataFrame:
+    """The first ``n`` rows of the extracted table in input order, with ``row_index``.
+
+    ``report_dir``, which must be new, gets one row with the preview's ``n_rows`` and
+    ``n_columns`` and the size of the written extract, ``size_bytes`` and ``size_gib``.
+    """
+    preview = preview_extracted(spark, tables_dir, n)
+    report = spark.createDataFrame(
+        [(preview.n_rows, preview.n_columns, preview.size_bytes, preview.size_gib)],
+        "n_rows bigint, n_columns bigint, size_bytes bigint, size_gib double")
+    report.write.json(report_dir or new_output_dir(spark, "preview_report"))
+    return preview.rows
 
 
 def ordered_projection(spark: SparkSession, tables_dir: str,

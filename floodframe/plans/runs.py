@@ -125,12 +125,16 @@ def log_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 def run_table(manifest: DataFrame, lines: DataFrame, audit: DataFrame | None = None) -> DataFrame:
     """Winning records: ``model, algorithm, iteration, r2, mae, rmse, fitness``.
 
-    At most six winners exist (three models, two algorithms), so their table is broadcast.
+    At most six winners exist (three models, two algorithms).  Their paths become a
+    filter on the scan, so only the winning logs are read.
     """
     a = audit if audit is not None else load_audit(manifest, lines)
-    w = F.broadcast(winners_from_audit(a))
-    recs = log_records(lines, w.select("file_path"))
-    return recs.join(w, "file_path").select("model", "algorithm", "iteration", *METRICS)
+    found = [row.asDict() for row in winners_from_audit(a).collect()]
+    w = lines.sparkSession.createDataFrame(
+        [(row["model"], row["algorithm"], row["file_path"]) for row in found],
+        "model string, algorithm string, file_path string")
+    recs = log_records(lines.filter(F.col("file_path").isin([row["file_path"] for row in found])))
+    return recs.join(F.broadcast(w), "file_path").select("model", "algorithm", "iteration", *METRICS)
 
 
 def long_series(runs: DataFrame) -> DataFrame:
@@ -197,8 +201,10 @@ def run_name_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_metric_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = file_facts(_lines(spark, tables_dir)).filter(F.col("names").isNotNull())
-    return f.select("file_path", "missing", (F.size("missing") == 0).alias("accepted"))
+    heads = _lines(spark, tables_dir).filter(F.col("line_no") == 0)
+    names = F.transform(csv_fields(F.col("line")), lambda n: F.lower(n))
+    return heads.select("file_path", missing_metrics(names).alias("missing")).withColumn(
+        "accepted", F.size("missing") == 0)
 
 
 def run_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,8 +276,16 @@ def series_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extents(run_table_for(spark, tables_dir))
 
 
-def model_comparison(spark: SparkSession, tables_dir: str, model: str = "RF") -> DataFrame:
-    return comparison_for_model(run_table_for(spark, tables_dir), model)
+def model_comparison(spark: SparkSession, tables_dir: str, model: str = "RF",
+                     output_dir: str | None = None) -> DataFrame:
+    """Write the comparison table of every model with runs and return the one of ``model``.
+
+    The tables lie in ``model=<model>`` below ``output_dir``, which must be new.
+    """
+    charts = comparisons(run_table_for(spark, tables_dir))
+    path = output_dir or new_output_dir(spark, "model_comparison")
+    charts.write.partitionBy("model").parquet(path)
+    return spark.read.schema(charts.schema).parquet(path).filter(F.col("model") == model).drop("model")
 
 
 def metrics_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,14 +318,14 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     manifest, lines = _manifest(spark, tables_dir), _lines(spark, tables_dir)
     out = output_dir or new_output_dir(spark, "run_report")
     audit = checkpointed(load_audit(manifest, lines))
-    csv_io.write_csv(audit.select("list_pos", "file_path", "status", "algorithm", "model",
-                                  F.concat_ws(";", "missing").alias("missing"), "n_records"),
-                     f"{out}/load_audit")
+    # Parquet keeps the list of missing metrics as a list.
+    audit.select("list_pos", "file_path", "status", "algorithm", "model", "missing", "n_records").write.parquet(
+        f"{out}/load_audit")
     runs = checkpointed(run_table(manifest, lines, audit))
     csv_io.write_csv(comparisons(runs), f"{out}/model_comparison", partition_by=["model"])
     csv_io.write_csv(overview(runs), f"{out}/metrics_overview")
     csv_io.write_csv(fitness_side_by_side(runs), f"{out}/fitness_comparison")
-    csv_io.write_csv(summary(runs).orderBy("report_order"), f"{out}/fitness_summary")
+    csv_io.write_csv(summary(runs).drop("n_records").orderBy("report_order"), f"{out}/fitness_summary")
     return runs
 
 

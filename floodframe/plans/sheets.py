@@ -10,7 +10,7 @@ sheet that holds most of the rows does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.functions import names as N
@@ -21,13 +21,14 @@ from floodframe.operators.describe import describe_long
 from floodframe.plans.points import quartile_sql
 from floodframe.session import new_output_dir
 from floodframe.sources import lines as L
-from floodframe.sources.csv_io import WRITE_OPTIONS
 from floodframe.sources.tables import read_table
 
 DEFAULT_PRUNED_COLUMNS = ["lat", "lon", "dem", "slope"]
 # Columns stacked from every wide sheet, bound by exact header name.
 UNION_COLUMNS = ["lat", "lon", "dem", "slope", "twi", "NDVI"]
 ROLE_SUMMARY_LIMIT = 10
+# Records of an extracted sheet that one written part holds.
+PART_RECORDS = 100_000
 
 
 def sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +57,7 @@ def versioned_column_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = L.headers(sheet_lines(spark, tables_dir))
     pick = N.ndvi_pick_expr(F.col("names"))
     return h.select("file_path", pick.alias("picked_column"),
-                    F.when(pick.isNotNull(), F.array_position("names", pick) - 1)
-                    .cast("bigint").alias("picked_position"))
+                    N.ndvi_position_expr(F.col("names")).alias("picked_position"))
 
 
 def required_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def extract_features_csv(spark: SparkSession, tables_dir: str,
     """Kept fields of every record under the feature-extraction rules, one row per field.
 
     Each sheet's kept columns are also written as CSV with the kept header, one
-    folder per sheet below ``output_dir``.
+    folder per sheet below ``output_dir``; a sheet without records gets its header.
     """
     lines = sheet_lines(spark, tables_dir)
     rec = L.records_with_header(lines).withColumn("plan", N.feature_plan_expr(F.col("names")))
@@ -189,42 +189,39 @@ def extract_features_csv(spark: SparkSession, tables_dir: str,
         F.col("p.out_name").alias("out_name"),
         F.try_element_at(F.col("fields"), (F.col("p.source_position") + 1).cast("int")).alias("value"))
     out = output_dir or new_output_dir(spark, "extract_features_csv")
-    write_extracted_sheets(rec, out, lines)
+    write_extracted_sheets(lines, out)
     return long_df
 
 
-def write_extracted_sheets(rec: DataFrame, output_dir: str, lines: DataFrame | None = None) -> None:
-    """Write each sheet's kept columns as CSV (header in every part) under ``sheet=<path>``.
+def _csv_line(values: Column) -> Column:
+    """Fields as one CSV line; null is an unquoted empty field, empty text a quoted one."""
+    quoted = F.transform(values, lambda v: F.when(
+        v.rlike('[",\r\n]|^$|^ | $'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v))
+    return F.array_join(quoted, ",", "")
 
-    Each distinct kept header needs its own write, since a CSV write has one header.
-    The distinct plans come from the header lines (one row per sheet), and the kept
-    fields of all records are written once as a Parquet table partitioned by plan
-    number below the work folder.  Each CSV write then reads only its own partition,
-    so the records are scanned and parsed once, however many headers there are.
-    ``lines`` (the sheets' line table) lets the plans be found from headers alone.
+
+def write_extracted_sheets(lines: DataFrame, output_dir: str, part_records: int = PART_RECORDS) -> None:
+    """Write each sheet's kept columns as CSV under ``sheet=<path>/part=<number>``.
+
+    All sheets are written by one job, whatever their headers.  A part holds up to
+    ``part_records`` records and starts with the kept header, so no task holds more than
+    a part of a large sheet.  Sheets that keep no column are left out.
     """
-    spark = rec.sparkSession
-    heads = L.headers(lines).select(N.feature_plan_expr(F.col("names")).alias("plan")) \
-        if lines is not None else rec.select("plan")
-    found = heads.select(F.to_json("plan").alias("_plan_key"), "plan").distinct().collect()
-    plans = [(r["_plan_key"], r["plan"]) for r in sorted(found, key=lambda r: r["_plan_key"])
-             if r["plan"]]
-    if not plans:
-        return
-    # The plan list is already on the driver, which bounds the broadcast table.
-    ids = F.broadcast(spark.createDataFrame(
-        [(key, i) for i, (key, _) in enumerate(plans)], "_plan_key string, _plan_id int"))
-    kept = rec.withColumn("_plan_key", F.to_json("plan")).join(ids, "_plan_key").select(
-        "_plan_id", F.col("file_path").alias("sheet"),
-        F.transform("plan", lambda p: F.try_element_at(
-            F.col("fields"), (p["source_position"] + 1).cast("int"))).alias("_values"))
-    stage = new_output_dir(spark, "tables/kept_fields")
-    kept.write.partitionBy("_plan_id").parquet(stage)
-    for i, (_, plan) in enumerate(plans):
-        part = spark.read.schema(kept.schema).parquet(stage).filter(F.col("_plan_id") == F.lit(i))
-        cols = [F.col("_values")[j].alias(p["out_name"]) for j, p in enumerate(plan)]
-        part.select("sheet", *cols).write.mode("append") \
-            .partitionBy("sheet").options(**WRITE_OPTIONS).csv(output_dir)
+    heads = L.headers(lines).select("file_path", N.feature_plan_expr(F.col("names")).alias("plan")).filter(
+        F.size("plan") > 0)
+    parts = L.record_counts(lines).select("file_path", F.explode(F.sequence(
+        F.lit(0), F.greatest(F.ceil(F.col("n_records") / part_records) - 1, F.lit(0)))).alias("part"))
+    headers = heads.join(parts, "file_path").select(
+        "file_path", "part", F.lit(-1).cast("bigint").alias("record_no"),
+        _csv_line(F.transform("plan", lambda p: p["out_name"])).alias("line"))
+    kept = L.records(lines).join(heads, "file_path").select(
+        "file_path", F.floor(F.col("record_no") / part_records).alias("part"), "record_no",
+        _csv_line(F.transform("plan", lambda p: F.try_element_at(
+            F.col("fields"), (p["source_position"] + 1).cast("int")))).alias("line"))
+    whole = headers.unionByName(kept).groupBy(F.col("file_path").alias("sheet"), "part").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("record_no", "line"))),
+                                 lambda row: row["line"]), "\n").alias("value"))
+    whole.write.partitionBy("sheet", "part").text(output_dir)
 
 
 # ------------------------------------------------------------------ statistics and scaling

@@ -33,3 +33,32 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck_connection(tables), sql)
+
+
+def test_union_batches_split_the_table_without_gaps(spark, small_dir):
+    from floodframe.plans import points as P
+
+    sizes = sorted((row["batch"], row["count"]) for row in P.union_batches(spark, small_dir, 100).groupBy("batch").count().collect())
+    total = P.points(spark, small_dir).count()
+    assert [batch for batch, _ in sizes] == list(range(-(-total // 100)))
+    assert {size for _, size in sizes[:-1]} == {100}
+
+
+def test_preview_writes_its_report(spark, small_dir, tmp_path):
+    from floodframe.plans import points as P
+
+    out = str(tmp_path / "report")
+    rows = P.preview_table(spark, small_dir, report_dir=out)
+    report = spark.read.json(out).first()
+    assert (report["n_rows"], report["n_columns"]) == (rows.count(), len(rows.columns) - 1)
+    assert report["size_bytes"] > 0
+
+
+def test_a_missing_input_is_an_error(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from floodframe.plans import points as P
+
+    with pytest.raises(AnalysisException):
+        P.extract_features(spark, str(tmp_path))

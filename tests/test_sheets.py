@@ -107,7 +107,7 @@ def test_each_sheet_is_written_with_its_own_kept_header(spark, request, tmp_path
     written = {}
     for folder in os.listdir(out):
         if folder.startswith("sheet="):
-            df = spark.read.options(**csv_io.READ_OPTIONS).csv(os.path.join(out, folder))
+            df = spark.read.options(**csv_io.READ_OPTIONS).csv(os.path.join(out, folder)).drop("part")
             written[unquote(folder[len("sheet="):])] = (df.columns, Counter(tuple(r) for r in df.collect()))
     assert set(written) == set(expected)
     for sheet, records in expected.items():
@@ -117,16 +117,25 @@ def test_each_sheet_is_written_with_its_own_kept_header(spark, request, tmp_path
         assert written[sheet] == (names, rows), sheet
 
 
-def test_header_only_sheets_write_no_files(spark, tmp_path):
-    import os
-
-    from floodframe.sources import lines as L
-
-    # Made-up sheets with headers (and a blank line) but no records.
+def test_header_only_sheets_get_their_kept_header(spark, tmp_path):
+    # Made-up sheets with headers (and a blank line) but no records; the last keeps no column.
     lines = spark.createDataFrame(
-        [("a.csv", 0, "lat,lon,dem"), ("a.csv", 1, ""), ("b.csv", 0, "x,y,twi,NDVI_2024")],
+        [("a.csv", 0, "lat,lon,dem,note"), ("a.csv", 1, ""), ("b.csv", 0, "x,y,twi,NDVI_2024"), ("c.csv", 0, "id")],
         "file_path string, line_no bigint, line string")
-    rec = L.records_with_header(lines).withColumn("plan", N.feature_plan_expr(F.col("names")))
     out = str(tmp_path / "kept")
-    S.write_extracted_sheets(rec, out, lines)
-    assert not any(d.startswith("sheet=") for d in os.listdir(out))
+    S.write_extracted_sheets(lines, out)
+    written = {row["sheet"]: row["value"] for row in spark.read.text(out).collect()}
+    assert written == {"a.csv": "lat,lon,dem", "b.csv": "x,y,twi,NDVI"}
+
+
+def test_large_sheets_are_written_in_parts_with_a_header_each(spark, tmp_path):
+    # A made-up sheet of five records with commas, quotes and gaps.
+    records = ['1,"a,""b""",x', "2,,y", '3,"",z', "4, d ,w", "5"]
+    lines = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(["lat,lon,note", *records])],
+                                  "file_path string, line_no bigint, line string")
+    out = str(tmp_path / "kept")
+    S.write_extracted_sheets(lines, out, part_records=2)
+    parts: dict = {}
+    for row in spark.read.text(out, wholetext=True).collect():
+        parts[row["part"]] = row["value"].rstrip("\n").split("\n")
+    assert parts == {0: ["lat,lon", '1,"a,""b"""', "2,\"\""], 1: ["lat,lon", '3,""', '4," d "'], 2: ["lat,lon", "5,"]}
