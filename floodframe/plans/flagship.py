@@ -4,12 +4,9 @@
 of the annual raster under each point -> rows with any gap dropped -> every column
 scaled to [0, 1] -> CSV.
 
-The scaling needs two passes over the enriched rows (ranges, then the projection).
-When the raster's cells are broadcast, the second pass simply repeats the scan and
-the map-side join, which costs less than writing and re-reading the intermediate.
-When the raster is too large to broadcast, the join shuffles, so the enriched,
-complete rows are written once as a Parquet table in the shared work folder and
-both passes read that table.
+The scaling needs two passes over the enriched rows (ranges, then the projection), so
+the complete rows are written once as a Parquet table in the shared work folder and
+both passes read that.
 """
 
 from __future__ import annotations
@@ -39,9 +36,8 @@ def flood_feature_table(spark: SparkSession, tables_dir: str, raster_id: str = A
                         output_dir: str | None = None) -> DataFrame:
     """The scaled feature table (all columns double), written as CSV and read back."""
     grid = R.load_grid(read_table(spark, tables_dir, "raster_grids"), raster_id)
-    complete = S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id, grid))
-    if grid.n_cells > R.BROADCAST_CELL_LIMIT:
-        complete = materialized(complete, "flood_features")
+    complete = materialized(
+        S.drop_incomplete_rows(enriched_features(spark, tables_dir, raster_id, grid)), "flood_features")
     scaled = S.minmax_scale(complete)
     path = output_dir or new_output_dir(spark, "flood_feature_table")
     csv_io.write_csv(scaled, path)

@@ -2,7 +2,7 @@
 
 Storage order is files by name, then row position inside the file.  Parquet exposes
 the position as ``_metadata.row_index``; a small per-file count table turns it into
-a table-wide ``row_index``.  Only file names and counts reach the driver.
+a table-wide ``row_index``.
 """
 
 from __future__ import annotations
@@ -10,15 +10,12 @@ from __future__ import annotations
 import posixpath
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodframe.session import table_path
 
-# Above this many files the per-file offsets are joined with a shuffle, not broadcast.
-MAX_BROADCAST_FILES = 200_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; a missing table raises PATH_NOT_FOUND."""
@@ -54,18 +51,12 @@ def with_storage_index(spark: SparkSession, path: str, out_col: str = "row_index
     if len(files) == 1:
         return located.withColumn(out_col, F.col("_row_in_file")).drop(
             "_file_path", "_file_name", "_row_in_file")
-    counts = {r["_file_path"]: r["n"] for r in
-              located.groupBy("_file_path").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    by_name = sorted(counts, key=lambda p: (posixpath.basename(p), p))
-    for p in by_name:
-        offsets.append((p, running))
-        running += counts[p]
-    offset_df = spark.createDataFrame(offsets, "_file_path string, _offset bigint")
-    if len(offsets) <= MAX_BROADCAST_FILES:
-        offset_df = F.broadcast(offset_df)
+    # One row per file; each file's offset is the sum of the counts before it.
+    earlier = Window.orderBy("_file_name", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = located.groupBy("_file_name", "_file_path").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file_path", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        located.join(offset_df, "_file_path")
+        located.join(offsets, "_file_path")
         .withColumn(out_col, F.col("_offset") + F.col("_row_in_file"))
         .drop("_file_path", "_file_name", "_row_in_file", "_offset")
     )
