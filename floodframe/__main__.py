@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from floodframe.plans import flagship, points, raster, runs, sheets
+from floodframe.plans import factors, flagship, points, raster, runs, sheets
 
-MODULES = [flagship, points, raster, runs, sheets]
+MODULES = [factors, flagship, points, raster, runs, sheets]
 
 
 def jobs() -> dict:

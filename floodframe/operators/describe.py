@@ -53,7 +53,7 @@ def _bucket(v: Column, low: Column, high: Column, wide: bool) -> Column:
     return F.when(v <= low, 0).when(v >= high, BUCKETS - 1).otherwise(inner).cast("int")
 
 
-def _values_at_ranks(base: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+def values_at_ranks(base: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, rank, value`` for ranks (from 0) given with the ends of their interval.
 
     ``ranks`` has ``keys``, ``rank``, ``left`` (the rank within the interval), ``low`` and ``high``.
@@ -99,7 +99,7 @@ def describe_long(long_df: DataFrame, keys: list[str], value: str = "value",
     wanted = F.array_distinct(F.array(*[end(place).cast("bigint") for place in places for end in (F.floor, F.ceil)]))
     ranks = stats.select(*keys, F.explode(wanted).alias("rank"), "min", "max").select(
         *keys, "rank", F.col("rank").alias("left"), F.col("min").alias("low"), F.col("max").alias("high"))
-    values = _values_at_ranks(base, ranks, keys).groupBy(*keys).agg(
+    values = values_at_ranks(base, ranks, keys).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
     quartiles = []
     for place, name in zip(places, names, strict=True):
