@@ -61,15 +61,18 @@ def encode(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         fits = (_greater(most[half], count - half) <= bits) & (left >= count)
         if not fits.any():
             break  # then no denser one fits either
-        choice[fits] = selector
+        np.copyto(choice, selector, where=fits)
     counts = np.array([max(count, 1) for count, _ in SELECTORS])
-    at, found = starts[starts < ends], []
-    stop = ends[starts < ends]
+    begins = np.zeros(ids.size, bool)  # where a word begins
+    steps_on = counts[choice].astype(np.int64)
+    at, stop = starts[starts < ends], ends[starts < ends]
     while at.size:  # all runs move on together
-        found.append(at)
-        at = at + counts[choice[at]]
-        at, stop = at[at < stop], stop[at < stop]
-    first = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        begins[at] = True
+        at = at + steps_on[at]
+        going = at < stop
+        if not going.all():
+            at, stop = at[going], stop[going]
+    first = np.flatnonzero(begins)
     chosen = choice[first].astype(np.uint64)
     coded = chosen << _PAYLOAD
     for selector, (count, bits) in enumerate(SELECTORS[:-1]):

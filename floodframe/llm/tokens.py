@@ -132,7 +132,11 @@ class PieceTokenizer:
         ids, before = self._gathered(at)
         ends = before[counts[1:]]
         offsets = np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
-        return np.insert(ids.astype(np.uint32), ends, end_id), offsets
+        out = np.full(offsets[-1], end_id, np.uint32)
+        inner = np.ones(out.size, bool)
+        inner[offsets[1:] - 1] = False  # each text's last place
+        out[inner] = ids
+        return out, offsets
 
 
 def tokenizer(path: str) -> PieceTokenizer:
