@@ -8,7 +8,8 @@ ids of the pieces it has met and sends only new ones to the tokenizer.
 from __future__ import annotations
 
 import os
-from itertools import islice
+from itertools import compress, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ import pyarrow as pa
 from floodframe.llm.common import worker_state
 
 #: Pieces that a worker keeps before it starts afresh.
-MOST_PIECES = 700_000
+MOST_PIECES = 800_000
 #: New pieces that go to the tokenizer as one text, with this mark after each.
-_TOGETHER, _MARK = 1000, "\x00"
+_TOGETHER, _MARK, _MODEL_MARK = 1000, "\x00", "Ā"
 
 
 class _Numbers(dict[str, int]):
@@ -34,7 +35,7 @@ class PieceTokenizer:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         if self._ids("a b") != self._ids("a") + self._ids("b"):
@@ -47,6 +48,13 @@ class PieceTokenizer:
         #: Points that get a token of their own after a word.
         self._points = {point: own[0] for point in ".," if len(own := self._ids(point)) == 1
                         and self._ids(f"a{point}") == [*self._ids("a"), *own]}
+        # Words of small letters need no normalising or splitting: the model alone is faster.
+        # It spells the zero character as the byte-level alphabet does.
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        probe = "the {0} quick brown foxes {0} jumped overzealously"
+        self._plain = self._model.encode(probe.format(_MODEL_MARK), add_special_tokens=False).ids == (
+            self._ids(probe.format(_MARK)))
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -72,6 +80,14 @@ class PieceTokenizer:
         self._flat[self._used: self._used + ids.size] = ids
         self._used += ids.size
 
+    def _store_together(self, tokenizer: Any, mark: str, pieces: list[str]) -> None:
+        """Learn pieces that do not hold the mark, many in one text."""
+        texts = [f" {mark} ".join([*pieces[at: at + _TOGETHER], ""]) for at in range(0, len(pieces), _TOGETHER)]
+        found = [np.array(one.ids, np.uint32) for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        marks = np.flatnonzero(ids == self._mark)
+        self._store(pieces, np.diff(marks, prepend=-1) - 1, np.delete(ids, marks))
+
     def _learn(self) -> None:
         """Find the ids of all pieces numbered since the last time."""
         plain, marked, derived, words = [], [], [], []
@@ -90,12 +106,9 @@ class PieceTokenizer:
         known = len(self._numbers)
         of_word = np.array([self._numbers[word] for word in words], np.int64)
         plain += islice(self._numbers, known, None)
-        texts = [f" {_MARK} ".join([*plain[at: at + _TOGETHER], ""]) for at in range(0, len(plain), _TOGETHER)]
-        found = [np.array(one.ids, np.uint32)
-                 for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *found])
-        marks = np.flatnonzero(ids == self._mark)
-        self._store(plain, np.diff(marks, prepend=-1) - 1, np.delete(ids, marks))
+        small = [self._plain and piece.isascii() and piece.isalpha() and piece.islower() for piece in plain]
+        self._store_together(self._model, _MODEL_MARK, list(compress(plain, small)))
+        self._store_together(self._tokenizer, _MARK, [piece for piece, own in zip(plain, small, strict=True) if not own])
         alone = [self._ids(piece) for piece in marked]
         self._store(marked, np.array([len(own) for own in alone], np.int64),
                     np.array([i for own in alone for i in own], np.uint32))
