@@ -105,14 +105,6 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def removed_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
-    outline, cut = substring_dedup.cut_repeated_strings(documents(spark, tables_dir))
-    stops = F.filter("removed", lambda _, at: at % 2 == 1)
-    starts = F.filter("removed", lambda _, at: at % 2 == 0)
-    digests = cut.select(
-        F.col("doc_id").alias("cut_id"), F.col("key").alias("cut_key"), F.size(starts).cast("long").alias("n_spans"),
-        F.aggregate(F.zip_with(stops, starts, lambda stop, start: stop - start), F.lit(0).cast("long"),
-                    lambda total, part: total + part).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
-    rows = outline.join(digests, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("key") == F.col("cut_key")), "left")
-    none = F.lit(0).cast("long")
-    return rows.select("doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
-                       F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))
+    cut = substring_dedup.cut_repeated_strings(documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,15 +2,15 @@
 
 Each window of ``length`` bytes belongs to the smallest hashed ``ANCHOR``-byte string in it.
 Equal windows have equal anchors at equal places, so only the surroundings of anchors
-that repeat need a closer look.  Surroundings with the same anchor meet in one shard,
-equal ones as a single row; a suffix array of the shard finds the windows that repeat.
-The windows around an anchor with too many different surroundings for one shard are
-compared one by one instead, spread over all tasks.
+that repeat need a closer look.  Hashes come first: surroundings that occur more than once
+repeat as a whole.  Bytes travel only for anchors that also have surroundings of their own;
+these meet in one shard, equal ones as a single row, and a suffix array of the shard finds
+the windows that repeat.  The windows around an anchor with too many different
+surroundings for one shard are compared one by one instead, spread over all tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodframe.llm.common import binary_buffer, runs, steps, text_buffer, text_key
-from floodframe.llm.suffix_array import repeated_windows, window_hashes
+from floodframe.llm.suffix_array import repeated_windows, span_hashes, window_hashes
 from floodframe.session import materialized
 
 LENGTH = 200
@@ -31,8 +31,8 @@ _STRETCH = 1 << 19
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, anchor hash, and first and last window start of each stretch of windows that
-    share an anchor."""
+    """Row, hashes of the anchor and of all bytes, and first and last window start of each
+    stretch of windows that share an anchor."""
     width = length - ANCHOR + 1
     place_bits = np.uint64((2 * _STRETCH - 1).bit_length())
     for start in range(0, data.size, _STRETCH):
@@ -58,25 +58,20 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
         new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
         first = np.flatnonzero(new)
         last = np.append(first[1:], at.size) - 1
-        yield row[first], hashes[anchor[first]], at[first] - offsets[row[first]], at[last] - offsets[row[first]]
+        begin = offsets[row[first]]
+        digest = span_hashes(part, at[first] - start, at[last] - start + length)
+        yield row[first], hashes[anchor[first]], digest, at[first] - begin, at[last] - begin
 
 
-def _outlined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in steps(batch):
-            data, offsets = text_buffer(part.column("text"))
-            found = list(_anchors(data, offsets, length)) or [(np.zeros(0, np.int64),) * 4]
-            row, anchor, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
-            edges = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
-            raw = memoryview(data)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "key": part.column("key"),
-                "n_bytes": pa.array(np.diff(offsets)),
-                "sha256": pa.array([hashlib.sha256(raw[a:b]).hexdigest()
-                                    for a, b in zip(offsets[:-1], offsets[1:], strict=True)]),
-                "anchors": pa.ListArray.from_arrays(edges, pa.array(anchor.astype(np.uint64).view(np.int64))),
-                "first": pa.ListArray.from_arrays(edges, pa.array(first.astype(np.int32))),
-                "last": pa.ListArray.from_arrays(edges, pa.array(last.astype(np.int32)))})
+            for row, anchor, digest, first, last in _anchors(*text_buffer(part.column("text")), length):
+                rows = pa.array(row)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id").take(rows), "key": part.column("key").take(rows),
+                    "anchor": pa.array(anchor.view(np.int64)), "digest": pa.array(digest.view(np.int64)),
+                    "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32))})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -84,15 +79,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         for part in steps(batch):
             data, offsets = text_buffer(part.column("text"))
             marks = part.column("marks")
-            counts = np.diff(marks.offsets.to_numpy())
-            row = np.repeat(np.arange(part.num_rows), counts)
-            anchor, first, last = marks.flatten().flatten()
+            row = np.repeat(np.arange(part.num_rows), np.diff(marks.offsets.to_numpy()))
+            anchor, n, first, last = marks.flatten().flatten()
             start = offsets[row] + first.to_numpy()
             stop = offsets[row] + last.to_numpy() + length
             raw = memoryview(data)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(row)), "key": part.column("key").take(pa.array(row)),
-                "first": first, "anchor": anchor,
+                "anchor": anchor, "n": n, "first": first,
                 "bytes": pa.array([raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)],
                                   pa.binary())})
 
@@ -108,6 +102,7 @@ def _merged_starts(repeated: np.ndarray, length: int) -> list[int]:
 
 
 def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Repeated parts of the surroundings that occur once, as places in their documents."""
     held: list[pa.RecordBatch] = []
     size = 0
 
@@ -115,21 +110,14 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -
         rows = pa.concat_batches(held)
         data, edges = binary_buffer(rows.column("bytes"))
         repeated = repeated_windows(data, edges, length)
-        often = rows.column("n").to_numpy() > 1
-        spans = []
-        for many, a, b in zip(often, edges[:-1], edges[1:], strict=True):
-            spans.append([0, int(b - a)] if many else _merged_starts(repeated[a:b], length))
+        single = np.flatnonzero(rows.column("n").to_numpy() == 1)
+        first = rows.column("first").to_numpy()
+        spans = [[int(first[i]) + at for at in _merged_starts(repeated[edges[i]: edges[i + 1]], length)] for i in single]
         return pa.RecordBatch.from_arrays(
-            [rows.column("anchor"), rows.column("digest"), pa.array(spans, pa.list_(pa.int32()))],
-            names=["anchor", "digest", "spans"])
+            [*(rows.column(name).take(pa.array(single)) for name in ("doc_id", "key")),
+             pa.array(spans, pa.list_(pa.int32()))], names=["doc_id", "key", "spans"])
 
     for group in runs(batches, "anchor"):
-        if group.num_rows == 1:  # the same surroundings everywhere
-            if group.column("n")[0].as_py() > 1:
-                spans = pa.array([[0, len(group.column("bytes")[0].as_buffer())]], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [group.column("anchor"), group.column("digest"), spans], names=["anchor", "digest", "spans"])
-            continue
         more = sum(len(part.as_buffer()) for part in group.column("bytes"))
         if held and size + more > shard_bytes:
             yield judged()
@@ -141,102 +129,97 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every window of the surroundings, as a hash and its place there."""
+    """Every window of the surroundings, as a hash and its place in the document."""
     for batch in batches:
-        for first in range(0, batch.num_rows, 1000):
-            part = batch.slice(first, 1000)
+        for begin in range(0, batch.num_rows, 1000):
+            part = batch.slice(begin, 1000)
             data, edges = binary_buffer(part.column("bytes"))
             counts = np.diff(edges) - length + 1
             row = np.repeat(np.arange(part.num_rows), counts)
             at = np.arange(row.size) - np.repeat(np.cumsum(counts) - counts, counts)
             hashes = window_hashes(data, length)[edges[row] + at]
+            start = part.column("first").to_numpy()[row] + at
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(name).take(pa.array(row)) for name in ("anchor", "digest", "n")),
-                 pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                names=["anchor", "digest", "n", "at", "window"])
-
-
-def _covered_one_by_one(different: DataFrame, length: int) -> DataFrame:
-    """As the suffix arrays give it, but each window is counted by itself."""
-    windows = different.mapInArrow(lambda batches: _windows(batches, length),
-                                   "anchor long, digest long, n long, at int, window long")
-    repeated = materialized(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where(
-        "n > 1").select("anchor", "window"), "repeated-windows")
-    return windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "digest").agg(
-        F.flatten(F.collect_list(F.array("at", F.col("at") + length))).alias("spans"))
+                [*(part.column(name).take(pa.array(row)) for name in ("doc_id", "key", "anchor", "n")),
+                 pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64))],
+                names=["doc_id", "key", "anchor", "n", "start", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in steps(batch):
             data, offsets = text_buffer(part.column("text"))
-            flat = part.column("spans")
-            runs_of_rows, kept = [], []
-            for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-                spans = np.array(flat[row].as_py(), np.int64).reshape(-1, 2)
+            removed, kept = [], []
+            for found, a, b in zip(part.column("spans"), offsets[:-1], offsets[1:], strict=True):
+                if not found.is_valid:
+                    removed.append([])
+                    kept.append(memoryview(data[a:b]))
+                    continue
+                spans = found.values.to_numpy().astype(np.int64).reshape(-1, 2)
                 spans = spans[np.argsort(spans[:, 0], kind="stable")]
                 stops = np.maximum.accumulate(spans[:, 1])
-                new = np.append(True, spans[1:, 0] > stops[:-1])
-                starts = spans[new, 0]
-                stops = stops[np.append(np.flatnonzero(new)[1:], len(spans)) - 1]
-                keep = np.ones(b - a, bool)
-                for first, last in zip(starts, stops, strict=True):
-                    keep[first:last] = False
-                runs_of_rows.append(np.stack([starts, stops], axis=1).ravel())
-                kept.append(data[a:b][keep].tobytes())
+                new = np.flatnonzero(np.append(True, spans[1:, 0] > stops[:-1]))
+                starts, stops = spans[new, 0], stops[np.append(new[1:], len(spans)) - 1]
+                edges = np.concatenate([[0], np.stack([starts, stops], axis=1).ravel(), [b - a]]) + a
+                removed.append((edges[1:-1] - a).tolist())
+                kept.append(b"".join(data[i:j] for i, j in edges.reshape(-1, 2)))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "key": part.column("key"),
-                "removed": pa.array(runs_of_rows, pa.list_(pa.int64())),
-                "kept": pa.array(kept, pa.binary())})
+                "doc_id": part.column("doc_id"), "n_bytes": pa.array(np.diff(offsets)),
+                "removed": pa.array(removed, pa.list_(pa.int64())), "kept": pa.array(kept, pa.binary())})
 
 
-def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
-    """(outline, cut): all documents, and what is left of those with repeated strings.
+def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Every document without the strings of ``length`` bytes that occur more than once.
 
     Texts count as UTF-8 bytes, null ones as empty.  A byte goes if a string of ``length``
     bytes that covers it also starts anywhere else, in the same document too; strings are
     judged on the texts as given.  Repeated rows therefore remove each other whole.
-    ``outline`` has ``doc_id``, ``key`` (the text's hash), ``n_bytes`` and ``sha256`` per row; ``cut`` has,
-    once per id and key, ``removed`` (start, stop, start, stop...) and the ``kept`` bytes, which may
-    split a character.
+    Returns a row per row: ``doc_id``, ``n_bytes``, ``removed`` (start, stop, start, stop...) and the
+    ``kept`` bytes, which may split a character.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be above {ANCHOR}")
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    place = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, key long"
+    # Both joins below take these columns, so that Spark shuffles the texts once.
     texts = documents.select("doc_id", text_key().alias("key"), "text")
-    outline = materialized(texts.mapInArrow(
-        lambda batches: _outlined(batches, length),
-        f"doc_id {id_type}, key long, n_bytes long, sha256 string, "
-        "anchors array<long>, first array<int>, last array<int>"), "outline")
-    repeated = outline.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(
-        "count > 1").select("anchor")
-    marks = outline.select("doc_id", "key", F.explode(F.arrays_zip("anchors", "first", "last")).alias("mark")).select(
-        F.col("doc_id").alias("mark_id"), F.col("key").alias("mark_key"), F.col("mark.anchors").alias("anchor"),
-        F.col("mark.first").alias("first"), F.col("mark.last").alias("last"))
-    marks = marks.join(repeated, "anchor").groupBy("mark_id", "mark_key").agg(
-        F.collect_set(F.struct("anchor", "first", "last")).alias("marks"))
-    marked = materialized(texts.join(
-        marks, F.col("doc_id").eqNullSafe(F.col("mark_id")) & (F.col("key") == F.col("mark_key"))).select(
-        "doc_id", "key", "text", "marks"), "marked-texts")
-
-    places = materialized(marked.mapInArrow(
-        lambda batches: _surroundings(batches, length),
-        f"doc_id {id_type}, key long, first int, anchor long, bytes binary").withColumn(
-        "digest", F.xxhash64("bytes")), "surroundings")
-    different = materialized(places.groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.any_value("bytes").alias("bytes")), "different-surroundings")
-    crowded = materialized(different.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(
-        F.col("size") > shard_bytes).select("anchor"), "crowded-anchors")
-    covered = different.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions(
-        "anchor").mapInArrow(lambda batches: _covered(batches, length, shard_bytes),
-                             "anchor long, digest long, spans array<int>").where(F.size("spans") > 0)
-    covered = materialized(covered.unionByName(
-        _covered_one_by_one(different.join(crowded, "anchor", "left_semi"), length)), "covered")
-    spans = places.select("doc_id", "key", "first", "anchor", "digest").join(covered, ["anchor", "digest"]).groupBy(
-        F.col("doc_id").alias("span_id"), F.col("key").alias("span_key")).agg(F.flatten(F.collect_set(
-            F.transform("spans", lambda at: at + F.col("first")))).alias("spans"))
-    cut = marked.select("doc_id", "key", "text").dropDuplicates(["doc_id", "key"]).join(
-        spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("key") == F.col("span_key"))).select(
-        "doc_id", "key", "text", "spans").mapInArrow(
-        _cut, f"doc_id {id_type}, key long, removed array<long>, kept binary")
-    return outline.select("doc_id", "key", "n_bytes", "sha256"), cut
+
+    def with_text(rows: DataFrame, how: str) -> DataFrame:
+        rows = rows.withColumnsRenamed({"doc_id": "own_id", "key": "own_key"})
+        return texts.join(rows, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")),
+                          how).drop("own_id", "own_key")
+
+    stretches = materialized(texts.mapInArrow(
+        lambda batches: _stretches(batches, length),
+        f"{place}, anchor long, digest long, first int, last int"), "stretches")
+    anchors = materialized(stretches.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("differ")).where(
+        "n > 1").drop("n"), "repeated-anchors")
+    repeated = materialized(stretches.join(anchors, "anchor"), "repeated-stretches")
+    variants = materialized(repeated.where("differ").groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first", "last")).alias("place")).select(
+        "anchor", "digest", "n", "place.*"), "different-surroundings")
+    unsettled = materialized(variants.groupBy("anchor").agg(
+        F.min("n").alias("least"), F.sum(F.col("last") - F.col("first") + length).alias("size")).where(
+        "least = 1").select("anchor", (F.col("size") > shard_bytes).alias("crowded")), "unsettled-anchors")
+
+    def surroundings(crowded: bool) -> DataFrame:
+        marks = variants.join(unsettled.where(F.col("crowded") == crowded), "anchor").groupBy("doc_id", "key").agg(
+            F.collect_list(F.struct("anchor", "n", "first", "last")).alias("marks"))
+        return with_text(marks, "inner").select("doc_id", "key", "text", "marks").mapInArrow(
+            lambda batches: _surroundings(batches, length), f"{place}, anchor long, n long, first int, bytes binary")
+
+    settled = repeated.where("not differ").select("doc_id", "key", "first", "last").unionByName(
+        repeated.where("differ").join(variants.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
+            "doc_id", "key", "first", "last"))
+    in_shards = surroundings(crowded=False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: _covered(batches, length, shard_bytes), f"{place}, spans array<int>")
+    windows = surroundings(crowded=True).mapInArrow(
+        lambda batches: _windows(batches, length), f"{place}, anchor long, n long, start int, window long")
+    one_by_one = windows.where("n = 1").join(windows.groupBy("anchor", "window").agg(F.sum("n").alias("times")).where(
+        "times > 1"), ["anchor", "window"])
+    spans = settled.select("doc_id", "key", F.array("first", F.col("last") + length).alias("spans")).unionByName(
+        in_shards.where(F.size("spans") > 0)).unionByName(
+        one_by_one.select("doc_id", "key", F.array("start", F.col("start") + length).alias("spans")))
+    spans = spans.groupBy("doc_id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return with_text(spans, "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut, f"{place.split(',')[0]}, n_bytes long, removed array<long>, kept binary")

@@ -23,6 +23,14 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:-size]) * back[: data.size - size + 1])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start to its stop."""
+    forward, back = powers(1 << max(int(data.size).bit_length(), 20))
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[: data.size], out=sums[1:])
+    return mixed((sums[stops] - sums[starts]) * back[starts])
+
+
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the end mark (0) is."""
     place = np.arange(text.size, dtype=np.int32)
@@ -118,10 +126,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         number = np.empty(text.size, np.int32)
         number[leftmost] = np.arange(leftmost.size)
         size = np.append(np.diff(leftmost) + 1, 1)
-        forward, back = powers(1 << max(int(text.size).bit_length(), 20))
-        sums = np.zeros(text.size + 1, np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * forward[: text.size], out=sums[1:])
-        content = (sums[leftmost + size] - sums[leftmost]) * back[leftmost]
+        content = span_hashes(text, leftmost, leftmost + size)
         own = number[rough]
         new = (content[own][1:] != content[own][:-1]) | (size[own][1:] != size[own][:-1])
         names = np.empty(leftmost.size, np.int64)
