@@ -202,19 +202,20 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
         F.min("n").alias("least"), F.sum(F.col("last") - F.col("first") + length).alias("size")).where(
         "least = 1").select("anchor", (F.col("size") > shard_bytes).alias("crowded")), "unsettled-anchors")
 
-    def surroundings(crowded: bool) -> DataFrame:
+    def marked(crowded: bool) -> DataFrame:
         marks = variants.join(unsettled.where(F.col("crowded") == crowded), "anchor").groupBy("doc_id", "key").agg(
             F.collect_list(F.struct("anchor", "n", "first", "last")).alias("marks"))
-        return with_text(marks, "inner").select("doc_id", "key", "text", "marks").mapInArrow(
-            lambda batches: _surroundings(batches, length), f"{place}, anchor long, n long, first int, bytes binary")
+        return with_text(marks, "inner").select("doc_id", "key", "text", "marks")
 
     settled = repeated.where("not differ").select("doc_id", "key", "first", "last").unionByName(
         repeated.where("differ").join(variants.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
             "doc_id", "key", "first", "last"))
-    in_shards = surroundings(crowded=False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    in_shards = marked(crowded=False).mapInArrow(
+        lambda batches: _surroundings(batches, length),
+        f"{place}, anchor long, n long, first int, bytes binary").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _covered(batches, length, shard_bytes), f"{place}, spans array<int>")
-    windows = surroundings(crowded=True).mapInArrow(
-        lambda batches: _windows(batches, length), f"{place}, anchor long, n long, start int, window long")
+    windows = marked(crowded=True).mapInArrow(
+        lambda batches: _windows(_surroundings(batches, length), length), f"{place}, anchor long, n long, start int, window long")
     one_by_one = windows.where("n = 1").join(windows.groupBy("anchor", "window").agg(F.sum("n").alias("times")).where(
         "times > 1"), ["anchor", "window"])
     spans = settled.select("doc_id", "key", F.array("first", F.col("last") + length).alias("spans")).unionByName(
