@@ -25,9 +25,9 @@ from floodframe.session import materialized
 LENGTH = 200
 ANCHOR = 32
 #: Bytes that one suffix array covers.
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 #: Window starts that one anchor search covers.
-_STRETCH = 1 << 19
+_STRETCH = 1 << 17
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -210,9 +210,9 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
     settled = repeated.where("not differ").select("doc_id", "key", "first", "last").unionByName(
         repeated.where("differ").join(variants.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
             "doc_id", "key", "first", "last"))
-    in_shards = marked(crowded=False).mapInArrow(
-        lambda batches: _surroundings(batches, length),
-        f"{place}, anchor long, n long, first int, bytes binary").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    surroundings = marked(crowded=False).mapInArrow(
+        lambda batches: _surroundings(batches, length), f"{place}, anchor long, n long, first int, bytes binary")
+    in_shards = surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _covered(batches, length, shard_bytes), f"{place}, spans array<int>")
     windows = marked(crowded=True).mapInArrow(
         lambda batches: _windows(_surroundings(batches, length), length), f"{place}, anchor long, n long, start int, window long")
