@@ -25,9 +25,9 @@ from floodframe.session import materialized
 LENGTH = 200
 ANCHOR = 32
 #: Bytes that one suffix array covers.
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 19
 #: Window starts that one anchor search covers.
-_STRETCH = 1 << 17
+_STRETCH = 1 << 19
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
