@@ -3,9 +3,10 @@
 Vectors get one more component that makes all of them equally long, which turns the
 largest inner product into the smallest distance.  Centroids come from a bounded
 sample.  Each vector goes to the list of its nearest centroid, and near a border to
-other lists as well.  A query reads the lists whose centroids are not much farther than
-the nearest one.  A graph over the centroids finds them.  Long lists are split into
-blocks that are searched apart, so a list's size never reaches one task.
+other lists as well; a graph over the centroids finds them.  A query reads the lists whose
+centroids are not much farther than the nearest one, and the more of them the more lists
+there are.  Long lists are split into blocks that are searched apart, so a list's size
+never reaches one task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from floodframe.session import materialized
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Sizes of the index; the defaults hold a mean recall above 0.9 on clustered data."""
+    """Sizes of the index; the defaults hold a mean recall above 0.9, on vectors without clusters too."""
 
     list_vectors: int = 1000     # vectors that a list should hold
     most_lists: int = 4096       # centroids, all in memory
@@ -33,9 +34,14 @@ class SearchSettings:
     border: float = 1.05         # a list within so many times the nearest distance gets a copy
     most_copies: int = 3
     reach: float = 1.6           # lists within so many times the nearest distance are read
-    most_probes: int = 24
+    least_probes: int = 24       # lists that a query may read however few there are
+    probe_growth: float = 1.3    # it may read so many times the number of lists to the power 2/3
     block_vectors: int = 4096    # vectors of a list that one task compares at once
 
+    def probes(self, lists: int) -> int:
+        """Lists that a query may read: without clusters, its neighbours spread over ever more of them."""
+        return min(lists, max(self.least_probes, math.ceil(self.probe_growth * lists ** (2 / 3))))
+
 
 class CentroidGraph:
     """Centroids joined to their nearest others, searched from the best ones outwards."""
@@ -65,6 +71,17 @@ class CentroidGraph:
             distances.append(np.sqrt(found[1][:, :count]))
         return np.concatenate(lists), np.concatenate(distances)
 
+    def ranked(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``nearest``, but exact, by comparing all centroids: cheaper where many are wanted."""
+        lists, distances = [], []
+        for first in range(0, len(vectors), 256):
+            part = vectors[first: first + 256]
+            squares = (part ** 2).sum(axis=1)[:, None] + (self.centroids ** 2).sum(axis=1) - 2 * part @ self.centroids.T
+            order = np.argsort(squares, axis=1, kind="stable")[:, :count]
+            lists.append(order)
+            distances.append(np.sqrt(np.maximum(np.take_along_axis(squares, order, axis=1), 0)))
+        return np.concatenate(lists), np.concatenate(distances)
+
     def _search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = np.arange(len(vectors))
         pool = np.repeat(self.entries[None, :], len(vectors), axis=0)
@@ -118,7 +135,6 @@ def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 def _listed(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: float, query: bool,
             settings: SearchSettings) -> Iterator[pa.RecordBatch]:
-    ratio, most = (settings.reach, settings.most_probes) if query else (settings.border, settings.most_copies)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -126,10 +142,12 @@ def _listed(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: fl
         if query:  # only a query's direction matters
             sizes = np.sqrt((vectors ** 2).sum(axis=1))
             placed = np.concatenate([vectors * (longest / sizes)[:, None], np.zeros((len(vectors), 1))], axis=1)
+            lists, distances = graph.ranked(placed, settings.probes(len(graph.centroids)))
+            taken = distances <= settings.reach * distances[:, :1] + 1e-6
         else:
-            placed = _lengthened(vectors, longest)
-        lists, distances = graph.nearest(placed, most)
-        row, nth = np.nonzero(distances <= ratio * distances[:, :1] + 1e-6)
+            lists, distances = graph.nearest(_lengthened(vectors, longest), settings.most_copies)
+            taken = distances <= settings.border * distances[:, :1] + 1e-6
+        row, nth = np.nonzero(taken)
         yield pa.RecordBatch.from_arrays(
             [*(column.take(pa.array(row)) for column in batch.columns), pa.array(lists[row, nth])],
             names=[*batch.schema.names, "list"])
