@@ -5,7 +5,8 @@ largest inner product into the smallest distance.  Centroids come from a bounded
 sample.  Each vector goes to the list of its nearest centroid, and near a border to
 other lists as well; a graph over the centroids finds them.  A query reads the lists whose
 centroids are not much farther than the nearest one, and the more of them the more lists
-there are.  Long lists are split into blocks that are searched apart, so a list's size
+there are.  Lists that hold too few candidates do not count as near, and queries that
+still lack neighbours are compared with every row.  Long lists are split into blocks that are searched apart, so a list's size
 never reaches one task.
 """
 
@@ -33,7 +34,7 @@ class SearchSettings:
     sample_per_list: int = 40    # vectors that a centroid is fitted on
     border: float = 1.05         # a list within so many times the nearest distance gets a copy
     most_copies: int = 3
-    reach: float = 1.6           # lists within so many times the nearest distance are read
+    reach: float = 1.6           # lists within so many times the distance of the nearest ones are read
     least_probes: int = 24       # lists that a query may read however few there are
     probe_growth: float = 1.3    # it may read so many times the number of lists to the power 2/3
     block_vectors: int = 4096    # vectors of a list that one task compares at once
@@ -71,16 +72,11 @@ class CentroidGraph:
             distances.append(np.sqrt(found[1][:, :count]))
         return np.concatenate(lists), np.concatenate(distances)
 
-    def ranked(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """As ``nearest``, but exact, by comparing all centroids: cheaper where many are wanted."""
-        lists, distances = [], []
-        for first in range(0, len(vectors), 256):
-            part = vectors[first: first + 256]
-            squares = (part ** 2).sum(axis=1)[:, None] + (self.centroids ** 2).sum(axis=1) - 2 * part @ self.centroids.T
-            order = np.argsort(squares, axis=1, kind="stable")[:, :count]
-            lists.append(order)
-            distances.append(np.sqrt(np.maximum(np.take_along_axis(squares, order, axis=1), 0)))
-        return np.concatenate(lists), np.concatenate(distances)
+    def ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All lists for each vector, nearest first, and their distances."""
+        squares = (vectors ** 2).sum(axis=1)[:, None] + (self.centroids ** 2).sum(axis=1) - 2 * vectors @ self.centroids.T
+        order = np.argsort(squares, axis=1, kind="stable")
+        return order, np.sqrt(np.maximum(np.take_along_axis(squares, order, axis=1), 0))
 
     def _search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = np.arange(len(vectors))
@@ -133,17 +129,31 @@ def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], axis=1)
 
 
-def _listed(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: float, query: bool,
-            settings: SearchSettings) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+def _probed(lists: np.ndarray, distances: np.ndarray, sizes: np.ndarray, enough: int,
+            settings: SearchSettings) -> np.ndarray:
+    """Which of all lists, nearest first, each query reads.
+
+    Distances are measured against the last of the nearest lists that hold ``enough`` ids
+    together, since a few copies with a centroid of their own lie at no distance at all.
+    """
+    held = np.cumsum(sizes[lists], axis=1)
+    needed = np.minimum((held < enough).sum(axis=1), lists.shape[1] - 1)[:, None]
+    nth = np.arange(lists.shape[1])
+    near = distances <= settings.reach * np.take_along_axis(distances, needed, axis=1) + 1e-6
+    return (nth <= needed) | near & (nth < settings.probes(lists.shape[1]))
+
+
+def _listed(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: float, settings: SearchSettings,
+            sizes: np.ndarray | None = None, enough: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows with the lists that they belong to or, given the lists' ``sizes``, read as queries."""
+    step = 10_000 if sizes is None else 256  # a query is compared with all centroids
+    for batch in (batch.slice(at, step) for batch in batches for at in range(0, batch.num_rows, step)):
         vectors = _matrix(batch.column("vector"))
-        if query:  # only a query's direction matters
-            sizes = np.sqrt((vectors ** 2).sum(axis=1))
-            placed = np.concatenate([vectors * (longest / sizes)[:, None], np.zeros((len(vectors), 1))], axis=1)
-            lists, distances = graph.ranked(placed, settings.probes(len(graph.centroids)))
-            taken = distances <= settings.reach * distances[:, :1] + 1e-6
+        if sizes is not None:  # only a query's direction matters
+            norms = np.sqrt((vectors ** 2).sum(axis=1))
+            placed = np.concatenate([vectors * (longest / norms)[:, None], np.zeros((len(vectors), 1))], axis=1)
+            lists, distances = graph.ranked(placed)
+            taken = _probed(lists, distances, sizes, enough, settings)
         else:
             lists, distances = graph.nearest(_lengthened(vectors, longest), settings.most_copies)
             taken = distances <= settings.border * distances[:, :1] + 1e-6
@@ -163,10 +173,16 @@ def _best(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBa
         order = np.argsort(ids[~asks], kind="stable")
         own, candidates = ids[~asks][order], vectors[~asks][order]
         queries, names = vectors[asks], ids[asks]
+        columns, firsts = np.arange(len(own)), np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        repeats = np.diff(firsts, append=len(own))
         for first in range(0, len(queries), 256):
             part, name = queries[first: first + 256], names[first: first + 256]
             near = np.round(part @ candidates.T, 12)  # equal vectors must tie
             near[name[:, None] == own[None, :]] = -np.inf
+            if len(firsts) < len(own):  # an id counts once, by its best row
+                best = np.repeat(np.maximum.reduceat(near, firsts, axis=1), repeats, axis=1)
+                place = np.minimum.reduceat(np.where(near == best, columns, len(own)), firsts, axis=1)
+                near[np.repeat(place, repeats, axis=1) != columns] = -np.inf
             top = np.argsort(-near, axis=1, kind="stable")[:, :count]
             row, nth = np.nonzero(np.isfinite(np.take_along_axis(near, top, axis=1)))
             found = top[row, nth]
@@ -209,21 +225,37 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20,
     graph = CentroidGraph(_fitted(_lengthened(_matrix(sample), common["longest"]), lists))
 
     element = vectors.schema["vector"].dataType.simpleString()
-    def listed(rows: DataFrame, query: bool) -> DataFrame:
-        return rows.mapInArrow(lambda batches: _listed(batches, graph, common["longest"], query, settings),
+    def listed(rows: DataFrame, *held: np.ndarray | int) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _listed(batches, graph, common["longest"], settings, *held),
                                f"vec_id long, vector {element}, list long")
 
-    postings = materialized(listed(good, False), "postings")
-    blocks = postings.groupBy("list").agg(
-        F.ceil(F.count("*") / settings.block_vectors).cast("int").alias("blocks"))
-    members = postings.join(F.broadcast(blocks), "list").withColumn(  # one row per centroid
+    postings = materialized(listed(good), "postings")
+    blocks = materialized(postings.groupBy("list").agg(
+        F.ceil(F.count("*") / settings.block_vectors).cast("int").alias("blocks"),
+        F.approx_count_distinct("vec_id").alias("ids")), "blocks")  # one row per centroid
+    members = postings.join(F.broadcast(blocks), "list").withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asked = listed(good.where(is_query), True).join(F.broadcast(blocks), "list").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = members.withColumn("query", F.lit(False)).unionByName(asked.withColumn("query", F.lit(True))).select(
-        F.xxhash64("list", "block").alias("unit"), "query", "vec_id", "vector")
-    found = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
-        lambda batches: _best(batches, count), "query_id long, vec_id long, score double")
-    ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).select(
-        "query_id", F.row_number().over(ranks).alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    for row in blocks.collect():
+        sizes[row["list"]] = row["ids"]
+
+    def best(asked: DataFrame) -> DataFrame:
+        asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        units = members.withColumn("query", F.lit(False)).unionByName(asked.withColumn("query", F.lit(True))).select(
+            F.xxhash64("list", "block").alias("unit"), "query", "vec_id", "vector")
+        found = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+            lambda batches: _best(batches, count), "query_id long, vec_id long, score double")
+        ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).select(
+            "query_id", F.row_number().over(ranks).alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+
+    queries = good.where(is_query)
+    # An id can be in several lists, and one of the ids is the query's own.
+    enough = 2 * settings.most_copies * (count + 1)
+    near = materialized(best(listed(queries, sizes, enough).join(F.broadcast(blocks), "list")), "neighbours")
+    full = near.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    short = materialized(queries.join(full, "vec_id", "left_anti").distinct(), "short-queries")
+    if short.isEmpty():
+        return near
+    return near.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(
+        *near.columns).unionByName(best(short.crossJoin(F.broadcast(blocks))))
