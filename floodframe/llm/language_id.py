@@ -19,14 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodframe.llm.common import fresh_name, steps, text_buffer, worker_state
 from floodframe.llm.words import FOLDED
+from floodframe.session import materialized
 
 #: The prediction for texts that are null or have no letter.
 UNDETERMINED = "und"
 #: Letters in a block; a phrase also ends at the end of a block.
 BLOCK = 256
+#: Bytes of automata that a worker holds at once; more languages take several passes.
+PASS_BYTES = 1 << 28
 _PHRASE_END = np.int32(1 << 30)
 
 #: Bytes as the automata see them: folded letters, and a space for all others.
@@ -82,6 +86,19 @@ class LanguageProfiles:
         self.languages = sorted(texts)
         self.texts = tuple(texts[name] for name in self.languages)
 
+    def shares(self, most_bytes: int) -> list[LanguageProfiles]:
+        """The languages in order, in groups whose automata take up to ``most_bytes`` (one language at least)."""
+        groups: list[dict[str, str]] = []
+        size, letters = 0, set()
+        for language, text in zip(self.languages, self.texts, strict=True):
+            data = _SEEN[np.frombuffer(text.encode(), np.uint8)].tolist()
+            size, letters = size + len(data), letters | set(data)
+            if not groups or 8 * size * len(letters) > most_bytes:  # two states a byte, four bytes a transition
+                groups.append({})
+                size, letters = len(data), set(data)
+            groups[-1][language] = text
+        return [LanguageProfiles(group) for group in groups]
+
     def parsers(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         return worker_state(("languages", self.texts), lambda: _parsers(self.texts))
 
@@ -124,54 +141,83 @@ def phrase_counts(data: np.ndarray, offsets: np.ndarray, symbol: np.ndarray,
     return np.stack([np.bincount(row, weights=part + 1, minlength=sizes.size) for part in ended])
 
 
-def _judged(part: pa.RecordBatch, profiles: LanguageProfiles, lettered: str) -> tuple[np.ndarray, ...]:
-    """Language, score and bits per byte of every row."""
+def _ranked(part: pa.RecordBatch, profiles: LanguageProfiles, earlier: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """Best language of every row, its bits and those of the next best.
+
+    ``earlier`` names the columns that hold the same for the languages of earlier passes.
+    """
     symbol, parsers, costs = profiles.parsers()
-    names = np.array([*profiles.languages, UNDETERMINED], object)
     data, offsets = text_buffer(part.column("text"))
     bits = phrase_counts(data, offsets, symbol, parsers) * costs[:, None]
+    names = np.array(profiles.languages, object)[bits.argmin(axis=0)]  # ties go to the language that sorts first
     least = bits.min(axis=0)
-    if len(parsers) > 1:
-        second = np.partition(bits, 1, axis=0)[1]
-    else:
-        second = np.maximum(np.diff(offsets) * 8.0, least)
-    known = part.column(lettered).to_numpy(zero_copy_only=False).astype(bool)
-    best = np.where(known, bits.argmin(axis=0), len(parsers))  # ties go to the language that sorts first
-    score = np.where(known, 1 - least / np.maximum(second, 1e-9), 0.0)
-    return names[best], np.clip(score, 0.0, 1.0), np.where(known, least / np.maximum(np.diff(offsets), 1), np.inf)
+    if earlier:
+        before, *held = (part.column(name).to_numpy(zero_copy_only=False) for name in earlier)
+        names = np.where(held[0] <= least, before, names)
+        bits = np.concatenate([held, bits])
+    second = np.partition(bits, 1, axis=0)[1] if len(bits) > 1 else np.full(len(least), np.inf)
+    return names, bits.min(axis=0), second
 
 
-def learn_profiles(labelled: DataFrame, pieces: int = 128, piece_chars: int = 512,
-                   most_languages: int = 64) -> LanguageProfiles:
+def _judged(part: pa.RecordBatch, profiles: LanguageProfiles, lettered: str,
+            earlier: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """Language, score and bits per byte of every row."""
+    names, least, second = _ranked(part, profiles, earlier)
+    sizes = np.diff(text_buffer(part.column("text"))[1])
+    second = np.where(np.isinf(second), np.maximum(sizes * 8.0, least), second)  # a single language
+    known = part.column(lettered).to_numpy(zero_copy_only=False).astype(bool)
+    score = np.where(known, 1 - least / np.maximum(second, 1e-9), 0.0)
+    return (np.where(known, names, UNDETERMINED), np.clip(score, 0.0, 1.0),
+            np.where(known, least / np.maximum(sizes, 1), np.inf))
+
+
+def _last_pass(documents: DataFrame, profiles: LanguageProfiles,
+               pass_bytes: int) -> tuple[DataFrame, LanguageProfiles, tuple[str, ...]]:
+    """Documents scored in all languages but those of the last pass, these, and the scores' columns."""
+    *shares, last = profiles.shares(pass_bytes)
+    columns, fields = documents.columns, documents.schema.fields
+    names = tuple(fresh_name(documents, name) for name in ("best", "least", "second"))
+    schema = T.StructType([*fields, T.StructField(names[0], T.StringType()),
+                           *(T.StructField(name, T.DoubleType()) for name in names[1:])])
+    for number, share in enumerate(shares):
+        def scored(batches: Iterator[pa.RecordBatch], share: LanguageProfiles = share,
+                   earlier: tuple[str, ...] = names if number else ()) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in steps(batch):
+                    best, least, second = _ranked(part, share, earlier)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.select(columns).columns, pa.array(best, pa.string()), pa.array(least), pa.array(second)],
+                        names=[*columns, *names])
+
+        documents = materialized(documents.mapInArrow(scored, schema), "language-scores")
+    return documents, last, names if shares else ()
+
+
+def learn_profiles(labelled: DataFrame, pieces: int = 128, piece_chars: int = 512) -> LanguageProfiles:
     """Reference texts from a bounded sample of ``labelled`` (doc_id, text, lang).
 
     A language gets at most ``pieces`` pieces of ``piece_chars`` characters: the
     documents fall into ``pieces`` groups by hash, and the smallest hash of each group
-    gives a piece.  Rows with a null text or label are left out.  Of more than
-    ``most_languages`` languages the ones with most documents are learned.
+    gives a piece.  Rows with a null text or label are left out.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
         "text", "lang", F.xxhash64("doc_id", F.length("text")).alias("pick"))
-    groups = rows.groupBy("lang", F.pmod("pick", F.lit(pieces)).alias("piece")).agg(
-        F.min("pick").alias("pick"), F.count("*").alias("n"))
-    languages = groups.groupBy("lang").agg(
-        F.sum("n").alias("n"), F.collect_list("pick").alias("picks"))
-    chosen = languages.orderBy(F.desc("n"), "lang").limit(most_languages).collect()
-    picks = sorted({pick for row in chosen for pick in row["picks"]})
+    groups = rows.groupBy("lang", F.pmod("pick", F.lit(pieces)).alias("piece")).agg(F.min("pick").alias("pick"))
+    picks = [(row["lang"], row["pick"]) for row in groups.collect()]
     if not picks:
         return LanguageProfiles({})
-    texts: dict[str, dict[int, str]] = {row["lang"]: {} for row in chosen}
-    found = rows.where(F.col("pick").isin(picks)).groupBy("lang", "pick").agg(
+    texts: dict[str, dict[int, str]] = {lang: {} for lang, _ in picks}
+    chosen = labelled.sparkSession.createDataFrame(picks, "lang string, pick long")
+    found = rows.join(F.broadcast(chosen), ["lang", "pick"]).groupBy("lang", "pick").agg(
         F.min(F.substring("text", 1, piece_chars)).alias("piece"))
     for row in found.collect():
-        if row["lang"] in texts:
-            texts[row["lang"]][row["pick"]] = row["piece"]
+        texts[row["lang"]][row["pick"]] = row["piece"]
     joined = {lang: " ".join(text for _, text in sorted(own.items())) for lang, own in texts.items()}
     return LanguageProfiles({lang: text for lang, text in joined.items() if re.search(r"[^\W\d_]", text)})
 
 
 def predict_languages(documents: DataFrame, profiles: LanguageProfiles,
-                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                      keep: tuple[str, ...] = ("doc_id",), pass_bytes: int = PASS_BYTES) -> DataFrame:
     """The language of every whole text, next to the columns named in ``keep``.
 
     ``lang_pred`` is a learned language, or ``und`` where the text is null or has no
@@ -183,24 +229,27 @@ def predict_languages(documents: DataFrame, profiles: LanguageProfiles,
         return documents.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"),
                                 F.lit(0.0).alias("score"), F.lit(float("inf")).alias("bits_per_byte"))
 
+    kept = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in keep)
+    rows, last, earlier = _last_pass(
+        documents.select(*keep, "text", _has_letter().alias("lettered")), profiles, pass_bytes)
+
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                names, score, cost = _judged(part, profiles, "lettered")
+                names, score, cost = _judged(part, last, "lettered", earlier)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(keep)], pa.array(names, pa.string()), pa.array(score), pa.array(cost)],
                     names=[*keep, "lang_pred", "score", "bits_per_byte"])
 
-    kept = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in keep)
-    return documents.select(*keep, "text", _has_letter().alias("lettered")).mapInArrow(
-        predicted, f"{kept}, lang_pred string, score double, bits_per_byte double")
+    return rows.mapInArrow(predicted, f"{kept}, lang_pred string, score double, bits_per_byte double")
 
 
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_bits: float = 8.0) -> DataFrame:
+def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_bits: float = 8.0,
+                         pass_bytes: int = PASS_BYTES) -> DataFrame:
     """``documents`` without those in no learned language.
 
     A document goes if its text is null or has no letter, or if even the best language
@@ -210,14 +259,15 @@ def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_
     if not profiles.languages:
         return documents.limit(0)
     lettered, columns = fresh_name(documents, "lettered"), documents.columns
+    rows, last, earlier = _last_pass(documents.withColumn(lettered, _has_letter()), profiles, pass_bytes)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                fits = _judged(part, profiles, lettered)[2] <= most_bits
+                fits = _judged(part, last, lettered, earlier)[2] <= most_bits
                 yield part.select(columns).filter(pa.array(fits))
 
-    return documents.withColumn(lettered, _has_letter()).mapInArrow(known, documents.schema)
+    return rows.mapInArrow(known, documents.schema)
 
 
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
