@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 BLOCK = 256
 #: Bytes of automata that a worker holds at once; more languages take several passes.
 PASS_BYTES = 1 << 28
+#: A text that costs no more bits, about four phrases, is too short to tell whether its language is known.
+SHORT_BITS = 72.0
 _PHRASE_END = np.int32(1 << 30)
 
 #: Bytes as the automata see them: folded letters, and a space for all others.
@@ -161,14 +163,14 @@ def _ranked(part: pa.RecordBatch, profiles: LanguageProfiles, earlier: tuple[str
 
 def _judged(part: pa.RecordBatch, profiles: LanguageProfiles, lettered: str,
             earlier: tuple[str, ...]) -> tuple[np.ndarray, ...]:
-    """Language, score and bits per byte of every row."""
+    """Language, score, bits per byte and bits of every row."""
     names, least, second = _ranked(part, profiles, earlier)
     sizes = np.diff(text_buffer(part.column("text"))[1])
     second = np.where(np.isinf(second), np.maximum(sizes * 8.0, least), second)  # a single language
     known = part.column(lettered).to_numpy(zero_copy_only=False).astype(bool)
     score = np.where(known, 1 - least / np.maximum(second, 1e-9), 0.0)
     return (np.where(known, names, UNDETERMINED), np.clip(score, 0.0, 1.0),
-            np.where(known, least / np.maximum(sizes, 1), np.inf))
+            np.where(known, least / np.maximum(sizes, 1), np.inf), np.where(known, least, np.inf))
 
 
 def _last_pass(documents: DataFrame, profiles: LanguageProfiles,
@@ -202,16 +204,13 @@ def learn_profiles(labelled: DataFrame, pieces: int = 128, piece_chars: int = 51
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
         "text", "lang", F.xxhash64("doc_id", F.length("text")).alias("pick"))
-    groups = rows.groupBy("lang", F.pmod("pick", F.lit(pieces)).alias("piece")).agg(F.min("pick").alias("pick"))
-    picks = [(row["lang"], row["pick"]) for row in groups.collect()]
-    if not picks:
-        return LanguageProfiles({})
-    texts: dict[str, dict[int, str]] = {lang: {} for lang, _ in picks}
-    chosen = labelled.sparkSession.createDataFrame(picks, "lang string, pick long")
+    chosen = materialized(rows.groupBy("lang", F.pmod("pick", F.lit(pieces)).alias("piece")).agg(
+        F.min("pick").alias("pick")).select("lang", "pick"), "language-pieces")
     found = rows.join(F.broadcast(chosen), ["lang", "pick"]).groupBy("lang", "pick").agg(
         F.min(F.substring("text", 1, piece_chars)).alias("piece"))
+    texts: dict[str, dict[int, str]] = {}
     for row in found.collect():
-        texts[row["lang"]][row["pick"]] = row["piece"]
+        texts.setdefault(row["lang"], {})[row["pick"]] = row["piece"]
     joined = {lang: " ".join(text for _, text in sorted(own.items())) for lang, own in texts.items()}
     return LanguageProfiles({lang: text for lang, text in joined.items() if re.search(r"[^\W\d_]", text)})
 
@@ -236,7 +235,7 @@ def predict_languages(documents: DataFrame, profiles: LanguageProfiles,
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                names, score, cost = _judged(part, last, "lettered", earlier)
+                names, score, cost, _ = _judged(part, last, "lettered", earlier)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(keep)], pa.array(names, pa.string()), pa.array(score), pa.array(cost)],
                     names=[*keep, "lang_pred", "score", "bits_per_byte"])
@@ -254,6 +253,7 @@ def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_
 
     A document goes if its text is null or has no letter, or if even the best language
     needs more than ``most_bits`` per byte, as text in another script or random data does.
+    A text of a few letters stays: a phrase costs the same however short it is.
     Its columns stay as they are.  With nothing learned every document goes.
     """
     if not profiles.languages:
@@ -264,8 +264,8 @@ def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                fits = _judged(part, last, lettered, earlier)[2] <= most_bits
-                yield part.select(columns).filter(pa.array(fits))
+                _, _, cost, bits = _judged(part, last, lettered, earlier)
+                yield part.select(columns).filter(pa.array((cost <= most_bits) | (bits <= SHORT_BITS)))
 
     return rows.mapInArrow(known, documents.schema)
 
