@@ -10,19 +10,22 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.llm import (decontamination, language_id, line_dedup, near_duplicates, packing, secret_scan,
-                            substring_dedup, token_files, url_rules, vector_search)
-from floodframe.session import new_output_dir, table_path
+                            substring_dedup, token_alignment, token_counts, token_files, url_rules, vector_search,
+                            whitening)
+from floodframe.session import materialized, new_output_dir, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
-def _tokenizer_file(path: str | None) -> str:
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def _tokenizer_file(path: str | None, name: str = TOKENIZER_FILE) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +111,45 @@ def removed_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = substring_dedup.cut_repeated_strings(documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's place along the eight leading components of all embeddings.
+
+    Entries are first turned into whole numbers, so that sums over all rows are exact.  Rows
+    with null, non-finite or huge entries take no part, nor do vectors of another length than most.
+    """
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).where(whitening.usable(F.col("embedding")))
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length"))
+    usual = lengths.where("length > 0").first()
+    rows = materialized(vectors.where(F.size("embedding") == (usual.length if usual else 0)).select(
+        "vec_id", F.transform("embedding", lambda x: (F.floor(1024 * x.cast("double")) + 100000).cast("double"))
+        .alias("vector")), "whole-embeddings")
+    model = whitening.fit_whitening(rows) if usual else None
+    if model is None:
+        model = whitening.Whitening(1, np.zeros(1), np.zeros((0, 1)), np.zeros(0), 0.0)
+        rows = rows.limit(0)
+    explained = F.array(*(F.lit(float(one / model.total)) for one in model.variances)).cast("array<double>")
+    return whitening.whiten(rows, model, "vec_id").select(
+        "vec_id", F.lit(model.count).cast("long").alias("n"),
+        whitening.squared_deviation(F.col("vector"), model).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None,
+                          limit: int = 512) -> DataFrame:
+    """How many tokens each document has, and whether that is more than ``limit``."""
+    path = _tokenizer_file(tokenizer_path, BYTE_TOKENIZER_FILE)
+    return token_counts.count_tokens(documents(spark, tables_dir), path).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, first_path: str | None = None,
+                   second_path: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in each document."""
+    return token_alignment.align_tokens(
+        documents(spark, tables_dir), _tokenizer_file(first_path, BYTE_TOKENIZER_FILE),
+        _tokenizer_file(second_path, PIECE_TOKENIZER_FILE))
