@@ -50,7 +50,7 @@ def product(left: Rows, right: Rows) -> Rows:
         named = left.columns[left.starts[first]: left.starts[last]]
         rows = np.repeat(np.arange(last - first), np.diff(before[first: last + 1]))
         keys = rows * right.width + right.columns[ranges(right.starts[named], np.diff(right.starts)[named])]
-        keys.sort(kind="stable")
+        keys.sort()
         keys = keys[np.diff(keys, prepend=-1) > 0]
         sizes.append(np.bincount(keys // right.width, minlength=last - first))
         columns.append(keys % right.width)

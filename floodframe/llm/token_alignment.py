@@ -28,7 +28,9 @@ from floodframe.llm.sparse import Rows, product, ranges
 from floodframe.session import materialized
 
 #: Text bytes of documents that are aligned together; a longer document is alone.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
+#: Aligned pieces that a worker keeps before it forgets all but those of its last batch.
+MOST_PIECES = 400_000
 _DIGESTS = "n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
 
@@ -60,6 +62,18 @@ class AlignedPieces:
     link_ends: np.ndarray    # links up to each piece's end
     links: np.ndarray        # each link's id pair: the first id times 2**32, and the second
 
+    def chosen(self, at: np.ndarray) -> AlignedPieces:
+        sizes = np.diff(self.link_ends, prepend=0)[at]
+        links = self.links[ranges(self.link_ends[at] - sizes, sizes)]
+        return AlignedPieces(self.right[at], self.counts[:, at], list(map(self.groups.__getitem__, at.tolist())),
+                             np.cumsum(sizes), links)
+
+    def and_then(self, more: AlignedPieces) -> AlignedPieces:
+        return AlignedPieces(
+            np.concatenate([self.right, more.right]), np.concatenate([self.counts, more.counts], axis=1),
+            self.groups + more.groups, np.concatenate([self.link_ends, self.links.size + more.link_ends]),
+            np.concatenate([self.links, more.links]))
+
 
 def _keeps_bytes(vocabulary: Vocabulary, ids: np.ndarray, sizes: np.ndarray, data: np.ndarray,
                  edges: np.ndarray) -> np.ndarray:
@@ -114,17 +128,44 @@ def align_pieces(pieces: list[str], first: Vocabulary, second: Vocabulary) -> Al
     return AlignedPieces(right, counts, groups, link_ends[1:], links)
 
 
+class PieceAligner:
+    """Aligns pieces, and remembers those of recent batches."""
+
+    def __init__(self, first_path: str, second_path: str):
+        self._first, self._second = (Vocabulary(load_encoder(path, plain_specials=True))
+                                     for path in (first_path, second_path))
+        self._numbers: dict[str, int] = {}
+        self._known = align_pieces([], self._first, self._second)
+
+    def align(self, pieces: list[str]) -> AlignedPieces:
+        at = np.fromiter((self._numbers.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        new = [pieces[i] for i in np.flatnonzero(at < 0).tolist()]
+        at[at < 0] = np.arange(len(self._numbers), len(self._numbers) + len(new))
+        self._known = self._known.and_then(align_pieces(new, self._first, self._second))
+        found = self._known.chosen(at)
+        if len(self._known.groups) > MOST_PIECES:
+            self._known, self._numbers, new = found, {}, pieces
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
+        return found
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct ones of keys from 0 on, in order."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) > 0]
+
+
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of values between offsets."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
-def _aligned(step: pa.RecordBatch, batch: int, first: Vocabulary, second: Vocabulary) -> Iterator[dict[str, pa.Array]]:
+def _aligned(step: pa.RecordBatch, batch: int, aligner: PieceAligner) -> Iterator[dict[str, pa.Array]]:
     """A row for each document of a batch, then one with the batch's pieces and pairs."""
     data, offsets = text_buffer(spaced(step.column("text")))
     edges = piece_edges(data, offsets)
     words, pieces = distinct_pieces(data, edges)
-    found = align_pieces(pieces, first, second)
+    found = aligner.align(pieces)
     word_ends = np.searchsorted(edges, offsets)
     wrong = _sums(~found.right[words], word_ends) > 0
     words = words[~np.repeat(wrong, np.diff(word_ends))]
@@ -137,11 +178,11 @@ def _aligned(step: pa.RecordBatch, batch: int, first: Vocabulary, second: Vocabu
     # In how many of these documents each pair is linked.
     pairs, links = np.unique(found.links, return_inverse=True)
     documents = np.repeat(np.arange(step.num_rows), np.diff(word_ends))
-    held = np.unique(documents * len(pieces) + words)
+    held = _distinct(documents * len(pieces) + words)
     sizes = np.diff(found.link_ends, prepend=0)
     piece = held % max(len(pieces), 1)
     own = links[ranges((found.link_ends - sizes)[piece], sizes[piece])]
-    own = np.unique(np.repeat(held // max(len(pieces), 1), sizes[piece]) * max(pairs.size, 1) + own)
+    own = _distinct(np.repeat(held // max(len(pieces), 1), sizes[piece]) * max(pairs.size, 1) + own)
     pair_docs = np.bincount(own % max(pairs.size, 1), minlength=pairs.size)
 
     yield {"batch": pa.array(np.full(step.num_rows, batch)), "doc_id": step.column("doc_id"),
@@ -163,8 +204,7 @@ def aligned_batches(docs: DataFrame, first_path: str, second_path: str) -> DataF
               "pair_docs array<long>, link_ends array<int>, links array<int>")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = worker_state(("alignment", first_path, second_path), lambda: tuple(
-            Vocabulary(load_encoder(path, plain_specials=True)) for path in (first_path, second_path)))
+        aligner = worker_state(("alignment", first_path, second_path), lambda: PieceAligner(first_path, second_path))
         number = TaskContext.get().partitionId() << 32
         names = ["batch", "doc_id", *_COUNTS, "groups_sha256", "words", "pairs", "pair_docs", "link_ends", "links"]
         kinds: dict[str, pa.DataType] = {
@@ -173,7 +213,7 @@ def aligned_batches(docs: DataFrame, first_path: str, second_path: str) -> DataF
         for batch in batches:
             kinds["doc_id"] = batch.schema.field("doc_id").type
             for step in steps(batch, limit=BATCH_BYTES):
-                for part in _aligned(step, number, first, second):
+                for part in _aligned(step, number, aligner):
                     size = len(part["batch"])
                     yield pa.RecordBatch.from_arrays(
                         [part[name] if name in part else pa.nulls(size, kinds.get(name, pa.int64())) for name in names],
