@@ -1,28 +1,37 @@
 """Jobs that start from files: CSV tables of points, GeoTIFF rasters and optimiser logs.
 
-A CSV is read once, as text, and only the columns a job keeps become numbers, so no
-pass over the file is spent on guessing types.
+Files are read in splits, so one large file is the work of many tasks.  A CSV is read as
+text, and only the columns a job keeps become numbers.  Jobs that go over the rows more than
+once write what they keep of them first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.functions.csvtext import is_missing
+from floodframe.functions.names import feature_read_plan
 from floodframe.functions.runlabels import ALGORITHMS, METRICS, MODELS, declared_index
 from floodframe.operators import scaling as S
 from floodframe.plans import runs as R
 from floodframe.plans.points import extracted_columns, normalized_output_path
 from floodframe.plans.raster import enrich_points
-from floodframe.session import new_output_dir
+from floodframe.session import materialized, new_output_dir
 from floodframe.sources import csv_io, geotiff
+from floodframe.sources.text_files import numbered_lines, read_csv_splits
+
 
+def read_text_csv(spark: SparkSession, path: str,
+                  columns: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
+    """A CSV file or folder with a header as text columns; missing-value tokens are null.
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header, all columns as text; missing-value tokens are null."""
-    text = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST").csv(path)
+    ``columns`` picks the names to keep from those of the header.
+    """
+    text = read_csv_splits(spark, path, columns)
     return text.select(*[F.when(~is_missing(S.qcol(c)) | (S.qcol(c) == "NaN"), S.qcol(c)).alias(c)
                          for c in text.columns])
 
@@ -31,16 +40,23 @@ def _numbers(df: DataFrame) -> DataFrame:
     return df.select(*[S.qcol(c).try_cast("double").alias(c) for c in df.columns])
 
 
+def _extracted(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Coordinates, terrain features and NDVI of a CSV of points, as numbers."""
+    text = read_text_csv(spark, csv_path, lambda names: list(
+        dict.fromkeys(source for _, source, _ in feature_read_plan(names))))
+    return _numbers(extracted_columns(text))
+
+
 def extract_features_file(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Cut a CSV of points to coordinates, terrain features and NDVI, written as CSV."""
-    out = _numbers(extracted_columns(read_text_csv(spark, csv_path)))
+    out = _extracted(spark, csv_path)
     csv_io.write_csv(out, output_dir)
     return csv_io.read_csv(spark, output_dir, out.schema)
 
 
 def add_rainfall_file(spark: SparkSession, csv_path: str, raster_path: str, fill: float = 0.0) -> DataFrame:
     """The extracted features of a CSV of points with the rainfall of a GeoTIFF's cell under each."""
-    points = _numbers(extracted_columns(read_text_csv(spark, csv_path)))
+    points = _extracted(spark, csv_path)
     grids = geotiff.raster_grid_catalog(spark, [raster_path])
     cells = geotiff.raster_cell_scan(spark, [raster_path])
     return enrich_points(points, grids, cells, geotiff.raster_id_of(raster_path), fill=fill).drop(
@@ -50,7 +66,8 @@ def add_rainfall_file(spark: SparkSession, csv_path: str, raster_path: str, fill
 def flood_table_file(spark: SparkSession, csv_path: str, raster_path: str,
                      output_dir: str | None = None) -> DataFrame:
     """The finished feature table from two files: complete rows, scaled to [0, 1], as CSV."""
-    scaled = S.minmax_scale(S.drop_incomplete_rows(add_rainfall_file(spark, csv_path, raster_path)))
+    complete = S.drop_incomplete_rows(add_rainfall_file(spark, csv_path, raster_path))
+    scaled = S.minmax_scale(materialized(complete, "complete-points"))
     path = output_dir or new_output_dir(spark, "flood_table")
     csv_io.write_csv(scaled, path)
     return csv_io.read_csv(spark, path, scaled.schema)
@@ -61,7 +78,7 @@ def normalize_file(spark: SparkSession, csv_path: str, output_dir: str | None =
 
     A column is numeric if all its values are numbers.
     """
-    text = read_text_csv(spark, csv_path)
+    text = materialized(read_text_csv(spark, csv_path), "csv-text")
     numeric = text.agg(*[F.bool_and(S.qcol(c).try_cast("double").isNotNull() | S.qcol(c).isNull()).alias(c)
                          for c in text.columns]).first().asDict()
     typed = text.select(*[S.qcol(c).try_cast("double").alias(c) if numeric[c] else S.qcol(c) for c in text.columns])
@@ -100,12 +117,10 @@ def log_tables(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFr
         "list_pos bigint, file_path string, present boolean").withColumn("size_bytes", F.lit(None).cast("bigint"))
     if not present:
         return manifest, spark.createDataFrame([], "file_path string, line_no bigint, line string")
-    text = spark.read.text(sorted(present), wholetext=True).select(
-        _plain(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("plain"), "value")
+    text = numbered_lines(spark, sorted(present)).select(
+        _plain(F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))).alias("plain"), "line_no", "line")
     listed = manifest.filter("present").select("file_path", _plain(F.col("file_path")).alias("plain")).distinct()
-    lines = text.filter(F.length("value") > 0).join(listed, "plain").select(
-        "file_path", F.posexplode(F.split(F.regexp_replace("value", "\\r?\\n$", ""), "\\r?\\n")).alias("line_no", "line"))
-    return manifest, lines.withColumn("line_no", F.col("line_no").cast("bigint"))
+    return manifest, materialized(text.join(listed, "plain").select("file_path", "line_no", "line"), "log-lines")
 
 
 def run_report_files(spark: SparkSession, paths: list[str], curves_dir: str | None = None) -> DataFrame:
