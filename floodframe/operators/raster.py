@@ -15,6 +15,11 @@ table ``(raster_id, grid_row, grid_col, value)``.  Looking a point up is:
   null ones, so they do not pile into a single shuffle partition.  The spread is a
   hash of the point's own columns: deterministic, so a retried task rebuilds the
   same keys and filters above the lookup still reach the scan.
+
+Lookups in all rasters at once join the grid table instead of naming its rows in the
+plan, so their plans are the same for three rasters and for thousands.  Where only
+points inside a grid matter, an index of square tiles pairs each point with the rasters
+near it (:func:`points_in_grids`).
 """
 
 from __future__ import annotations
@@ -23,15 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, pixel_position,
+from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, is_finite, pixel_position,
                                          to_index, with_inverse)
 
 # Deduplicated cells broadcast to every task at most (about 100 MB as hash relation).
 BROADCAST_CELL_LIMIT = 4_000_000
 # Spread of keys given to points that cannot match any cell.
 NO_MATCH_SPREAD = 4096
-# Gives the lookup its columns where there is no usable raster.
-_NO_GRID = Grid("", 0, 0, None, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+_INVERSE = ("ra", "rb", "rc", "rd", "re", "rf")
 
 
 class DegenerateTransform(ValueError):
@@ -63,9 +67,11 @@ def load_grid(grids: DataFrame, raster_id: str) -> Grid:
     return _grid_from_row(rows[0])
 
 
-def load_usable_grids(grids: DataFrame) -> list[Grid]:
-    """Grids with a non-zero determinant (others are skipped), by raster id."""
-    return [_grid_from_row(r) for r in _grid_rows(grids).filter("usable").orderBy("raster_id").collect()]
+def usable_grids(grids: DataFrame) -> DataFrame:
+    """``raster_id`` and ``_g`` (size, no-data value and inverse transform) of invertible rasters."""
+    return _grid_rows(grids).filter("usable").select("raster_id", F.struct(
+        "raster_id", F.col("height").cast("bigint").alias("height"), F.col("width").cast("bigint").alias("width"),
+        F.col("nodata").cast("double").alias("nodata"), *_INVERSE).alias("_g"))
 
 
 def _grid_params(g: Grid) -> Column:
@@ -73,7 +79,7 @@ def _grid_params(g: Grid) -> Column:
     return F.struct(
         F.lit(g.raster_id).alias("raster_id"), F.lit(g.height).cast("bigint").alias("height"),
         F.lit(g.width).cast("bigint").alias("width"), F.lit(g.nodata).cast("double").alias("nodata"),
-        *[F.lit(float(getattr(g, k))).alias(k) for k in ("ra", "rb", "rc", "rd", "re", "rf")])
+        *[F.lit(float(getattr(g, k))).alias(k) for k in _INVERSE])
 
 
 def _locate_with(df: DataFrame, p: str, rounding: str, lat: str, lon: str) -> DataFrame:
@@ -115,36 +121,31 @@ def _bounds(g: Grid) -> Column:
             & (F.col("grid_row") < g.height) & (F.col("grid_col") >= 0) & (F.col("grid_col") < g.width))
 
 
-def unique_cells(cells: DataFrame, grids: list[Grid]) -> DataFrame:
-    """One row per in-grid cell of the given rasters; ``value`` is the largest non-NaN one."""
-    cond = F.lit(False)
-    for g in grids:
-        cond = cond | _bounds(g)
+def _one_row_per_cell(cells: DataFrame) -> DataFrame:
+    """``cell_value`` is the largest non-NaN value stored for a cell."""
     v = F.col("value").cast("double")
-    return (cells.filter(cond)
-            .groupBy("raster_id", "grid_row", "grid_col")
-            .agg(F.max(F.when(~F.isnan(v), v)).alias("cell_value")))
+    return cells.groupBy("raster_id", "grid_row", "grid_col").agg(F.max(F.when(~F.isnan(v), v)).alias("cell_value"))
+
+
+def unique_cells(cells: DataFrame, g: Grid) -> DataFrame:
+    """One row per in-grid cell of a raster; ``value`` is the largest non-NaN one."""
+    return _one_row_per_cell(cells.filter(_bounds(g)))
+
 
+def _join_names(cells: DataFrame) -> DataFrame:
+    return cells.select(F.col("raster_id").alias("_cr"), F.col("grid_row").alias("_jr"),
+                        F.col("grid_col").alias("_jc"), "cell_value")
 
-def _cell_side(cells: DataFrame, grids: list[Grid]) -> DataFrame:
+
+def _cell_side(cells: DataFrame, g: Grid) -> DataFrame:
     """The join side: one row per stored in-grid cell.
 
     A cell table that already carries ``cell_value`` (the output of :func:`unique_cells`,
     for instance written once for a long-running stream) is used as it is.
     """
-    if "cell_value" in cells.columns:
-        cond = F.lit(False)
-        for g in grids:
-            cond = cond | _bounds(g)
-        done = cells.filter(cond)
-    else:
-        done = unique_cells(cells, grids)
-    u = done.select(
-        F.col("raster_id").alias("_cr"), F.col("grid_row").alias("_jr"),
-        F.col("grid_col").alias("_jc"), "cell_value")
-    if sum(g.n_cells for g in grids) <= BROADCAST_CELL_LIMIT:
-        return F.broadcast(u)
-    return u
+    done = cells.filter(_bounds(g)) if "cell_value" in cells.columns else unique_cells(cells, g)
+    u = _join_names(done)
+    return F.broadcast(u) if g.n_cells <= BROADCAST_CELL_LIMIT else u
 
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -178,17 +179,16 @@ def lookup(points: DataFrame, cells: DataFrame, g: Grid, rounding: str = "trunc"
     located = locate(points, g, rounding, lat, lon)
     jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread)
     keyed = located.withColumn("_jr", jr).withColumn("_jc", jc)
-    side = _cell_side(cells, [g]).drop("_cr")
+    side = _cell_side(cells, g).drop("_cr")
     return keyed.join(side, ["_jr", "_jc"], "left").drop("_jr", "_jc")
 
 
-def lookup_all(points: DataFrame, cells: DataFrame, grids: list[Grid],
+def lookup_all(points: DataFrame, cells: DataFrame, grids: DataFrame,
                keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``raster_id, grid_row, grid_col, inside, valid, cell_value, nodata``:
-    one row per point and raster; no rows without rasters."""
-    params = F.array(*[_grid_params(g) for g in grids]) if grids else F.array(_grid_params(_NO_GRID))
-    per_raster = points.filter(F.lit(bool(grids))).select(
-        *[F.col(f"`{c}`") for c in keep], "lat", "lon", F.explode(params).alias("_g"))
+    one row per point and usable raster of the grid table."""
+    per_raster = points.select(*[F.col(f"`{c}`") for c in keep], "lat", "lon").crossJoin(
+        usable_grids(grids).select("_g"))  # the result has a row for each pair
     located = _locate_with(per_raster, "_g", "trunc", "lat", "lon")
     spread = _spread_source(points, [*keep, "lat", "lon"])
     jr, jc = _join_keys(F.col("inside"), F.col("grid_row"), F.col("grid_col"), spread)
@@ -196,13 +196,62 @@ def lookup_all(points: DataFrame, cells: DataFrame, grids: list[Grid],
         *[F.col(f"`{c}`") for c in keep], F.col("_g.raster_id").alias("raster_id"),
         F.col("_g.nodata").alias("nodata"), "grid_row", "grid_col", "inside",
         F.col("_valid").alias("valid"), jr.alias("_jr"), jc.alias("_jc"))
-    side = _cell_side(cells, grids)
+    # Points without a cell have negative keys.
+    side = _join_names(_one_row_per_cell(cells.filter("grid_row >= 0 and grid_col >= 0")))
     joined = keyed.join(side, (keyed["raster_id"] == side["_cr"]) & (keyed["_jr"] == side["_jr"])
                         & (keyed["_jc"] == side["_jc"]), "left")
     return joined.select(*[keyed[c] for c in keep], keyed["raster_id"], "grid_row", "grid_col",
                          "inside", "valid", "cell_value", keyed["nodata"])
 
 
+def _grid_tiles(grids: DataFrame) -> DataFrame:
+    """``_g`` of each usable raster with the tiles that it may touch: ``_level, _tx, _ty``.
+
+    Tiles of level k are squares of 2**k degrees.  A raster has the level whose tiles are at
+    least as large as itself, so it touches four of them at most.
+    """
+    def corner(x: str, y: str, z: str, row: Column, col: Column) -> Column:
+        return F.col(x) * col + F.col(y) * row + F.col(z)
+
+    # One cell more on each side than truncated positions can reach.
+    rows, cols = (F.lit(-2), F.col("height") + 1), (F.lit(-2), F.col("width") + 1)
+    ends = grids.select("*", *[
+        extreme(*[corner(*names, row, col) for row in rows for col in cols]).alias(f"_{side}{axis}")
+        for axis, names in (("x", "abc"), ("y", "def")) for side, extreme in (("lo", F.least), ("hi", F.greatest))])
+    extent = F.greatest(F.col("_hix") - F.col("_lox"), F.col("_hiy") - F.col("_loy"))
+    levels = ends.filter(is_finite(extent) & (extent > 0)).select(
+        "raster_id", "_lox", "_hix", "_loy", "_hiy", F.ceil(F.log2(extent)).cast("int").alias("_level"))
+
+    def touched(axis: str) -> Column:
+        size = F.pow(F.lit(2.0), F.col("_level"))
+        return F.explode(F.array_distinct(F.array(F.floor(F.col(f"_lo{axis}") / size), F.floor(F.col(f"_hi{axis}") / size))))
+
+    tiles = levels.withColumn("_tx", touched("x")).withColumn("_ty", touched("y"))
+    return usable_grids(grids).join(tiles.select("raster_id", "_level", "_tx", "_ty"), "raster_id").drop("raster_id")
+
+
+def points_in_grids(points: DataFrame, grids: DataFrame) -> DataFrame:
+    """The point columns plus ``raster_id, nodata, grid_row, grid_col``, a row for each raster around a point.
+
+    Points meet only the rasters that touch their tile, so pairs that lie apart are never made.
+    """
+    tiles = _grid_tiles(grids)
+    levels = [row["_level"] for row in tiles.select("_level").distinct().collect()]  # exponents of two: a few dozen
+    size = F.pow(F.lit(2.0), F.col("_level"))
+    placed = points.filter(coordinates_valid(F.col("lat"), F.col("lon"))).select(
+        "*", F.explode(F.array(*[F.lit(level) for level in levels]).cast("array<int>")).alias("_level")).select(
+        "*", F.floor(F.col("lon") / size).alias("_tx"), F.floor(F.col("lat") / size).alias("_ty"))
+    near = placed.join(tiles, ["_level", "_tx", "_ty"])
+    return _locate_with(near, "_g", "trunc", "lat", "lon").filter("inside").select(
+        *[F.col(f"`{c}`") for c in points.columns], "_g.raster_id", "_g.nodata", "grid_row", "grid_col")
+
+
+def lookup_inside(points: DataFrame, cells: DataFrame, grids: DataFrame) -> DataFrame:
+    """:func:`points_in_grids` with ``cell_value``, null for cells that are absent or hold no number."""
+    return points_in_grids(points, grids).join(
+        _one_row_per_cell(cells), ["raster_id", "grid_row", "grid_col"], "left")
+
+
 def filled_value(valid: Column, inside: Column, cell_value: Column, fill: float) -> Column:
     """Cell value inside the grid, ``fill`` outside, null for unusable coordinates."""
     return F.when(~valid, F.lit(None).cast("double")).when(inside, cell_value).otherwise(F.lit(float(fill)))

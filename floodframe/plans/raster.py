@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodframe.functions.affine import coordinates_valid
 from floodframe.operators import raster as R
 from floodframe.operators.scaling import qcol
 from floodframe.session import new_output_dir, table_path
@@ -125,9 +126,7 @@ def raster_values_all_rasters(spark: SparkSession, tables_dir: str, fill: float
     """``row_index, raster_id, point_id, rainfall`` for every point row and usable raster."""
     _, grids, cells = _inputs(spark, tables_dir)
     pts = with_storage_index(spark, table_path(tables_dir, "feature_points"))
-    usable = R.load_usable_grids(grids)
-    looked = R.lookup_all(pts.select("row_index", "point_id", "lat", "lon"), cells, usable,
-                          ["row_index", "point_id"])
+    looked = R.lookup_all(pts, cells, grids, ["row_index", "point_id"])
     return looked.select("row_index", "raster_id", "point_id",
                          R.filled_value(F.col("valid"), F.col("inside"), F.col("cell_value"), fill)
                          .alias(RAINFALL))
@@ -135,18 +134,24 @@ def raster_values_all_rasters(spark: SparkSession, tables_dir: str, fill: float
 
 def raster_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable raster, how many point rows are bad, outside, on missing cells, no-data or valued."""
-    pts, grids, cells = _inputs(spark, tables_dir)
-    usable = R.load_usable_grids(grids)
-    looked = R.lookup_all(pts.select("lat", "lon"), cells, usable, [])
-    valid, inside, v = F.col("valid"), F.col("inside"), F.col("cell_value")
-    nodata_hit = v.isNotNull() & F.col("nodata").isNotNull() & (v == F.col("nodata"))
-    return looked.groupBy("raster_id").agg(
-        F.count_if(~valid).cast("bigint").alias("bad_coords"),
-        F.count_if(valid & ~inside).cast("bigint").alias("outside"),
-        F.count_if(valid & inside & v.isNull()).cast("bigint").alias("missing_cell"),
-        F.count_if(valid & inside & nodata_hit).cast("bigint").alias("nodata"),
-        F.count_if(valid & inside & v.isNotNull() & ~nodata_hit).cast("bigint").alias("with_value"),
-    )
+    return coverage(*_inputs(spark, tables_dir))
+
+
+def coverage(points: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+    """:func:`raster_coverage_report` over given tables.
+
+    Only points inside a grid are looked up; those outside are all other usable ones.
+    """
+    valid = coordinates_valid(F.col("lat"), F.col("lon"))
+    totals = points.agg(F.count_if(~valid).alias("bad_coords"), F.count_if(valid).alias("n_valid"))
+    v = F.col("cell_value")
+    nodata_hit = F.coalesce(v == F.col("nodata"), F.lit(False))
+    inside = R.lookup_inside(points.select("lat", "lon"), cells, grids).groupBy("raster_id").agg(
+        F.count("*").alias("n_inside"), F.count_if(v.isNull()).alias("missing_cell"), F.count_if(nodata_hit).alias("nodata"))
+    counts = R.usable_grids(grids).select("raster_id").crossJoin(totals).join(inside, "raster_id", "left").na.fill(0)
+    return counts.select(
+        "raster_id", "bad_coords", (F.col("n_valid") - F.col("n_inside")).alias("outside"), "missing_cell", "nodata",
+        (F.col("n_inside") - F.col("missing_cell") - F.col("nodata")).alias("with_value"))
 
 
 def raster_cell_conflicts(spark: SparkSession, tables_dir: str,

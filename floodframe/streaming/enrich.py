@@ -30,7 +30,7 @@ def enriched_point_stream(spark: SparkSession, source_dir: str, point_schema: T.
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
     grid = R.load_grid(grids, raster_id)
-    unique = materialized(R.unique_cells(cells, [grid]), "stream_cells")
+    unique = materialized(R.unique_cells(cells, grid), "stream_cells")
     return enrich_points(stream, grid, unique, raster_id, rounding, fill)
 
 

@@ -101,7 +101,7 @@ def test_zero_determinant_is_rejected(spark):
 
 def test_cell_centres_map_to_their_own_cell(spark, small_dir):
     grids = spark.read.parquet(f"{small_dir}/raster_grids.parquet")
-    for g in R.load_usable_grids(grids):
+    for g in [R.load_grid(grids, row["raster_id"]) for row in R.usable_grids(grids).collect()]:
         rows = with_inverse(grids).filter(F.col("raster_id") == g.raster_id).first()
         centres = [(r, c) for r in range(0, g.height, max(1, g.height // 7))
                    for c in range(0, g.width, max(1, g.width // 7))]
@@ -159,6 +159,59 @@ def test_no_usable_raster_gives_no_rows(spark):
 
     points = spark.createDataFrame([(1, 10.0, 20.0)], "point_id bigint, lat double, lon double")
     cells = spark.createDataFrame([], "raster_id string, grid_row bigint, grid_col bigint, value double")
-    found = R.lookup_all(points, cells, [], ["point_id"])
+    grids = spark.createDataFrame([("flat", 4, 4, None, 0.0, 0.0, 5.0, 0.0, 0.0, 1.0)], GRID_COLUMNS)
+    found = R.lookup_all(points, cells, grids, ["point_id"])
     assert found.columns[:2] == ["point_id", "raster_id"]
     assert found.count() == 0
+    assert RP.coverage(points, grids, cells).count() == 0
+
+
+GRID_COLUMNS = ("raster_id string, height bigint, width bigint, nodata double, "
+                "a double, b double, c double, d double, e double, f double")
+
+
+def test_thousands_of_rasters(spark):
+    """Made-up rasters of many sizes and turns; each point's cell is worked out anew."""
+    import math
+    import random
+    from collections import Counter
+
+    rng = random.Random(4)
+    grids, cells = [], []
+    for i in range(3000):
+        size, turn = 10.0 ** rng.uniform(-3, 1), rng.choice([0.0, 0.0, rng.uniform(-0.5, 0.5)])
+        grids.append((f"r{i}", rng.randrange(1, 9), rng.randrange(1, 9), rng.choice([None, -1.0]), size, turn * size,
+                      rng.uniform(-180, 180), turn * size, -size, rng.uniform(-90, 90)))
+        cells += [(f"r{i}", row, col, rng.choice([1.5, -1.0, None, math.nan]))
+                  for row in range(-1, 9) for col in range(-1, 9) if rng.random() < 0.1]
+    points = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)]
+    points += [(60 + i, g[9], g[6]) for i, g in enumerate(grids[:40])]  # at the corner of a raster
+    points += [(100, None, 1.0), (101, math.nan, 1.0), (102, 1.0, math.inf), (1, *points[1][1:])]
+    want, values, by_cell = {}, Counter(), {(r, row, col): v for r, row, col, v in cells}
+    for name, height, width, nodata, a, b, c, d, e, f in grids:
+        k = 1.0 / (a * e - b * d)
+        ra, rb, rd, re = e * k, -b * k, -d * k, a * k
+        rc, rf = -c * ra - f * rb, -c * rd - f * re
+        want[name] = count = Counter()
+        for _, lat, lon in points:
+            if lat is None or not math.isfinite(lat) or not math.isfinite(lon):
+                count["bad_coords"] += 1
+                continue
+            row, col = math.trunc(rd * lon + re * lat + rf), math.trunc(ra * lon + rb * lat + rc)
+            inside = 0 <= row < height and 0 <= col < width
+            value = by_cell.get((name, row, col)) if inside else 0.0
+            value = None if value is None or math.isnan(value) else value
+            count["outside" if not inside else "missing_cell" if value is None
+                  else "nodata" if value == nodata else "with_value"] += 1
+            values[value] += 1
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in (
+        (points, "point_id bigint, lat double, lon double"), (grids, GRID_COLUMNS),
+        (cells, "raster_id string, grid_row bigint, grid_col bigint, value double"))]
+    found = {row["raster_id"]: Counter(row.asDict()) for row in RP.coverage(*frames).collect()}
+    classes = ["bad_coords", "outside", "missing_cell", "nodata", "with_value"]
+    assert {name: [count[c] for c in classes] for name, count in found.items()} == {
+        name: [count[c] for c in classes] for name, count in want.items()}
+    assert sum(count["with_value"] for count in want.values()) > 3
+    looked = R.lookup_all(frames[0], frames[2], frames[1], ["point_id"]).filter("valid").select(
+        R.filled_value(F.lit(True), F.col("inside"), F.col("cell_value"), 0.0).alias("value"))
+    assert {row["value"]: row["count"] for row in looked.groupBy("value").count().collect()} == dict(values)
