@@ -1,7 +1,8 @@
 """Summary statistics per column: count, mean, sample deviation, min, quartiles, max.
 
-Quartiles are linearly interpolated (rank ``q * (n - 1)``) and exact.  The values at the
-ranks needed are found by counting: each round splits the interval that holds a rank
+Quartiles are linearly interpolated (rank ``q * (n - 1)``) and exact.  For the columns of a wide
+table, :mod:`floodframe.operators.order_statistics` finds the values at the ranks needed.  For
+groups of a long table they are found by counting: each round splits the interval that holds a rank
 into :data:`BUCKETS` parts, counts the values in each, and goes on with the part that
 holds the rank, until that part has one distinct value.  A round is one partial
 aggregate, so no column's values are ever gathered or sorted, however large the table.
@@ -9,10 +10,13 @@ aggregate, so no column's values are ever gathered or sorted, however large the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from floodframe.operators.order_statistics import column_moments, values_at_column_ranks
 from floodframe.operators.scaling import as_double, numeric_columns
 from floodframe.session import materialized
 
@@ -119,15 +123,34 @@ def unpivot_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def _quartile(q: float, n: int, low: float, high: float) -> float:
+    """Between the values next to the place ``q * (n - 1)``."""
+    return low if low == high else low + (high - low) * (q * (n - 1) % 1)
+
+
 def describe_numeric(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
                      accuracy: int | None = None) -> DataFrame:
-    """One statistics row per numeric column, in table order, for a wide table."""
+    """One statistics row per numeric column, in table order, for a wide table.
+
+    Columns with no value at all still get a row (count 0, other statistics null).
+    """
     cols = columns if columns is not None else numeric_columns(df)
-    long_df = unpivot_numeric(df, cols)
-    stats = describe_long(long_df, ["column_name"], exact=exact, accuracy=accuracy)
+    schema = "column_name string, count bigint, " + ", ".join(f"{name} double" for name in STAT_COLUMNS[1:])
+    if exact:
+        values = {name: as_double(df, name) + F.lit(0.0) for name in cols}
+        moments = column_moments(df, values)
+        found = values_at_column_ranks(
+            df, values, lambda n: [end(q * (n - 1)) for q in QUARTILES for end in (math.floor, math.ceil)] if n else [])
+        rows = []
+        for name, (n, mean, squares, low, high) in moments.items():
+            ends = found[name] or [math.nan] * 2 * len(QUARTILES)
+            numbers = [max(min(mean, high), low) if mean == mean else mean, math.sqrt(squares / (n - 1)) if n > 1 else math.nan,
+                       low, *[_quartile(q, n, *ends[2 * k: 2 * k + 2]) for k, q in enumerate(QUARTILES)], high]
+            rows.append((name, n, *[None if math.isnan(x) else float(x) for x in numbers]))
+        return df.sparkSession.createDataFrame(rows, schema)
+    stats = describe_long(unpivot_numeric(df, cols), ["column_name"], exact=False, accuracy=accuracy)
     order = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(cols)], "column_name string, column_position bigint")
-    # Columns with no value at all still get a row (count 0, other statistics null).
     return (
         order.join(stats, "column_name", "left")
         .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

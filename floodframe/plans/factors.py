@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from floodframe.functions.names import NDVI_OUTPUT, REQUIRED_FEATURES
-from floodframe.operators.describe import values_at_ranks
+from floodframe.operators.order_statistics import values_at_column_ranks
 from floodframe.plans.points import points
 
 #: Factors whose values are classes already.
@@ -30,7 +30,7 @@ def _factor_columns(df: DataFrame) -> dict:
     out = {}
     for name, source in sources.items():
         value = F.col(f"`{source}`").cast("double")
-        out[name] = F.when(~F.isnan(value), value)
+        out[name] = F.when(~F.isnan(value), value + F.lit(0.0))  # no negative zero
     return out
 
 
@@ -49,17 +49,9 @@ def flood_frequency_ratio(spark: SparkSession, tables_dir: str, label: str = FLO
         "flooded", "e.factor", "e._v").filter("_v is not null")
 
     # A value is in class k or above if at least k tenths of the values are smaller.
-    measured = values.filter(~F.col("factor").isin(CODED_FACTORS)).select("factor", "_v")
-    sizes = measured.groupBy("factor").agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
-    wanted = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(CLASSES - 1)), lambda k: F.floor(
-        (k * F.col("n") + (CLASSES - 1)) / CLASSES).cast("bigint") - 1))
-    ranks = sizes.select("factor", "n", F.explode(wanted).alias("rank"), "low", "high")
-    borders: dict[str, list[float]] = {}
-    found = values_at_ranks(measured, ranks.select("factor", "rank", F.col("rank").alias("left"), "low", "high"), ["factor"])
-    counts = {row["factor"]: row["n"] for row in sizes.collect()}
-    by_rank = {(row["factor"], row["rank"]): row["value"] for row in found.collect()}  # nine per factor at most
-    for name, n in counts.items():
-        borders[name] = [by_rank[name, -(-k * n // CLASSES) - 1] for k in range(1, CLASSES)]
+    measured = {name: value for name, value in factors.items() if name not in CODED_FACTORS}
+    borders = values_at_column_ranks(df.filter(F.col(label).isNotNull()), measured, lambda n: [
+        -(-k * n // CLASSES) - 1 for k in range(1, CLASSES)] if n else [])
 
     group = F.col("_v").cast("bigint")
     for name, own in borders.items():

@@ -75,3 +75,23 @@ def test_approximate_quartiles_are_values_within_one_percent_of_rank(spark, smal
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
             target = q * (n - 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, q, got)
+
+
+def test_column_ranks_equal_sorted_values(spark):
+    """Made-up columns with ties, gaps, infinities and values of very different size."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from floodframe.operators import order_statistics as O
+
+    rng = random.Random(2)
+    rows = [(rng.gauss(0, 1), float(rng.randrange(3)), rng.choice([None, rng.random(), float("inf"), float("-inf")]),
+             float(i) if i < 3 else None, None, rng.choice([-1, 1]) * 10.0 ** rng.uniform(-300, 300)) for i in range(3000)]
+    names = ["even", "ties", "gaps", "few", "none", "sizes"]
+    df = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in names)).repartition(4)
+    found = O.values_at_column_ranks(df, {name: F.col(name) for name in names},
+                                        lambda n: [0, n // 7, n // 2, n - 1] if n else [])
+    for i, name in enumerate(names):
+        kept = sorted(row[i] for row in rows if row[i] is not None)
+        assert found[name] == ([kept[0], kept[len(kept) // 7], kept[len(kept) // 2], kept[-1]] if kept else [])
