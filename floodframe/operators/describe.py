@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from floodframe.operators.order_statistics import column_moments, values_at_column_ranks
-from floodframe.operators.scaling import as_double, numeric_columns
+from floodframe.operators.scaling import as_double, numeric_columns, qcol
 from floodframe.session import materialized
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -137,7 +137,7 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, exact: boo
     cols = columns if columns is not None else numeric_columns(df)
     schema = "column_name string, count bigint, " + ", ".join(f"{name} double" for name in STAT_COLUMNS[1:])
     if exact:
-        values = {name: as_double(df, name) + F.lit(0.0) for name in cols}
+        values = {name: qcol(name) for name in cols}
         moments = column_moments(df, values)
         found = values_at_column_ranks(
             df, values, lambda n: [end(q * (n - 1)) for q in QUARTILES for end in (math.floor, math.ceil)] if n else [])

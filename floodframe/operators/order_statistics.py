@@ -21,6 +21,16 @@ _ALL_BUT_SIGN = np.int64(2 ** 63 - 1)
 _SIGN = np.uint64(2 ** 63)
 
 
+def _numbers(column: pa.Array) -> np.ndarray:
+    """The values of a column without nulls, NaN and negative zeros."""
+    values = column.drop_null().to_numpy(zero_copy_only=False)
+    return values[~np.isnan(values)] + 0.0
+
+
+def _as_doubles(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return df.select(*[value.cast("double").alias(f"v{i}") for i, value in enumerate(columns.values())])
+
+
 def _keys(values: np.ndarray) -> np.ndarray:
     """Unsigned integers in the order of the doubles."""
     bits = values.view(np.int64)
@@ -41,7 +51,7 @@ def _next_bits(values: DataFrame, starts: list[tuple[int, int]], done: int, bits
             keys: dict[int, np.ndarray] = {}
             for i, (column, start) in enumerate(starts):
                 if column not in keys:
-                    keys = {column: _keys(batch.column(column).drop_null().to_numpy(zero_copy_only=False))}
+                    keys = {column: _keys(_numbers(batch.column(column)))}
                 own = keys[column]
                 if done:
                     own = own[own >> np.uint64(64 - done) == start]
@@ -60,11 +70,11 @@ def _next_bits(values: DataFrame, starts: list[tuple[int, int]], done: int, bits
 
 def values_at_column_ranks(df: DataFrame, columns: dict[str, Column],
                            ranks: Callable[[int], list[int]]) -> dict[str, list[float]]:
-    """For each column, its values at ``ranks(n)`` (from 0), n being its number of non-null values.
+    """For each numeric column, its values at ``ranks(n)`` (from 0), n being its number of values.
 
-    Columns are doubles without NaN and negative zeros.
+    Null and NaN are no values, and a negative zero is zero.
     """
-    values = df.select(*[value.cast("double").alias(f"v{i}") for i, value in enumerate(columns.values())])
+    values = _as_doubles(df, columns)
     wanted: list[list[int]] = []
     # For each rank sought: its column, the bits known so far, and its rank among keys that begin so.
     sought: dict[tuple[int, int], tuple[int, int]] = {}
@@ -90,12 +100,12 @@ def column_moments(df: DataFrame, columns: dict[str, Column]) -> dict[str, tuple
 
     One scan gives the means, another the distances.  Columns without values have NaN.
     """
-    values = df.select(*[value.cast("double").alias(f"v{i}") for i, value in enumerate(columns.values())])
+    values = _as_doubles(df, columns)
 
     def totals(of_column: Callable[[int, np.ndarray], tuple[float, float, float]]) -> dict[int, Row]:
         def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = [column.drop_null().to_numpy(zero_copy_only=False) for column in batch.columns]
+                own = [_numbers(column) for column in batch.columns]
                 with np.errstate(all="ignore"):  # infinities give infinities or NaN
                     rows = [(i, part.size, *of_column(i, part)) for i, part in enumerate(own) if part.size]
                 if rows:

@@ -277,7 +277,7 @@ def csv_append_sink(spark: SparkSession, tables_dir: str, batch_rows: int = 1_00
     path = output_dir or new_output_dir(spark, "csv_append_sink")
     source = table_path(tables_dir, POINTS)
     # The first batch reads only the files that hold its rows.
-    first = head_in_storage_order(spark, source, batch_rows, "_row_index")
+    first = head_in_storage_order(spark, source, batch_rows, "_row_index", few=False)
     csv_io.write_csv(first.drop("_row_index"), path)
     rest = with_storage_index(spark, source, "_row_index").filter(F.col("_row_index") >= F.lit(batch_rows))
     csv_io.write_csv(rest.drop("_row_index"), path, mode="append")

@@ -19,7 +19,7 @@ from floodframe.functions.csvtext import (DECIMAL_PATTERN, INTEGER_PATTERN, MISS
                                           is_missing, parse_boolean_number, parse_double)
 from floodframe.operators.describe import describe_long
 from floodframe.plans.points import quartile_sql
-from floodframe.session import new_output_dir
+from floodframe.session import materialized, new_output_dir
 from floodframe.sources import lines as L
 from floodframe.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One inferred type per sheet column (bigint, double, boolean, string) and its gap count."""
     lines = sheet_lines(spark, tables_dir)
-    c = L.cells(lines)
+    c = L.cells(lines, numbered=False)
     present = ~F.col("missing")
     v = F.col("value")
     agg = c.groupBy("file_path", "position").agg(
@@ -218,10 +218,10 @@ def write_extracted_sheets(lines: DataFrame, output_dir: str, part_records: int
         "file_path", F.floor(F.col("record_no") / part_records).alias("part"), "record_no",
         _csv_line(F.transform("plan", lambda p: F.try_element_at(
             F.col("fields"), (p["source_position"] + 1).cast("int")))).alias("line"))
-    whole = headers.unionByName(kept).groupBy(F.col("file_path").alias("sheet"), "part").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("record_no", "line"))),
-                                 lambda row: row["line"]), "\n").alias("value"))
-    whole.write.partitionBy("sheet", "part").text(output_dir)
+    # Each part is one task's run of rows, its header first, so rows go to the file one by one.
+    rows = headers.unionByName(kept).withColumnRenamed("file_path", "sheet").repartition("sheet", "part")
+    rows.sortWithinPartitions("sheet", "part", "record_no").select("sheet", "part", F.col("line").alias("value")).write.partitionBy(
+        "sheet", "part").text(output_dir)
 
 
 # ------------------------------------------------------------------ statistics and scaling
@@ -229,12 +229,12 @@ def write_extracted_sheets(lines: DataFrame, output_dir: str, part_records: int
 def profile_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every numeric column of every sheet (exact quartiles)."""
     lines = sheet_lines(spark, tables_dir)
-    c = L.cells(lines)
-    present = c.filter(~F.col("missing"))
-    numeric = present.groupBy("file_path", "position").agg(
-        F.bool_and(is_decimal_text(F.col("value"))).alias("numeric")).filter("numeric")
-    values = present.join(numeric, ["file_path", "position"], "left_semi").select(
-        "file_path", "position", parse_double(F.col("value")).alias("value"))
+    # The sheets are parsed once; a column is numeric if every value that is not missing is a number.
+    present = materialized(L.cells(lines, numbered=False).filter(~F.col("missing")).select(
+        "file_path", "position", parse_double(F.col("value")).alias("value"),
+        (~is_decimal_text(F.col("value"))).alias("text")), "sheet-values")
+    texts = present.filter("text").select("file_path", "position").distinct()
+    values = present.filter("not text").join(texts, ["file_path", "position"], "left_anti")
     stats = describe_long(values, ["file_path", "position"])
     cat = L.header_catalog(lines).select("file_path", "position", "column_name")
     return stats.join(cat, ["file_path", "position"]).select(

@@ -60,13 +60,16 @@ def records_with_header(lines: DataFrame) -> DataFrame:
     return records(lines).join(headers(lines), "file_path")
 
 
-def cells(lines: DataFrame) -> DataFrame:
+def cells(lines: DataFrame, numbered: bool = True) -> DataFrame:
     """Long form: one row per record and header column.
 
     ``value`` is the unquoted field text, null when the record is short; ``missing``
     marks null values and missing-value tokens.  Fields beyond the header are dropped.
+    Without ``numbered``, which costs a shuffle of all lines, ``record_no`` is null.
     """
-    rec = records_with_header(lines)
+    rec = records_with_header(lines) if numbered else record_lines(lines).select(
+        "file_path", F.lit(None).cast("bigint").alias("record_no"), csv_fields(F.col("line")).alias("fields")).join(
+        headers(lines), "file_path")
     exploded = rec.select(
         "file_path", "record_no", "fields",
         F.posexplode("names").alias("position", "column_name"))

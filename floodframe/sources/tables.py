@@ -102,8 +102,11 @@ def _count_for(counts: dict[str, int], listed: str) -> int:
 
 
 def head_in_storage_order(spark: SparkSession, path: str, n: int,
-                          out_col: str = "row_index") -> DataFrame:
-    """The first ``n`` rows in storage order, reading only the files that hold them."""
+                          out_col: str = "row_index", few: bool = True) -> DataFrame:
+    """The first ``n`` rows in storage order, reading only the files that hold them.
+
+    Where they are not ``few``, all tasks share the work instead of one that stops early.
+    """
     df = spark.read.parquet(path)
     files = _sorted_files(df)
     wanted = _leading_files(spark, df, files, n)
@@ -112,8 +115,9 @@ def head_in_storage_order(spark: SparkSession, path: str, n: int,
         part = _with_file_position(spark.read.schema(df.schema).parquet(_readable(f)))
         # Exactly n - offset rows pass the filter; the limit lets a collect stop after the
         # first split instead of reading the rest of a large file.
+        own = part.filter(F.col("_row_in_file") < F.lit(n - offset))
         parts.append(
-            part.filter(F.col("_row_in_file") < F.lit(n - offset)).limit(n - offset)
+            (own.limit(n - offset) if few else own)
             .withColumn(out_col, F.col("_row_in_file") + F.lit(offset))
             .drop("_file_path", "_file_name", "_row_in_file"))
     if not parts:
