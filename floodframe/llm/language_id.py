@@ -254,10 +254,10 @@ def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, most_
     A document goes if its text is null or has no letter, or if even the best language
     needs more than ``most_bits`` per byte, as text in another script or random data does.
     A text of a few letters stays: a phrase costs the same however short it is.
-    Its columns stay as they are.  With nothing learned every document goes.
+    Its columns stay as they are.  With nothing learned every document with a letter stays.
     """
     if not profiles.languages:
-        return documents.limit(0)
+        return documents.where(_has_letter())
     lettered, columns = fresh_name(documents, "lettered"), documents.columns
     rows, last, earlier = _last_pass(documents.withColumn(lettered, _has_letter()), profiles, pass_bytes)
 

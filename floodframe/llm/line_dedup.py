@@ -74,14 +74,14 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     three lines, stay as they are.  Rows equal in ``doc_id`` and text count as one place,
     so copies of a row never remove each other.  Other columns pass through.
     """
-    names = {name: fresh_name(documents, name) for name in ("_id", "_key", "removed")}
+    names = {name: fresh_name(documents, name) for name in ("_id", "_key", "_own_key", "removed")}
     spans = later_occurrences(documents).select(
         F.col("doc_id").alias(names["_id"]), F.col("key").alias(names["_key"]),
         covered_spans(F.col("starts")).alias(names["removed"]))
-    keyed = documents.withColumn("_text_key_of_row", text_key())
+    keyed = documents.withColumn(names["_own_key"], text_key())
     joined = keyed.join(
         spans, F.col("doc_id").eqNullSafe(F.col(names["_id"]))
-        & (F.col("_text_key_of_row") == F.col(names["_key"])), "left")
+        & (F.col(names["_own_key"]) == F.col(names["_key"])), "left")
     removed = F.col(names["removed"])
     text = F.when(removed.isNull(), F.col("text")).otherwise(
         F.array_join(_kept_lines(F.split("text", "\n"), removed), "\n"))

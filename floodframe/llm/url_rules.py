@@ -15,11 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodframe.llm.common import fresh_name
+
 #: Characters of all rules together that are sent to every task.
 MOST_RULE_CHARS = 64_000_000
 
 
-@dataclass
+@dataclass(slots=True)
 class _Node:
     labels: dict[str, _Node] = field(default_factory=dict)
     segments: dict[str, _Node] = field(default_factory=dict)
@@ -91,15 +93,14 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str
         raise ValueError("too many rules to send to every task; split them by top-level domain")
     shared = pages.sparkSession.sparkContext.broadcast(trie)
 
-    @F.pandas_udf("int")
-    def matched(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        match = shared.value.match
+    @F.pandas_udf("rule string, verdict string")
+    def judged(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        match, rules = shared.value.match, [*shared.value.rules, (None, default)]  # -1 is the last
         for hosts, paths in parts:
-            yield pd.Series([match(host, path) for host, path in zip(hosts, paths, strict=True)], dtype="int32")
+            yield pd.DataFrame([rules[match(host, path)] for host, path in zip(hosts, paths, strict=True)],
+                               columns=["rule", "verdict"], dtype=object)
 
     host, path = url_parts(F.col("url"))
-    rows = pages.withColumns({"host": host, "path": path}).withColumn("rule", matched("host", "path"))
-    names = F.array(*(F.lit(rule) for rule, _ in trie.rules))
-    verdicts = F.array(*(F.lit(verdict) for _, verdict in trie.rules))
-    return rows.withColumn("verdict", F.coalesce(F.get(verdicts, F.col("rule")), F.lit(default))).withColumn(
-        "rule", F.get(names, F.col("rule")))
+    found = fresh_name(pages, "judged")
+    return pages.withColumns({"host": host, "path": path}).withColumn(found, judged("host", "path")).withColumns(
+        {name: F.col(found)[name] for name in ("rule", "verdict")}).drop(found)

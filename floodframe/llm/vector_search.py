@@ -125,7 +125,9 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+    """Vectors in units of the longest, with one more component that makes all of them that long."""
+    vectors = vectors / longest
+    rest = np.sqrt(np.maximum(1 - (vectors ** 2).sum(axis=1), 0))
     return np.concatenate([vectors, rest[:, None]], axis=1)
 
 
@@ -151,7 +153,7 @@ def _listed(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: fl
         vectors = _matrix(batch.column("vector"))
         if sizes is not None:  # only a query's direction matters
             norms = np.sqrt((vectors ** 2).sum(axis=1))
-            placed = np.concatenate([vectors * (longest / norms)[:, None], np.zeros((len(vectors), 1))], axis=1)
+            placed = np.concatenate([vectors / norms[:, None], np.zeros((len(vectors), 1))], axis=1)
             lists, distances = graph.ranked(placed)
             taken = _probed(lists, distances, sizes, enough, settings)
         else:
@@ -177,7 +179,8 @@ def _best(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBa
         repeats = np.diff(firsts, append=len(own))
         for first in range(0, len(queries), 256):
             part, name = queries[first: first + 256], names[first: first + 256]
-            near = np.round(part @ candidates.T, 12)  # equal vectors must tie
+            digits, scale = np.frexp(part @ candidates.T)
+            near = np.ldexp(np.round(digits, 12), scale)  # equal vectors must tie
             near[name[:, None] == own[None, :]] = -np.inf
             if len(firsts) < len(own):  # an id counts once, by its best row
                 best = np.repeat(np.maximum.reduceat(near, firsts, axis=1), repeats, axis=1)
