@@ -7,6 +7,8 @@ and get the same result.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
@@ -22,10 +24,21 @@ STEP_BYTES = 1 << 20
 _STATE: dict[Hashable, Any] = {}
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, since an executor's limit counts what its workers hold."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def worker_state(key: Hashable, make: Callable[[], Any]) -> Any:
     """The one large object that a Python worker keeps between tasks; another key replaces it."""
     if key not in _STATE:
-        _STATE.clear()
+        if _STATE:
+            _STATE.clear()
+            _give_back_memory()
         _STATE[key] = make()
     return _STATE[key]
 
