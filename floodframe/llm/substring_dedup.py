@@ -185,7 +185,8 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
 
     def with_text(rows: DataFrame, how: str) -> DataFrame:
         rows = rows.withColumnsRenamed({"doc_id": "own_id", "key": "own_key"})
-        return texts.join(rows, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")),
+        # The few marks of a partition are hashed, so that the texts need no sorting.
+        return texts.join(rows.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")),
                           how).drop("own_id", "own_key")
 
     stretches = materialized(texts.mapInArrow(
