@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import binary_buffer, runs, steps, text_buffer, text_key
+from floodframe.llm.common import binary_buffer, steps, text_buffer, text_key
 from floodframe.llm.suffix_array import repeated_windows, span_hashes, window_hashes
 from floodframe.session import materialized
 
@@ -26,6 +26,8 @@ LENGTH = 200
 ANCHOR = 32
 #: Bytes that one suffix array covers.
 SHARD_BYTES = 1 << 19
+#: Places of the anchor in its window that are told apart before a suffix array is built.
+_STEP = 24
 #: Window starts that one anchor search covers.
 _STRETCH = 1 << 19
 
@@ -101,6 +103,42 @@ def _merged_starts(repeated: np.ndarray, length: int) -> list[int]:
     return np.stack([starts, stops], axis=1).ravel().tolist()
 
 
+def _possible(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Surroundings that may share a window with others, those of an anchor in one batch.
+
+    Equal windows have their anchor at the same place.  Places are taken in steps of ``_STEP``; all
+    windows of a step share ``length - _STEP + 1`` bytes around the anchor, which must occur twice.
+    """
+    span = length - _STEP + 1
+
+    def repeating(rows: pa.RecordBatch) -> pa.RecordBatch:
+        data, edges = binary_buffer(rows.column("bytes"))
+        wanted = np.repeat(rows.column("anchor").to_numpy().view(np.uint64), np.diff(edges))
+        found = np.flatnonzero(window_hashes(data, ANCHOR) == wanted[: data.size - ANCHOR + 1])
+        at = found[np.searchsorted(found, edges[:-1])]  # an anchor is the first such string of its surroundings
+        start = (at[:, None] - np.arange(0, length - ANCHOR + 1, _STEP)).ravel()
+        row = np.repeat(np.arange(rows.num_rows), start.size // rows.num_rows)
+        inside = (start >= edges[row]) & (start + span <= edges[row + 1])
+        start, row = start[inside], row[inside]
+        _, kind, times = np.unique(span_hashes(data, start, start + span), return_inverse=True, return_counts=True)
+        return rows.take(pa.array(np.unique(row[times[kind] > 1])))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 2000):
+            part = batch.slice(begin, 2000)
+            anchors = part.column("anchor").to_numpy()
+            if held:
+                anchors = np.append(held[-1].column("anchor")[-1].as_py(), anchors)
+            edges = np.flatnonzero(anchors[1:] != anchors[:-1]) + (0 if held else 1)
+            if edges.size:
+                yield repeating(pa.concat_batches([*held, part.slice(0, edges[-1])]))
+                held, part = [], part.slice(edges[-1])
+            held.append(part)
+    if held:
+        yield repeating(pa.concat_batches(held))
+
+
 def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Repeated parts of the surroundings that occur once, as places in their documents."""
     held: list[pa.RecordBatch] = []
@@ -117,13 +155,13 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -
             [*(rows.column(name).take(pa.array(single)) for name in ("doc_id", "key")),
              pa.array(spans, pa.list_(pa.int32()))], names=["doc_id", "key", "spans"])
 
-    for group in runs(batches, "anchor"):
-        more = sum(len(part.as_buffer()) for part in group.column("bytes"))
-        if held and size + more > shard_bytes:
+    for part in _possible(batches, length):
+        if part.num_rows:
+            held.append(part)
+            size += int(np.diff(binary_buffer(part.column("bytes"))[1]).sum())
+        if size > shard_bytes:
             yield judged()
             held, size = [], 0
-        held.append(group)
-        size += more
     if held:
         yield judged()
 
@@ -177,8 +215,8 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
     Returns a row per row: ``doc_id``, ``n_bytes``, ``removed`` (start, stop, start, stop...) and the
     ``kept`` bytes, which may split a character.
     """
-    if length <= ANCHOR:
-        raise ValueError(f"length must be above {ANCHOR}")
+    if length < ANCHOR + _STEP:
+        raise ValueError(f"length must be {ANCHOR + _STEP} or more")
     place = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, key long"
     # Both joins below take these columns, so that Spark shuffles the texts once.
     texts = documents.select("doc_id", text_key().alias("key"), "text")
@@ -218,7 +256,7 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
     windows = marked(crowded=True).mapInArrow(
         lambda batches: _windows(_surroundings(batches, length), length), f"{place}, anchor long, n long, start int, window long")
     one_by_one = windows.where("n = 1").join(windows.groupBy("anchor", "window").agg(F.sum("n").alias("times")).where(
-        "times > 1"), ["anchor", "window"])
+        "times > 1"), ["anchor", "window"], "left_semi")
     spans = settled.select("doc_id", "key", F.array("first", F.col("last") + length).alias("spans")).unionByName(
         in_shards.where(F.size("spans") > 0)).unionByName(
         one_by_one.select("doc_id", "key", F.array("start", F.col("start") + length).alias("spans")))
