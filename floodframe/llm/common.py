@@ -24,7 +24,7 @@ STEP_BYTES = 1 << 20
 _STATE: dict[Hashable, Any] = {}
 
 
-def _give_back_memory() -> None:
+def give_back_memory() -> None:
     """Return freed memory to the system, since an executor's limit counts what its workers hold."""
     gc.collect()
     pa.default_memory_pool().release_unused()
@@ -38,7 +38,7 @@ def worker_state(key: Hashable, make: Callable[[], Any]) -> Any:
     if key not in _STATE:
         if _STATE:
             _STATE.clear()
-            _give_back_memory()
+            give_back_memory()
         _STATE[key] = make()
     return _STATE[key]
 

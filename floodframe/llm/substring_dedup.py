@@ -4,8 +4,8 @@ Each window of ``length`` bytes belongs to the smallest hashed ``ANCHOR``-byte s
 Equal windows have equal anchors at equal places, so only the surroundings of anchors
 that repeat need a closer look.  Hashes come first: surroundings that occur more than once
 repeat as a whole.  Bytes travel only for anchors that also have surroundings of their own;
-these meet in one shard, equal ones as a single row, and a suffix array of the shard finds
-the windows that repeat.  The windows around an anchor with too many different
+these meet in one shard, equal ones as a single row.  Those that share bytes around their anchor
+with others go into a suffix array, whose common prefixes show the windows that repeat.  The windows around an anchor with too many different
 surroundings for one shard are compared one by one instead, spread over all tasks.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import binary_buffer, steps, text_buffer, text_key
+from floodframe.llm.common import binary_buffer, give_back_memory, steps, text_buffer, text_key
 from floodframe.llm.suffix_array import repeated_windows, span_hashes, window_hashes
 from floodframe.session import materialized
 
@@ -125,8 +125,8 @@ def _possible(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for begin in range(0, batch.num_rows, 2000):
-            part = batch.slice(begin, 2000)
+        for begin in range(0, batch.num_rows, 1000):
+            part = batch.slice(begin, 1000)
             anchors = part.column("anchor").to_numpy()
             if held:
                 anchors = np.append(held[-1].column("anchor")[-1].as_py(), anchors)
@@ -164,6 +164,8 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -
             held, size = [], 0
     if held:
         yield judged()
+    held = []
+    give_back_memory()  # the worker stays while later stages need the executor's memory
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
