@@ -6,15 +6,19 @@ hold infinities and sentinels, which count as values; null and NaN do not.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from floodframe.functions.names import NDVI_OUTPUT, REQUIRED_FEATURES
 from floodframe.operators.order_statistics import values_at_column_ranks
 from floodframe.plans.points import points
+from floodframe.session import materialized
 
 #: Factors whose values are classes already.
 CODED_FACTORS = ["lulc", "flowDir"]
@@ -22,6 +26,8 @@ NDVI_COLUMN = "NDVI_2024"
 FLOOD_LABEL = "flood_2022"
 #: Classes of a measured factor, of about equally many points.
 CLASSES = 10
+#: What a batch of rows tells about a pair of columns.
+_MOMENTS = ["i", "j", "n", "low_x", "high_x", "low_y", "high_y", "mean_x", "mean_y", "xx", "yy", "xy"]
 
 
 def _factor_columns(df: DataFrame) -> dict:
@@ -66,24 +72,53 @@ def flood_frequency_ratio(spark: SparkSession, tables_dir: str, label: str = FLO
         flooded > 0, (F.col("n_flooded") / flooded) / (F.col("n_points") / total)))
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, range, means and centred products of every pair of columns, a row per pair and batch."""
+    for batch in batches:
+        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(batch.num_columns)]
+        present = [~np.isnan(values) for values in columns]
+        rows = []
+        with np.errstate(all="ignore"):  # infinities end as NaN
+            for i, j in combinations(range(len(columns)), 2):
+                both = present[i] & present[j]
+                n = int(np.count_nonzero(both))
+                if n:
+                    x, y = columns[i][both], columns[j][both]
+                    mean_x, mean_y = float(x.mean()), float(y.mean())
+                    ranges = [float(end) for end in (x.min(), x.max(), y.min(), y.max())]
+                    x, y = x - mean_x, y - mean_y
+                    rows.append((i, j, n, *ranges, mean_x, mean_y, float(x @ x), float(y @ y), float(x @ y)))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows)], names=_MOMENTS)
+
+
 def feature_correlations(spark: SparkSession, tables_dir: str, label: str = FLOOD_LABEL) -> DataFrame:
     """Pearson's correlation of every pair of factors, and of each with the flood label.
 
-    All pairs come from one aggregate over the table.  A pair uses the rows in which both
-    have a value; it is null if one of them is constant or infinite there.
+    The table is read once, for the moments of each batch of rows; these few rows are then put
+    together around the means of all rows.  A pair uses the rows in which both have a value; it
+    is null if one of them is constant or infinite there.
     """
     df = points(spark, tables_dir)
     columns = _factor_columns(df) | {label: F.col(label).cast("double")}
     values = df.select(*[value.alias(name) for name, value in columns.items()])
-    pairs = []
-    for left, right in combinations(columns, 2):
-        both = F.col(left).isNotNull() & F.col(right).isNotNull()
-        pairs.append(F.struct(
-            F.lit(left).alias("left_feature"), F.lit(right).alias("right_feature"),
-            F.count_if(both).alias("n_rows"),
-            F.when((F.min(F.when(both, F.col(left))) < F.max(F.when(both, F.col(left))))
-                   & (F.min(F.when(both, F.col(right))) < F.max(F.when(both, F.col(right)))),
-                   F.corr(left, right)).alias("correlation")))
-    rows = values.agg(F.array(*pairs).alias("pairs")).select(F.explode("pairs").alias("pair")).select("pair.*")
-    value = F.col("correlation")
-    return rows.withColumn("correlation", F.when(~F.isnan(value), F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0))))
+    kinds = ["long"] * 3 + ["double"] * 9
+    moments = materialized(values.mapInArrow(
+        _pair_moments, ", ".join(f"{name} {kind}" for name, kind in zip(_MOMENTS, kinds))), "pair-moments")
+    totals = moments.groupBy("i", "j").agg(
+        F.sum("n").alias("n_rows"),
+        ((F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))).alias("varies"),
+        *[(F.sum(F.col("n") * F.col(f"mean_{axis}")) / F.sum("n")).alias(f"all_{axis}") for axis in "xy"])
+
+    def centred(a: str, b: str) -> Column:
+        return F.sum(F.col(a + b) + F.col("n") * (F.col(f"mean_{a}") - F.col(f"all_{a}"))
+                     * (F.col(f"mean_{b}") - F.col(f"all_{b}")))
+
+    value = centred("x", "y") / F.sqrt(centred("x", "x") * centred("y", "y"))
+    found = moments.join(F.broadcast(totals), ["i", "j"]).groupBy("i", "j", "n_rows", "varies").agg(value.alias("value"))
+    pairs = spark.createDataFrame([(i, j, left, right) for (i, left), (j, right) in combinations(enumerate(columns), 2)],
+                                  "i long, j long, left_feature string, right_feature string")
+    return pairs.join(F.broadcast(found), ["i", "j"], "left").select(
+        "left_feature", "right_feature", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.when(F.col("varies") & ~F.isnan("value"),
+               F.greatest(F.least("value", F.lit(1.0)), F.lit(-1.0))).alias("correlation"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from floodframe.plans import factors, points
@@ -59,3 +61,28 @@ def test_correlations(spark, request, which):
             if len(set(left)) > 1 and len(set(right)) > 1:
                 want = math.fsum((x - a) * (y - b) for x, y in both) / spread
         assert row["correlation"] == (None if want is None else pytest.approx(want, abs=1e-9)), row
+
+
+def test_correlations_hold_far_from_zero_and_over_many_batches(spark, small_dir, tmp_path):
+    """Made-up heights of a billion that differ by a few units, in batches around different means."""
+    rng = np.random.default_rng(5)
+    table = points.points(spark, small_dir).limit(600).toArrow()
+    step = np.repeat(np.arange(6), 100)[: table.num_rows] * 10.0
+    dem = 1e9 + step + rng.integers(0, 8, table.num_rows)
+    slope = 1e9 - step + rng.integers(0, 8, table.num_rows)
+    for name, values in (("dem", dem), ("slope", slope)):
+        table = table.set_column(table.column_names.index(name), name, pa.array(values))
+    spark.createDataFrame(table).write.parquet(str(tmp_path / "feature_points.parquet"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        found = factors.feature_correlations(spark, str(tmp_path)).filter(
+            "left_feature = 'dem' and right_feature = 'slope'").first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found["correlation"] == pytest.approx(np.corrcoef(dem - 1e9, slope - 1e9)[0, 1], abs=1e-9)
+
+
+def test_correlations_need_no_aggregate_per_pair(spark, small_dir):
+    """Hundreds of aggregates in one step are too much code to compile, and run slowly on every row."""
+    plan = factors.feature_correlations(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("corr(") + plan.count("min(") + plan.count("count(") < 20
