@@ -25,6 +25,10 @@ from floodframe.sources import csv_io, geotiff
 from floodframe.sources.text_files import numbered_lines, read_csv_splits
 
 
+def _present(value: Column) -> Column:
+    return F.when(~is_missing(value) | (value == "NaN"), value)
+
+
 def read_text_csv(spark: SparkSession, path: str,
                   columns: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
     """A CSV file or folder with a header as text columns; missing-value tokens are null.
@@ -32,17 +36,26 @@ def read_text_csv(spark: SparkSession, path: str,
     ``columns`` picks the names to keep from those of the header.
     """
     text = read_csv_splits(spark, path, columns)
-    return text.select(*[F.when(~is_missing(S.qcol(c)) | (S.qcol(c) == "NaN"), S.qcol(c)).alias(c)
-                         for c in text.columns])
+    return text.select(*[_present(S.qcol(c)).alias(c) for c in text.columns])
 
 
-def _numbers(df: DataFrame) -> DataFrame:
-    return df.select(*[S.qcol(c).try_cast("double").alias(c) for c in df.columns])
+def _numbers(text: DataFrame) -> DataFrame:
+    """Text columns as double; missing values and other text are null.
+
+    One short expression goes over an array of all columns, and a generator makes columns of it
+    again, so that filters and joins above use the numbers and do not repeat the conversion.
+    """
+    if not text.columns:
+        return text
+    numbers = text.select(F.transform(F.array(*[S.qcol(c) for c in text.columns]),
+                                      lambda value: _present(value).try_cast("double")).alias("numbers"))
+    return numbers.select(F.stack(F.lit(1), *[F.get("numbers", F.lit(i)) for i in range(len(text.columns))]).alias(
+        *text.columns))
 
 
 def _extracted(spark: SparkSession, csv_path: str) -> DataFrame:
     """Coordinates, terrain features and NDVI of a CSV of points, as numbers."""
-    text = read_text_csv(spark, csv_path, lambda names: list(
+    text = read_csv_splits(spark, csv_path, lambda names: list(
         dict.fromkeys(source for _, source, _ in feature_read_plan(names))))
     return _numbers(extracted_columns(text))
 

@@ -139,24 +139,23 @@ def read_csv_splits(spark: SparkSession, path: str,
     records = lines.mapInArrow(_joined_lines(crossed),
                                "file string, split long, piece int, heading boolean, record string")
 
-    def parsed(record: Column) -> Column:
-        return F.from_csv(record, schema, _PARSING).alias("fields")
+    def parsed(rows: DataFrame, record: Column) -> DataFrame:
+        # Filters on the fields stay above a generator, so they do not parse the record again.
+        fields = [F.col(f"fields.{_quoted(name)}") for name in kept]
+        rows = rows.select(F.from_csv(record, schema, _PARSING).alias("fields"))
+        return rows.select(F.stack(F.lit(1), *fields).alias(*kept)) if kept else rows.select()
 
-    fields = [F.col(f"fields.{_quoted(name)}").alias(name) for name in kept]
     if not crossed:
-        return records.filter("piece is null and not heading").select(parsed(F.col("record"))).select(*fields)
-    table = materialized(records.filter("piece is not null or not heading").select(
-        "file", "split", "piece", "heading", F.when(F.col("piece").isNotNull(), F.col("record")).alias("text"),
-        F.when(F.col("piece").isNull(), F.struct(*[
-            F.from_csv("record", schema, _PARSING)[name].alias(name) for name in kept])).alias("fields")), "csv-records")
+        return parsed(records.filter("piece is null and not heading"), F.col("record"))
+    table = materialized(records.filter("piece is not null or not heading"), "csv-records")
     so_far = Window.partitionBy("file").orderBy("split", "piece")  # two rows per split at most
     pieces = table.filter("piece is not null").withColumn("number", F.sum("piece").over(so_far))
     joined = pieces.groupBy("file", "number").agg(
         F.bool_or("heading").alias("heading"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("split", "text"))), lambda one: one["text"]),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("split", "record"))), lambda one: one["record"]),
                      "\n").alias("record"))
-    joined = joined.filter("not heading").select(parsed(F.regexp_replace("record", "\r$", "")))
-    return table.filter("piece is null").select(*fields).unionByName(joined.select(*fields))
+    joined = parsed(joined.filter("not heading"), F.regexp_replace("record", "\r$", ""))
+    return parsed(table.filter("piece is null"), F.col("record")).unionByName(joined)
 
 
 def _quoted(name: str) -> str:

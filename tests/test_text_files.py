@@ -53,6 +53,14 @@ def test_a_file_without_line_breaks_in_values_is_one_scan_of_many_tasks(spark, s
     assert sorted((int(row.id), row.name) for row in found.collect()) == [(i, f"n, {i}") for i in range(500)]
 
 
+def test_filters_on_fields_parse_each_record_once(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b,c\n1,2,3\n4,,6\n")
+    found = read_csv_splits(spark, str(tmp_path / "plain.csv")).filter("a is not null and b is not null and c > 2")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
+    assert [tuple(row) for row in found.collect()] == [("1", "2", "3")]
+
+
 def test_a_record_may_fill_whole_splits(spark, small_splits, tmp_path):
     text = "\n".join(f"line {i}" for i in range(200))
     (tmp_path / "long.csv").write_text(f'id,"the\nnote"\n1,"{text}"\n\n2,b\n')
