@@ -87,6 +87,13 @@ def binary_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def byte_strings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` from each start to its stop, as an Arrow binary array."""
+    # Slices of bytes, because Arrow never frees a memoryview that it has converted, nor what lies behind it.
+    raw = data.tobytes()
+    return pa.array([raw[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary())
+
+
 def steps(batch: pa.RecordBatch, text: str = "text",
           limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``limit`` bytes of text, at least a row each."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import binary_buffer, give_back_memory, steps, text_buffer, text_key
+from floodframe.llm.common import binary_buffer, byte_strings, give_back_memory, steps, text_buffer, text_key
 from floodframe.llm.suffix_array import repeated_windows, span_hashes, window_hashes
 from floodframe.session import materialized
 
@@ -85,12 +85,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             anchor, n, first, last = marks.flatten().flatten()
             start = offsets[row] + first.to_numpy()
             stop = offsets[row] + last.to_numpy() + length
-            raw = memoryview(data)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(row)), "key": part.column("key").take(pa.array(row)),
-                "anchor": anchor, "n": n, "first": first,
-                "bytes": pa.array([raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)],
-                                  pa.binary())})
+                "anchor": anchor, "n": n, "first": first, "bytes": byte_strings(data, start, stop)})
 
 
 def _merged_starts(repeated: np.ndarray, length: int) -> list[int]:
@@ -193,7 +190,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found, a, b in zip(part.column("spans"), offsets[:-1], offsets[1:], strict=True):
                 if not found.is_valid:
                     removed.append([])
-                    kept.append(memoryview(data[a:b]))
+                    kept.append(data[a:b].tobytes())
                     continue
                 spans = found.values.to_numpy().astype(np.int64).reshape(-1, 2)
                 spans = spans[np.argsort(spans[:, 0], kind="stable")]

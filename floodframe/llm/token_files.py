@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodframe.llm.common import binary_buffer, steps, text_key
+from floodframe.llm.common import binary_buffer, byte_strings, steps, text_key
 from floodframe.llm.tokens import tokenizer
 
 #: Ids per word and bits per id of each selector; the last holds the top bits of the id before.
@@ -128,7 +128,6 @@ def _coded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterato
             starts = first[row] + (np.arange(row.size) - np.repeat(begin, counts)) * BLOCK
             coded, at = encode(ids, starts)
             edges = np.append(at[begin], coded.size)
-            raw = memoryview(coded.astype("<u8").tobytes())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"),
                 "part": pa.array(np.full(sizes.size, part_number, np.int32)),
@@ -137,8 +136,7 @@ def _coded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterato
                 "blocks": pa.ListArray.from_arrays(
                     pa.array(np.append(begin, row.size).astype(np.int32)),
                     pa.array((at - edges[row]).astype(np.int32))),
-                "words": pa.array([raw[8 * a: 8 * b] for a, b in zip(edges[:-1], edges[1:], strict=True)],
-                                  pa.binary())})
+                "words": byte_strings(coded.astype("<u8"), 8 * edges[:-1], 8 * edges[1:])})
             before += int(first[-1])
 
 
