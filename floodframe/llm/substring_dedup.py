@@ -177,9 +177,9 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             hashes = window_hashes(data, length)[edges[row] + at]
             start = part.column("first").to_numpy()[row] + at
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(name).take(pa.array(row)) for name in ("doc_id", "key", "anchor", "n")),
+                [*(part.column(name).take(pa.array(row)) for name in ("doc_id", "key", "anchor", "n", "first")),
                  pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                names=["doc_id", "key", "anchor", "n", "start", "window"])
+                names=["doc_id", "key", "anchor", "n", "first", "start", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,12 +253,21 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH, shard_bytes
     in_shards = surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _covered(batches, length, shard_bytes), f"{place}, spans array<int>")
     windows = marked(crowded=True).mapInArrow(
-        lambda batches: _windows(_surroundings(batches, length), length), f"{place}, anchor long, n long, start int, window long")
-    one_by_one = windows.where("n = 1").join(windows.groupBy("anchor", "window").agg(F.sum("n").alias("times")).where(
-        "times > 1"), ["anchor", "window"], "left_semi")
+        lambda batches: _windows(_surroundings(batches, length), length),
+        f"{place}, anchor long, n long, first int, start int, window long")
+    # A window that occurs once is the only row of its group, so the minima are its own values.
+    unique = windows.groupBy("anchor", "window").agg(
+        F.sum("n").alias("times"), *(F.min(name).alias(name) for name in ("doc_id", "key", "first", "start"))).where(
+        "times = 1")
+    # All windows of a surrounding overlap, so the repeated ones cover everything from the first to the last.
+    one_by_one = variants.where("n = 1").join(unsettled.where("crowded"), "anchor").select(
+        "doc_id", "key", "first", "last").unionByName(
+        unique.select("doc_id", "key", "first", "start"), allowMissingColumns=True).groupBy("doc_id", "key", "first").agg(
+        F.array_except(F.sequence("first", F.max("last")), F.collect_list("start")).alias("repeated")).where(
+        F.size("repeated") > 0).select(
+        "doc_id", "key", F.array(F.array_min("repeated"), F.array_max("repeated") + length).alias("spans"))
     spans = settled.select("doc_id", "key", F.array("first", F.col("last") + length).alias("spans")).unionByName(
-        in_shards.where(F.size("spans") > 0)).unionByName(
-        one_by_one.select("doc_id", "key", F.array("start", F.col("start") + length).alias("spans")))
+        in_shards.where(F.size("spans") > 0)).unionByName(one_by_one)
     spans = spans.groupBy("doc_id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return with_text(spans, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, f"{place.split(',')[0]}, n_bytes long, removed array<long>, kept binary")
