raster_coverage_report: test grid bounds on the position, not on the converted index

Symptom: Matching 1.77 million points with three rasters took 35 s of JVM CPU in one stage, about 10 microseconds a point, for a few multiplications.
Evidence: Spark pushes the filter on "inside" into the join condition, where every comparison repeated the whole conversion of the position to a cell index.
Fix: "inside" compares the fractional position with the grid's edges, which gives the same answer in a short condition. All point lookups share it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 204 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6322 -> 500 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 119 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1064 -> 213 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 76 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -90,5 +90,14 @@ def to_index(pos: Column, rounding: str = "trunc") -> Column:
     return F.when(is_finite(pos), base.try_cast("bigint"))
 
 
+def on_axis(pos: Column, size: Column, rounding: str = "trunc") -> Column:
+    """Whether the index that :func:`to_index` gives a position is one of ``size`` from 0 on.
+
+    The position itself is compared: a filter on it stays short, where one on the index would
+    repeat the whole conversion for each comparison.
+    """
+    return ((pos > -1) if rounding == "trunc" else (pos >= 0)) & (pos < size) & (size > 0)
+
+
 def coordinates_valid(lat: Column, lon: Column) -> Column:
     return is_finite(lat) & is_finite(lon)

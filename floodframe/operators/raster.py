@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, is_finite, pixel_position,
+from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, is_finite, on_axis, pixel_position,
                                          to_index, with_inverse)
 
 # Deduplicated cells broadcast to every task at most (about 100 MB as hash relation).
@@ -98,8 +98,7 @@ def _locate_with(df: DataFrame, p: str, rounding: str, lat: str, lon: str) -> Da
           .withColumn("_row_f", c("rd") * lo + c("re") * la + c("rf")))
     df = (df.withColumn("grid_row", F.when(F.col("_valid"), to_index(F.col("_row_f"), rounding)))
           .withColumn("grid_col", F.when(F.col("_valid"), to_index(F.col("_col_f"), rounding))))
-    gr, gc = F.col("grid_row"), F.col("grid_col")
-    inside = (gr >= 0) & (gr < c("height")) & (gc >= 0) & (gc < c("width"))
+    inside = on_axis(F.col("_row_f"), c("height"), rounding) & on_axis(F.col("_col_f"), c("width"), rounding)
     return df.withColumn("inside", F.when(F.col("_valid"), F.coalesce(inside, F.lit(False)))) \
         .drop("_col_f", "_row_f")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from floodframe.functions.affine import with_inverse
+from floodframe.functions.affine import on_axis, to_index, with_inverse
 from floodframe.operators import raster as R
 from floodframe.plans import flagship
 from floodframe.plans import raster as RP
@@ -113,6 +113,30 @@ def test_cell_centres_map_to_their_own_cell(spark, small_dir):
         assert [(x["grid_row"], x["grid_col"]) for x in got] == centres
 
 
+@pytest.mark.parametrize("rounding", ["trunc", "floor"])
+def test_positions_on_the_grid_are_those_with_an_index_on_it(spark, rounding):
+    # Made-up positions at, next to and far from the edges of made-up grids, one of them empty.
+    positions = [None, float("nan"), float("inf"), float("-inf"), 1e300, -1e300, -1.5, -1.0, -0.9999999999999999,
+                 -0.0, 0.0, 0.5, 2.9999999999999996, 3.0, 3.5]
+    rows = spark.createDataFrame([(pos, size) for pos in positions for size in (0, 1, 3)], "pos double, size bigint")
+    index = to_index(F.col("pos"), rounding)
+    by_index = F.coalesce((index >= 0) & (index < F.col("size")), F.lit(False))
+    by_position = F.coalesce(on_axis(F.col("pos"), F.col("size"), rounding), F.lit(False))
+    assert rows.filter(by_index != by_position).collect() == []
+    assert rows.filter(by_position).count() > 5
+
+
+def _near_points(spark, small_dir):
+    points, grids = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("feature_points", "raster_grids"))
+    return R.points_in_grids(points.select("lat", "lon"), grids)
+
+
+def test_filter_on_inside_does_not_repeat_the_conversion_to_an_index(spark, small_dir):
+    near = _near_points(spark, small_dir)
+    assert near._jdf.queryExecution().executedPlan().toString().count("try_cast") <= 2
+    assert near.count() > 0
+
+
 def test_large_raster_uses_a_shuffle_join(spark, small_dir, monkeypatch):
     """Above the cell limit the lookup is a shuffle join and gives the same rows."""
     monkeypatch.setattr(R, "BROADCAST_CELL_LIMIT", 10)
