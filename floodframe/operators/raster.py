raster_coverage_report: points meet their rasters in the scan, without a shuffle

Symptom: All points were shuffled by tile before they met three rasters, into three uneven tasks.
Evidence: The table of tiles comes from a join of the grid table with itself, whose estimated size is the product of both sides, so Spark did not plan a broadcast for a dozen rows.
Fix: The tiles are written first. Spark then plans with their real size: few tiles are broadcast, and too many are joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 204 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6322 -> 500 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 119 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1064 -> 213 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 76 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from floodframe.functions.affine import (Grid, coordinates_valid, finite_or_null, is_finite, on_axis, pixel_position,
                                          to_index, with_inverse)
+from floodframe.session import materialized
 
 # Deduplicated cells broadcast to every task at most (about 100 MB as hash relation).
 BROADCAST_CELL_LIMIT = 4_000_000
@@ -233,8 +234,10 @@ def points_in_grids(points: DataFrame, grids: DataFrame) -> DataFrame:
     """The point columns plus ``raster_id, nodata, grid_row, grid_col``, a row for each raster around a point.
 
     Points meet only the rasters that touch their tile, so pairs that lie apart are never made.
+    The tiles are written first: Spark then knows their size, and shuffles the points only if
+    there are too many tiles to broadcast.
     """
-    tiles = _grid_tiles(grids)
+    tiles = materialized(_grid_tiles(grids), "grid-tiles")
     levels = [row["_level"] for row in tiles.select("_level").distinct().collect()]  # exponents of two: a few dozen
     size = F.pow(F.lit(2.0), F.col("_level"))
     placed = points.filter(coordinates_valid(F.col("lat"), F.col("lon"))).select(

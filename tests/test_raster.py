@@ -137,6 +137,11 @@ def test_filter_on_inside_does_not_repeat_the_conversion_to_an_index(spark, smal
     assert near.count() > 0
 
 
+def test_points_meet_a_few_rasters_without_a_shuffle(spark, small_dir):
+    plan = _near_points(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_large_raster_uses_a_shuffle_join(spark, small_dir, monkeypatch):
     """Above the cell limit the lookup is a shuffle join and gives the same rows."""
     monkeypatch.setattr(R, "BROADCAST_CELL_LIMIT", 10)
