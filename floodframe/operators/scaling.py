@@ -2,12 +2,14 @@
 
 Scaling is two passes over the input: one aggregate (partial per task, then one
 final row) gives every column's min and max, and a projection applies them as
-literals.  The aggregate row is the only thing that reaches the driver.
+literals.  The aggregate row is the only thing that reaches the driver.  A job that
+writes its rows before it scales them can observe the aggregate as they are written,
+which saves the first pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,15 +62,22 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.filter(complete_rows(df))
 
 
-def range_row(df: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Min and max of each column (NaN ignored) from one aggregate."""
+def range_aggregates(df: DataFrame, columns: list[str]) -> list[Column]:
+    """``lo0, hi0, lo1, ...``: min and max of each column, NaN ignored."""
+    values = [as_double(df, name) for name in columns]
+    return [end(v).alias(f"{side}{i}") for i, v in enumerate(values) for side, end in (("lo", F.min), ("hi", F.max))]
+
+
+def range_row(df: DataFrame, columns: list[str],
+              observed: Observation | None = None) -> dict[str, tuple[float | None, float | None]]:
+    """Min and max of each column (NaN ignored) from one aggregate.
+
+    ``observed`` has the :func:`range_aggregates` of the same columns, if an earlier job over
+    the rows observed them.
+    """
     if not columns:
         return {}
-    aggs = []
-    for i, name in enumerate(columns):
-        v = as_double(df, name)
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
+    row = observed.get if observed else df.agg(*range_aggregates(df, columns)).first()
     return {name: (row[f"lo{i}"], row[f"hi{i}"]) for i, name in enumerate(columns)}
 
 
@@ -96,11 +105,14 @@ def scaled(value: Column, lo: float | None, hi: float | None) -> Column:
 
 
 def minmax_scale(df: DataFrame, columns: list[str] | None = None,
-                 exclude: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Scale numeric (and boolean) columns to [0, 1] by their own range; others pass through."""
+                 exclude: tuple[str, ...] | list[str] = (), observed: Observation | None = None) -> DataFrame:
+    """Scale numeric (and boolean) columns to [0, 1] by their own range; others pass through.
+
+    ``observed``: see :func:`range_row`.
+    """
     cols = columns if columns is not None else numeric_columns(df, include_boolean=True)
     cols = [c for c in cols if c not in set(exclude)]
-    ranges = range_row(df, cols)
+    ranges = range_row(df, cols, observed)
     out = []
     for f in df.schema.fields:
         if f.name in ranges:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from floodframe.functions.csvtext import is_missing
@@ -80,7 +80,9 @@ def flood_table_file(spark: SparkSession, csv_path: str, raster_path: str,
                      output_dir: str | None = None) -> DataFrame:
     """The finished feature table from two files: complete rows, scaled to [0, 1], as CSV."""
     complete = S.drop_incomplete_rows(add_rainfall_file(spark, csv_path, raster_path))
-    scaled = S.minmax_scale(materialized(complete, "complete-points"))
+    columns, ranges = S.numeric_columns(complete), Observation("ranges")
+    written = materialized(complete.observe(ranges, *S.range_aggregates(complete, columns)), "complete-points")
+    scaled = S.minmax_scale(written, columns, observed=ranges)
     path = output_dir or new_output_dir(spark, "flood_table")
     csv_io.write_csv(scaled, path)
     return csv_io.read_csv(spark, path, scaled.schema)

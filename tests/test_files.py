@@ -21,6 +21,24 @@ def test_features_and_scaling_take_a_csv_path(spark, tmp_path):
         files.extract_features_file(spark, str(tmp_path / "none.csv"), str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("complete", [True, False])
+def test_flood_table_finds_ranges_while_it_writes_the_complete_rows(spark, tmp_path, monkeypatch, complete):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1.0, 5.0, -0.0), (3.0, 5.0, 2.0), (3.0, 5.0, 2.0), (2.0, 5.0, inf)] if complete else []
+    rows += [(None, 9.0, 9.0), (9.0, nan, 9.0)]
+    points = spark.createDataFrame(rows, "lat double, dem double, rainfall double")
+    monkeypatch.setattr(files, "add_rainfall_file", lambda *_: points)
+
+    def no_pass(*_):
+        raise AssertionError("the written rows are read again for their ranges")
+
+    monkeypatch.setattr(type(points), "agg", no_pass)
+    found = files.flood_table_file(spark, "", "", str(tmp_path / "out"))
+    assert found.columns == points.columns
+    assert sorted(map(tuple, found.collect()), key=str) == (
+        [(0.0, 0.0, 0.0), (0.5, 0.0, None), (1.0, 0.0, 0.0), (1.0, 0.0, 0.0)] if complete else [])
+
+
 def test_logs_load_from_a_list_of_paths(spark, tmp_path):
     logs = {"PSO_rf_1.csv": "r2,mae,rmse,Fitness\n0.1,1,1,0.5\n\n0.2,1,1,NA\n0.2,1,1,0.75\n",
             "pso_rf_2.csv": "r2,mae,rmse,fitness\n0.1,1,1,0.25", "puma_svm_x.csv": "r2,mae,fitness\n1,1,1\n",
