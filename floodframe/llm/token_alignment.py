op13: documents carry counts of linked pairs through the shuffle, not their words

Symptom: op13_token_alignment shuffled 965 MB for 0.51 GB of documents.
Evidence: Most of it was the place of every word in every document, and the links of each distinct word of a batch, sent along only to add up counts of token pairs.
Fix: The aligning step notes how often each document links each token pair of its batch. That is all the sums need, and repeated words and pairs take one entry.
Effect: at 0.6 GB of input CPU 899 -> 775 s, shuffle 1.09 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.85 GB, longest task 63 -> 53 s, peak JVM execution memory of a task 144 -> 110 MB; at 6 GB of input CPU 6734 -> 5324 s, shuffle 10.91 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 8.50 GB, longest task 148 -> 118 s, peak JVM execution memory of a task 211 -> 187 MB; with hot keys, at 0.6 GB of input CPU 393 -> 416 s, shuffle 0.36 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.33 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -7,7 +7,8 @@ all tokens of a group.
 
 Batches of documents align each distinct piece of text once (see `pieces`).  A batch lists
 its distinct linked id pairs, so the corpus-wide counts are joined to one row for each pair and
-batch, not to one for each pair and document.
+batch, not to one for each pair and document.  A document keeps how often it links each of those
+pairs: all that the counts need of it, and far less than its pieces and their links.
 """
 
 from __future__ import annotations
@@ -149,19 +150,13 @@ class PieceAligner:
         return found
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    """The distinct ones of keys from 0 on, in order."""
-    keys = np.sort(keys)
-    return keys[np.diff(keys, prepend=-1) > 0]
-
-
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of values between offsets."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
 def _aligned(step: pa.RecordBatch, batch: int, aligner: PieceAligner) -> Iterator[dict[str, pa.Array]]:
-    """A row for each document of a batch, then one with the batch's pieces and pairs."""
+    """A row for each document of a batch, then one with the batch's pairs."""
     data, offsets = text_buffer(spaced(step.column("text")))
     edges = piece_edges(data, offsets)
     words, pieces = distinct_pieces(data, edges)
@@ -175,41 +170,46 @@ def _aligned(step: pa.RecordBatch, batch: int, aligner: PieceAligner) -> Iterato
         text = "".join(map(found.groups.__getitem__, words[at:end].tolist()))
         hashes.append(hashlib.sha256(text[:-1].encode()).hexdigest() if text else "")
 
-    # In how many of these documents each pair is linked.
+    # How often each document links each pair, from how often it holds each piece.
     pairs, links = np.unique(found.links, return_inverse=True)
     documents = np.repeat(np.arange(step.num_rows), np.diff(word_ends))
-    held = _distinct(documents * len(pieces) + words)
+    held, n_held = np.unique(documents * len(pieces) + words, return_counts=True)
     sizes = np.diff(found.link_ends, prepend=0)
-    piece = held % max(len(pieces), 1)
+    document, piece = np.divmod(held, max(len(pieces), 1))
     own = links[ranges((found.link_ends - sizes)[piece], sizes[piece])]
-    own = _distinct(np.repeat(held // max(len(pieces), 1), sizes[piece]) * max(pairs.size, 1) + own)
-    pair_docs = np.bincount(own % max(pairs.size, 1), minlength=pairs.size)
+    own, at = np.unique(np.repeat(document, sizes[piece]) * max(pairs.size, 1) + own, return_inverse=True)
+    n_linked = np.bincount(at, np.repeat(n_held, sizes[piece]))
+    document, linked = np.divmod(own, max(pairs.size, 1))
+    linked_ends = pa.array(np.searchsorted(document, np.arange(step.num_rows + 1)), pa.int32())
 
     yield {"batch": pa.array(np.full(step.num_rows, batch)), "doc_id": step.column("doc_id"),
            **{name: pa.array(_sums(row[words], word_ends)) for name, row in zip(_COUNTS, found.counts, strict=True)},
            "groups_sha256": pa.array(hashes, pa.string()),
-           "words": pa.ListArray.from_arrays(pa.array(word_ends, pa.int32()), pa.array(words, pa.int32()))}
+           "linked": pa.ListArray.from_arrays(linked_ends, pa.array(linked, pa.int32())),
+           "n_linked": pa.ListArray.from_arrays(linked_ends, pa.array(n_linked.astype(np.int32)))}
 
-    def one(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, values.size], pa.int32()), pa.array(values, kind))
+    def one(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, values.size], pa.int32()), pa.array(values, pa.int64()))
 
-    yield {"batch": pa.array([batch]), "pairs": one(pairs, pa.int64()), "pair_docs": one(pair_docs, pa.int64()),
-           "link_ends": one(found.link_ends, pa.int32()), "links": one(links, pa.int32())}
+    yield {"batch": pa.array([batch]), "pairs": one(pairs), "pair_docs": one(np.bincount(linked, minlength=pairs.size))}
 
 
 def aligned_batches(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
-    """The written table of aligned documents, in batches that share a list of pieces and pairs."""
+    """The written table of aligned documents, in batches that share a list of pairs.
+
+    ``linked`` are places in that list, and ``n_linked`` is how often the document links each.
+    """
     id_type = docs.schema["doc_id"].dataType
-    schema = (f"batch long, doc_id {id_type.simpleString()}, {_DIGESTS}, words array<int>, pairs array<long>, "
-              "pair_docs array<long>, link_ends array<int>, links array<int>")
+    schema = (f"batch long, doc_id {id_type.simpleString()}, {_DIGESTS}, linked array<int>, "
+              "n_linked array<int>, pairs array<long>, pair_docs array<long>")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_state(("alignment", first_path, second_path), lambda: PieceAligner(first_path, second_path))
         number = TaskContext.get().partitionId() << 32
-        names = ["batch", "doc_id", *_COUNTS, "groups_sha256", "words", "pairs", "pair_docs", "link_ends", "links"]
+        names = ["batch", "doc_id", *_COUNTS, "groups_sha256", "linked", "n_linked", "pairs", "pair_docs"]
         kinds: dict[str, pa.DataType] = {
-            "groups_sha256": pa.string(), "words": pa.list_(pa.int32()), "pairs": pa.list_(pa.int64()),
-            "pair_docs": pa.list_(pa.int64()), "link_ends": pa.list_(pa.int32()), "links": pa.list_(pa.int32())}
+            "groups_sha256": pa.string(), "linked": pa.list_(pa.int32()), "n_linked": pa.list_(pa.int32()),
+            "pairs": pa.list_(pa.int64()), "pair_docs": pa.list_(pa.int64())}
         for batch in batches:
             kinds["doc_id"] = batch.schema.field("doc_id").type
             for step in steps(batch, limit=BATCH_BYTES):
@@ -236,22 +236,22 @@ def pair_counts(batches: DataFrame) -> DataFrame:
     return counted.withColumn("best", F.col("n_docs") == F.max("n_docs").over(same_first))
 
 
+def _lists(column: pa.ChunkedArray) -> pa.Array:
+    lists = column.combine_chunks()
+    return pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+
+
 def _counted(documents: pa.Table, counts: pa.Table) -> pa.Table:
     """Add up the counts of each document's links, from those of its batch's pairs."""
-    pieces = documents.filter(documents["links"].is_valid())
-    documents = documents.filter(documents["links"].is_null())
-    links, link_ends = (pieces[name].combine_chunks().flatten().to_numpy() for name in ("links", "link_ends"))
-    words = documents["words"].combine_chunks()
-    if isinstance(words, pa.ChunkedArray):
-        words = pa.concat_arrays(words.chunks)
-    word_ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
-    size = int(links.max(initial=-1)) + 1
+    linked, n_linked = _lists(documents["linked"]), _lists(documents["n_linked"])
+    ends = np.concatenate([[0], np.cumsum(linked.value_lengths().to_numpy())])
+    linked, n_linked = linked.flatten().to_numpy(), n_linked.flatten().to_numpy()
+    places = counts["pos"].to_numpy()
     out = documents.select(["doc_id", *_COUNTS, "groups_sha256"])
     for name, column in (("n_best", "best"), ("count_sum", "n_docs")):
-        of_pair = np.zeros(size, np.int64)
-        of_pair[counts["pos"].to_numpy()] = counts[column].to_numpy()
-        of_piece = _sums(of_pair[links], np.concatenate([[0], link_ends]))
-        out = out.append_column(name, pa.array(_sums(of_piece[words.flatten().to_numpy()], word_ends)))
+        of_pair = np.zeros(places.max(initial=-1) + 1, np.int64)
+        of_pair[places] = counts[column].to_numpy()
+        out = out.append_column(name, pa.array(_sums(of_pair[linked] * n_linked, ends)))
     return out
 
 
@@ -270,5 +270,6 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
     counts = pairs.join(pair_counts(batches), "pair").select(
         F.col("batch").alias("of_batch"), "pos", "n_docs", F.col("best").cast("long").alias("best"))
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_DIGESTS}, n_best long, count_sum long")
-    return batches.drop("pairs", "pair_docs").groupBy("batch").cogroup(counts.groupBy("of_batch")).applyInArrow(
+    documents = batches.where(F.col("linked").isNotNull()).drop("pairs", "pair_docs")
+    return documents.groupBy("batch").cogroup(counts.groupBy("of_batch")).applyInArrow(
         _counted, schema)

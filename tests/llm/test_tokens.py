@@ -135,3 +135,19 @@ def test_alignment_equals_brute_force(documents, texts):
         assert row.count_sum == sum(held[pair] for pair in own)
         assert row.n_best == sum(held[pair] == most[pair[0]] for pair in own)
     assert sum(spans is None for spans in aligned.values()) > 2
+
+
+def test_a_document_keeps_each_linked_pair_once_however_long_it_is(spark):
+    # Made-up documents: few words that come often, none, and a repeated id.
+    texts = ["over and over again, " * 400, "", None, "again"]
+    documents = spark.createDataFrame([(i % 3, text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    paths = path_of("byte_bpe_50k.json"), path_of("piece_bpe_32k.model")
+    rows = token_alignment.aligned_batches(documents, *paths).where("linked is not null").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert len(set(row.linked)) == len(row.linked) == len(row.n_linked) < 40
+        assert sum(row.n_linked) == row.n_links
+    assert max(row.n_links for row in rows) > 1500
+    found = token_alignment.align_tokens(documents, *paths).collect()
+    assert sorted((row.doc_id, row.count_sum > 0, row.groups_sha256 != "") for row in found) == [
+        (0, True, True), (0, True, True), (1, False, False), (2, False, False)]
